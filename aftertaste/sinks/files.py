@@ -1,0 +1,19 @@
+"""Writing tables as the plain files that :mod:`aftertaste.sources.files` reads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from aftertaste.sources.files import JSON_TIME_FORMAT
+
+
+def write_json_lines(rows: DataFrame, path: str) -> str:
+    """Write one JSON object per row to a new folder and return its path."""
+    rows.write.option("timestampNTZFormat", JSON_TIME_FORMAT).json(path)
+    return path
+
+
+def write_word_list(entries: DataFrame, path: str) -> str:
+    """Write one ``word`` per line to a new folder and return its path."""
+    entries.select("word").write.text(path)
+    return path
