@@ -39,7 +39,7 @@ class Follower(ABC):
     def start_from(self, rows: DataFrame) -> None:
         """Create the store and the result from stored rows, unless an earlier run has."""
         self.store.start_from(self._starting_rows(rows))
-        if self._reflected_version() != self.store.table.version:
+        if self._reflected_version() is None:
             self._rebuild(self.store.table.read(), self.store.table.version)
 
     def apply(self, records: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aftertaste.folders import join_path
 from aftertaste.sources import schemas
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "businesses": schemas.BUSINESS,
     "reviews": schemas.REVIEW,
     "business_lines": schemas.DELIVERED_LINE,
@@ -30,7 +30,7 @@ class Tables:
         return join_path(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     @property
     def businesses(self) -> DataFrame:
