@@ -8,5 +8,3 @@
 ``streaming``  jobs that keep published results current as rows arrive
 ``plans``      ready-made jobs over a folder of tables
 """
-
-__version__ = "0.1.0"

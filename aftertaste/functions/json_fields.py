@@ -1,13 +1,11 @@
 """Strictly typed access to the fields of a JSON object that is held in a VARIANT column.
 
 Spark's JSON reader coerces values: it would read ``17`` as the text "17". Here a value of the wrong
-type is null, it leaves its neighbours intact, and a missing field can be told from a null one.
+type is null, and it leaves the other fields intact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,14 +28,6 @@ def typed_field(record: str, field: T.StructField) -> Column:
     return F.expr(_typed(identifier(record), field))
 
 
-def named_fields(record: str, names: Sequence[str]) -> Column:
-    """Those of ``names`` that the object has, even if it only sets them to null."""
-    candidates = ", ".join(
-        f"if({_member(identifier(record), name)} IS NULL, NULL, {literal(name)})" for name in names
-    )
-    return F.expr(f"array_compact(array({candidates}))")
-
-
 def json_type(value: str) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object', by the value as written."""
     return F.expr(

@@ -22,6 +22,7 @@ _SPACES = r" \t\n\x0B\f\r"
 _ALPHANUMERICS = string.ascii_letters + string.digits
 ANY_WHITESPACE = f"[{_SPACES}]"
 _SYMBOL = f"[^{_ALPHANUMERICS}{_SPACES}]"
+_WORD = f"[{_ALPHANUMERICS}_]+"
 
 # A full stop between digits, as in a price, does not end a sentence.
 _SENTENCE_END = r"[.!?;…\n\r](?!(?<=\d\.)\d)"
@@ -69,7 +70,7 @@ def words(text: Column | str, separator: str = " ", negation: str = NEGATED_PHRA
 
 def all_words(text: Column | str) -> Column:
     """Every word of the folded text: any white space splits, and negated phrases stay."""
-    return F.array_remove(F.split(fold(text), ANY_WHITESPACE), "")
+    return F.regexp_extract_all(fold(text), F.lit(_WORD), 0)
 
 
 def negated_words(text: Column | str) -> Column:
@@ -87,7 +88,7 @@ def words_with_negation(text: Column | str) -> Column:
     """:func:`all_words`, but "not fresh" and "wasn't very fresh" both give ``not_fresh``."""
     negation = rf"\b(?:{'|'.join(NEGATORS)}) (?:(?:{'|'.join(_INTENSIFIERS)}) )?"
     marked = F.regexp_replace(fold(text), negation, "not_")
-    return F.array_remove(F.split(marked, ANY_WHITESPACE), "")
+    return F.regexp_extract_all(marked, F.lit(_WORD), 0)
 
 
 def sentences(text: Column | str) -> Column:

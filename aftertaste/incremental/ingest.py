@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.folders import join_path
+from aftertaste.operators.sizing import spread
 from aftertaste.sinks.keyed_table import KeyedTable
 from aftertaste.sources.deliveries import OK, Feed, rejected
 from aftertaste.workspace import cached
@@ -22,7 +23,7 @@ def quarantine(spark: SparkSession, folder: str, feed: Feed) -> KeyedTable:
 @contextmanager
 def screened(lines: DataFrame, feed: Feed, folder: str, *extra: str) -> Iterator[DataFrame]:
     """Parse the lines once, quarantine the bad ones in ``folder``, and yield the good records."""
-    with cached(feed.parse(lines)) as parsed:
+    with cached(feed.parse(spread(lines))) as parsed:
         quarantine(lines.sparkSession, folder, feed).upsert(rejected(parsed), assume_unique=True)
         yield feed.records(parsed, *extra)
 

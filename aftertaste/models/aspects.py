@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions import text
 from aftertaste.functions.ratings import verdict
+from aftertaste.functions.sql_text import is_in, literal
 from aftertaste.operators.joins import lookup_join
 from aftertaste.operators.keys import each_review_once, latest_per_key
 from aftertaste.operators.lexicon import Lexicon, drop_words, lower_cased, match_words
@@ -41,8 +42,8 @@ def summarize_aspects(
 ) -> DataFrame:
     """Per business and ``aspect``, the sentences about it and how many of them praise or blame.
 
-    A sentence is about every aspect that it has a word of. It praises if its positive words outweigh
-    its negative ones, counting a negated word for the other side. ``net_sentiment`` is praise less
+    A sentence is about every aspect that it has a word of. It praises if it has more positive words
+    than negative ones, counting a negated word for the other side. ``net_sentiment`` is praise less
     blame as a share of the sentences, and ``verdict`` is its sign.
     """
     sentences = split_sentences(reviews)
@@ -117,11 +118,11 @@ def _count_beside_seeds(sentences: DataFrame, seeds: Seeds) -> DataFrame:
 
     Every sentence also gets the empty word, whose rows therefore hold the totals.
     """
-    found = [
-        F.when(F.arrays_overlap("words", F.lit(list(words))), aspect)
-        for aspect, words in seeds.items()
-    ]
-    seeded = sentences.withColumn("aspects", F.array_compact(F.array(*found)))
+    cases = [f"WHEN {is_in('word', words)} THEN {literal(name)}" for name, words in seeds.items()]
+    any_seed = is_in("word", [word for words in seeds.values() for word in words])
+    aspect_of_seed = f"CASE {' '.join(cases)} END"
+    found = F.expr(f"transform(filter(words, word -> {any_seed}), word -> {aspect_of_seed})")
+    seeded = sentences.withColumn("aspects", F.array_distinct(found))
     tokens = seeded.where(F.size("aspects") == 1).select(
         F.get("aspects", 0).alias("aspect"),
         F.explode(F.array_append(F.array_distinct("words"), "")).alias("word"),

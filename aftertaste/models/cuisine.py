@@ -33,7 +33,7 @@ def suggest_cuisines(
     vector is nearest by cosine. Words are hashed, which bounds every vector and the model.
     """
     counts = materialize(_word_counts(businesses.where(has_tag(tag)), reviews, rules))
-    trains = F.col("known_category").isNotNull() & in_training_half("business_id")
+    trains = F.col("trains")
     training = counts.where(trains)
     restaurants = F.count_distinct("business_id").alias("restaurants")
     sizes = materialize(training.groupBy("known_category").agg(restaurants))
@@ -66,15 +66,19 @@ def _word_counts(restaurants: DataFrame, reviews: DataFrame, rules: Rules) -> Da
     written = reviews.where(F.col("text").isNotNull()).select("review_id", "business_id", "text")
     joined = of_businesses(written, restaurants, cuisine(rules).alias("known_category"))
     once = each_review_once(joined, "business_id", "known_category", "text")
-    tokens = once.withColumn("word", F.explode_outer(F.array_distinct(all_words("text"))))
-    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), HASH_BUCKETS))
-    return tokens.groupBy("business_id", "known_category", bucket.alias("bucket")).agg(
-        F.count("*").alias("reviews")
+    trains = F.col("known_category").isNotNull() & in_training_half("business_id")
+    buckets = F.transform(all_words("text"), lambda word: F.pmod(F.hash(word), HASH_BUCKETS))
+    uses = once.withColumn("trains", trains).select(
+        "business_id",
+        "known_category",
+        "trains",
+        F.explode_outer(F.array_distinct(buckets)).alias("bucket"),
     )
+    return uses.groupBy(*uses.columns).agg(F.count("*").alias("reviews"))
 
 
 def _centroids(training: DataFrame, sizes: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Per bucket, its IDF times its weight in each cuisine's centroid, in the order of ``labels``."""
+    """Per bucket, its IDF times its weight in the centroid of each of ``labels``, in order."""
     training = training.where(F.col("bucket").isNotNull())
     restaurants = sizes.agg(F.sum("restaurants")).scalar()
     reach = training.groupBy("bucket").agg(F.count("*").alias("reach"))

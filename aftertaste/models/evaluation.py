@@ -7,7 +7,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftertaste.functions.ratings import fold_number, in_training_half, label, verdict
+from aftertaste.functions.ratings import (
+    POSITIVE,
+    fold_number,
+    in_training_half,
+    label,
+    polarity,
+    verdict,
+)
 from aftertaste.models.features import Featurizer, is_labelled
 from aftertaste.models.naive_bayes import (
     COUNTS,
@@ -79,6 +86,40 @@ def accuracy_by_star(predictions: DataFrame) -> DataFrame:
     )
 
 
+def metrics_by_label(predictions: DataFrame) -> DataFrame:
+    """For each label, its rows, how often it was predicted, and its precision, recall and F1."""
+
+    def metrics(value: int) -> Column:
+        has_label, is_predicted = F.col("label") == value, F.col("prediction") == value
+        actual, predicted = F.count_if(has_label), F.count_if(is_predicted)
+        right = F.count_if(has_label & is_predicted)
+        return F.struct(
+            F.lit(value).alias("label"),
+            actual.alias("test_rows"),
+            predicted.alias("predicted_rows"),
+            F.try_divide(right, predicted).alias("precision"),
+            F.try_divide(right, actual).alias("recall"),
+            F.try_divide(2 * right, actual + predicted).alias("f1"),
+        )
+
+    return predictions.agg(F.array(metrics(0), metrics(1)).alias("both")).select(F.inline("both"))
+
+
+def contradictions(predictions: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The reviews whose stars take one side while the classifier and the word lists take the other.
+
+    Either judge alone errs too often for its objections to be worth reading.
+    """
+    stars, side = F.col("stars"), polarity(F.col("stars"))
+    doubted = predictions.withColumn("doubted", (side == POSITIVE) != (F.col("prediction") == 1))
+    # Blanking the other texts spares their words, as a filter would, without predicting twice.
+    blanked = doubted.withColumn("text", F.when(F.col("doubted"), F.col("text")))
+    scores = score_reviews(blanked, lexicon, "business_id", "stars")
+    return scores.where(polarity(F.col("score"), pivot=0) != side).select(
+        "review_id", "business_id", stars.alias("review_star"), "positive_hits", "negative_hits"
+    )
+
+
 def compare_with_lexicon(predictions: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Count review rows by their label, the classifier's prediction and the word lists' verdict."""
     scores = score_reviews(predictions, lexicon, "label", "prediction")
@@ -126,7 +167,7 @@ def backtest_by_year(rows: DataFrame, featurizer: Featurizer, smoothing: float =
     tested = (
         held_out.outcomes(models, [smoothing])
         .groupBy("part")
-        .agg(F.sum("copies").alias("test_rows"), _accuracy(0).alias("accuracy"))
+        .agg(F.count("*").alias("test_rows"), _accuracy(0).alias("accuracy"))
     )
     return trained.join(tested, "part").withColumnRenamed("part", "review_year")
 
@@ -139,7 +180,9 @@ class _HeldOut:
 
     def __init__(self, rows: DataFrame, featurizer: Featurizer):
         self.features = HashedFeatures(featurizer)
-        self.uses = materialize(self.features.uses(rows, "review_id", "part", "label"))
+        packed = self.features.pack(rows, "part", "label")
+        numbered = materialize(packed.withColumn("row", F.monotonically_increasing_id()))
+        self.uses = self.features.unpack(numbered)
 
     def models(self, training_total: Callable[[str], Column]) -> DataFrame:
         """The statistics that predict each part, summed from all parts' by ``training_total``."""
@@ -154,7 +197,7 @@ class _HeldOut:
         return materialize(filled.select("part", "feature", is_used, *totals))
 
     def outcomes(self, models: DataFrame, smoothings: Sequence[float]) -> DataFrame:
-        """Per review, its ``copies`` and whether it ``is_right`` under each of the smoothings."""
+        """Per row, whether its prediction ``is_right`` under each of the smoothings."""
         variants = models.select("*", F.posexplode(F.lit(smoothings)).alias("at", "smoothing"))
         weights = feature_weights(variants, self.features, F.col("smoothing"), ["part", "at"])
         names = [str(at) for at in range(len(smoothings))]
@@ -165,13 +208,9 @@ class _HeldOut:
         is_right = [
             decide(F.sum(F.col("term_count") * F.col(name))) == F.col("label") for name in names
         ]
-        return scored.groupBy("review_id", "part", "label").agg(
-            F.count_if(F.col("feature") == self.features.marker).alias("copies"),
-            F.array(*is_right).alias("is_right"),
-        )
+        return scored.groupBy("row", "part", "label").agg(F.array(*is_right).alias("is_right"))
 
 
 def _accuracy(at: int) -> Column:
     """Aggregates outcomes to the accuracy under the smoothing at the given index."""
-    right = F.sum(F.col("copies") * F.col("is_right")[at].cast("int"))
-    return F.try_divide(right, F.sum("copies"))
+    return F.avg(F.col("is_right")[at].cast("double"))

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.models.features import Featurizer
-from aftertaste.models.naive_bayes import TermFeatures, count_features, decide, feature_weights
+from aftertaste.models.naive_bayes import (
+    COUNTS,
+    TermFeatures,
+    count_features,
+    decide,
+    feature_weights,
+)
 from aftertaste.operators.joins import lookup_join
 from aftertaste.workspace import materialize
 
@@ -30,8 +36,8 @@ class VocabularyModel:
         )
 
     def score(self, reviews: DataFrame, *keep: str) -> DataFrame:
-        """Both labels' log scores and the prediction, once per review. Unknown terms are ignored."""
-        weights = materialize(self._weights.select("feature", "idf", "log_negative", "log_positive"))
+        """Both labels' log scores and the prediction, once per review. Unknown terms add 0."""
+        weights = materialize(self._weights.drop(*COUNTS, "margin"))
         uses = lookup_join(self._features.uses(reviews, "review_id", *keep), weights, ["feature"])
         copies = F.count_if(F.col("feature") == self._features.marker)
 

@@ -45,7 +45,7 @@ def positive_probability(
 def predict_stars(
     training: DataFrame, rows: DataFrame, featurizer: Featurizer, penalty: float = 2.0
 ) -> DataFrame:
-    """Fit ridge regression on the ``stars`` of ``training``; add ``predicted_stars`` to ``rows``."""
+    """Fit ridge regression on ``training``; add ``predicted_stars``, from 1 to 5, to ``rows``."""
     examples = materialize(_with_features(training, featurizer).select("stars", "features"))
     count, lowest, highest = examples.agg(F.count("*"), F.min("stars"), F.max("stars")).first()
     if lowest != highest:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.models.features import Featurizer, vector_entries
 from aftertaste.operators.joins import lookup_join
+from aftertaste.operators.keys import adjust_sums
 from aftertaste.operators.sizing import FIXED_TABLE_BYTES
 from aftertaste.operators.words import explode_uses
 
@@ -50,10 +51,18 @@ class HashedFeatures:
 
     def uses(self, rows: DataFrame, *keep: str, text: str = "text") -> DataFrame:
         """One row per row and ``feature`` with its ``term_count``, the marker included."""
+        return self.unpack(self.pack(rows, *keep, text=text))
+
+    def pack(self, rows: DataFrame, *keep: str, text: str = "text") -> DataFrame:
+        """Each row's uses as the array ``entries``, which is the cheaper form to store."""
         marker = F.struct(F.lit(self.marker).alias("feature"), F.lit(1.0).alias("term_count"))
         entries = F.concat(vector_entries("term_counts"), F.array(marker))
-        counted = self.featurizer.with_term_counts(rows, text)
-        return counted.select(*keep, F.inline(entries), F.lit(True).alias("first_use"))
+        return self.featurizer.with_term_counts(rows, text).select(*keep, entries.alias("entries"))
+
+    @staticmethod
+    def unpack(packed: DataFrame) -> DataFrame:
+        uses = packed.select("*", F.inline("entries")).drop("entries")
+        return uses.withColumn("first_use", F.lit(True))
 
 
 @dataclass(frozen=True)
@@ -87,14 +96,15 @@ def count_features(uses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def adjust_statistics(statistics: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     """Add and subtract statistics. Features that no row has any longer disappear."""
-    negated = removed.withColumns({name: -F.col(name) for name in COUNTS})
-    parts = statistics.unionByName(added).unionByName(negated)
-    summed = parts.groupBy("feature").agg(*[F.sum(name).alias(name) for name in COUNTS])
+    summed = adjust_sums(statistics, added, removed, ["feature"])
     return summed.where(F.col("document_frequency") > 0)
 
 
 def feature_weights(
-    statistics: DataFrame, features: Features, smoothing: Column | float = 1.0, by: Sequence[str] = ()
+    statistics: DataFrame,
+    features: Features,
+    smoothing: Column | float = 1.0,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``idf``, ``log_negative``, ``log_positive`` and ``margin`` to the statistics.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.functions import text
 from aftertaste.operators.joins import lookup_join, repeated_lookup
 from aftertaste.operators.keys import each_review_once
 from aftertaste.operators.lexicon import Lexicon, drop_words, lower_cased, match_words
-from aftertaste.workspace import materialize
+from aftertaste.workspace import iterate, materialize
 
 UNDECIDED = 0.5
 
@@ -38,10 +38,15 @@ def propagate_polarity(
     free_words = vocabulary.where(F.col("seed").isNull())
 
     values = free_words.select("word_id", F.lit(UNDECIDED).alias("positivity"))
-    free_links = materialize(_free_links(links, vocabulary))
-    with repeated_lookup(free_links, ["word_id"], values, grouped_by="review") as with_values:
-        for _ in range(iterations):
-            values = materialize(_spread_once(with_values(values)))
+    members = materialize(_members(links, vocabulary))
+    free_links = members.select("review", F.explode("word_ids").alias("word_id"))
+    with (
+        repeated_lookup(free_links, ["word_id"], like=values) as with_values,
+        repeated_lookup(members, ["review"], like=members.drop("word_ids")) as with_sums,
+    ):
+        values = iterate(
+            values, lambda old: _word_means(with_sums(_review_sums(with_values(old)))), iterations
+        )
     return free_words.join(values, "word_id").select("word", "review_count", "positivity")
 
 
@@ -56,21 +61,22 @@ def _vocabulary(
     )
 
 
-def _free_links(links: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The links to words that can change. What the seeds give a review is summed once, here."""
-    review = Window.partitionBy("review")
+def _members(links: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each review's words that can change. What its seeds give it is summed once, here."""
     known = lookup_join(links, vocabulary.select("word", "word_id", "seed"), ["word"])
-    summed = known.withColumns(
-        {
-            "word_count": F.count("*").over(review),
-            "seed_sum": F.coalesce(F.sum("seed").over(review), F.lit(0.0)),
-        }
+    return known.groupBy("review").agg(
+        F.collect_list(F.when(F.col("seed").isNull(), F.col("word_id"))).alias("word_ids"),
+        F.count("*").alias("word_count"),
+        F.coalesce(F.sum("seed"), F.lit(0.0)).alias("seed_sum"),
     )
-    return summed.where(F.col("seed").isNull()).select("review", "word_id", "word_count", "seed_sum")
 
 
-def _spread_once(links: DataFrame) -> DataFrame:
-    free_sum = F.sum("positivity").over(Window.partitionBy("review"))
-    review_mean = (F.col("seed_sum") + free_sum) / F.col("word_count")
-    with_means = links.select("word_id", review_mean.alias("review_mean"))
-    return with_means.groupBy("word_id").agg(F.avg("review_mean").alias("positivity"))
+def _review_sums(links: DataFrame) -> DataFrame:
+    return links.groupBy("review").agg(F.sum("positivity").alias("free_sum"))
+
+
+def _word_means(members: DataFrame) -> DataFrame:
+    links = members.selectExpr(
+        "explode(word_ids) AS word_id", "(seed_sum + free_sum) / word_count AS review_mean"
+    )
+    return links.groupBy("word_id").agg(F.avg("review_mean").alias("positivity"))

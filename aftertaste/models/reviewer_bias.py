@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.operators.joins import repeated_lookup
 from aftertaste.operators.keys import each_review_once
-from aftertaste.workspace import materialize
+from aftertaste.workspace import iterate, materialize
 
 
 def adjust_for_reviewers(reviews: DataFrame, iterations: int = 10, damping: float = 5) -> DataFrame:
@@ -29,12 +29,8 @@ def adjust_for_reviewers(reviews: DataFrame, iterations: int = 10, damping: floa
     )
     mean_stars = F.sum("star_sum") / F.sum("reviews")
     overall_mean = pairs.agg(F.coalesce(mean_stars, F.lit(0.0))).first()[0]
-
-    def solve(pairs_with_offset: DataFrame, side: str) -> DataFrame:
-        explained = F.col("reviews") * (overall_mean + F.col("offset"))
-        offset = F.sum(F.col("star_sum") - explained) / (F.sum("reviews") + damping)
-        return pairs_with_offset.groupBy(side).agg(offset.alias("offset"))
-
+    explained = F.col("reviews") * (overall_mean + F.col("offset"))
+    offset = (F.sum(F.col("star_sum") - explained) / (F.sum("reviews") + damping)).alias("offset")
     plain = materialize(
         pairs.groupBy("business_id").agg(
             F.sum("reviews").alias("review_count"), mean_stars.alias("average_stars")
@@ -45,10 +41,14 @@ def adjust_for_reviewers(reviews: DataFrame, iterations: int = 10, damping: floa
         repeated_lookup(pairs, ["user_id"], like=users) as with_users,
         repeated_lookup(pairs, ["business_id"], like=plain) as with_businesses,
     ):
-        # The users' step of the last iteration cannot affect the result and is not run.
-        for _ in range(iterations - 1):
-            businesses = solve(with_users(users), "business_id")
-            users = materialize(solve(with_businesses(businesses), "user_id"))
-        businesses = materialize(solve(with_users(users), "business_id"))
+
+        def fit_businesses(user_offsets: DataFrame) -> DataFrame:
+            return with_users(user_offsets).groupBy("business_id").agg(offset)
+
+        def fit_both(business_offsets: DataFrame) -> DataFrame:
+            return fit_businesses(with_businesses(business_offsets).groupBy("user_id").agg(offset))
+
+        # Businesses go first. The users' half of the last iteration cannot affect the result.
+        businesses = iterate(fit_businesses(users), fit_both, iterations - 1)
     adjusted = (overall_mean + F.col("offset")).alias("adjusted_stars")
     return plain.join(businesses.select("business_id", adjusted), "business_id")

@@ -55,7 +55,7 @@ class SentimentModel:
     def fit(
         cls, training: DataFrame, featurizer: Featurizer, smoothing: float = 1.0, text: str = "text"
     ) -> SentimentModel:
-        """Learn from ``text`` and ``label``. The pass runs when the model is saved or first used."""
+        """Learn from ``text`` and ``label``. The rows are read once the model is saved or used."""
         if smoothing <= 0:
             raise ValueError(f"smoothing must be positive, not {smoothing}")
         return cls(featurizer, _count(training, featurizer, text), smoothing)
@@ -105,7 +105,7 @@ class SentimentModel:
         return _scale(counted, self._coefficients.margin).withColumn(name, margin).drop("_scaled")
 
     def tf_idf(self, rows: DataFrame, *keep: str, text: str = "text") -> DataFrame:
-        """One row per row and ``bucket`` that it uses, with ``term_count`` and TF-IDF ``weight``."""
+        """Each ``bucket`` that a row uses, with its ``term_count`` and TF-IDF ``weight``."""
         counts, weights = F.unwrap_udt("term_counts"), F.unwrap_udt("_scaled")
         counted = self.featurizer.with_term_counts(rows, text)
         vectors = _scale(counted, self._coefficients.idf).select(

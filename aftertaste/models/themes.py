@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ DETERMINERS = ("the", "our", "their")
 _MIN_NAMINGS = 3
 _MIN_NAMING_SHARE = 0.2
 
-_PASSES = 2
+# The model is fitted in one pass over the reviews, divided into this many updates.
 _UPDATES = 20
-_MIN_REVIEWS_PER_UPDATE = 200
+_MIN_REVIEWS_PER_UPDATE = 500
 
 _COLUMNS = "theme_id int, leading_words string, review_count bigint, review_share double"
 
@@ -43,10 +43,11 @@ def discover_themes(
     """
     once = each_review_once(reviews.where(F.col("text").isNotNull()), "text")
     documents = materialize(once.select(all_words("text").alias("words")))
-    vocabulary = _things(documents, stop_words, vocabulary_size)
-    if not vocabulary:
+    things = materialize(_things(documents, stop_words, vocabulary_size))
+    if things.isEmpty():
         return reviews.sparkSession.createDataFrame([], _COLUMNS)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
+    counter = counting.fit(things.select(F.array("word").alias("words")))
     vectors = materialize(counter.transform(documents).select("features"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 0)
 
@@ -54,7 +55,7 @@ def discover_themes(
     model = LDA(
         k=themes,
         maxIter=_UPDATES,
-        subsamplingRate=min(1.0, max(_PASSES / _UPDATES, _MIN_REVIEWS_PER_UPDATE / assigned)),
+        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_REVIEWS_PER_UPDATE / assigned)),
         learningOffset=2.0,
         seed=seed,
     ).fit(vectors)
@@ -62,19 +63,20 @@ def discover_themes(
     mix = vector_to_array(F.col("topicDistribution"))
     mixes = model.transform(vectors).select(mix.alias("mix"))
     main_themes = mixes.select(F.array_position("mix", F.array_max("mix")).alias("theme"))
+    leading = _leading_words(model, counter.vocabulary, words_per_theme)
     summaries = [
         F.struct(
             F.lit(theme).alias("theme_id"),
             F.lit(", ".join(words)).alias("leading_words"),
             F.count_if(F.col("theme") == theme).alias("review_count"),
         )
-        for theme, words in enumerate(_leading_words(model, vocabulary, words_per_theme), start=1)
+        for theme, words in enumerate(leading, start=1)
     ]
     counted = main_themes.agg(F.array(*summaries).alias("themes")).select(F.inline("themes"))
     return counted.withColumn("review_share", F.col("review_count") / assigned)
 
 
-def _things(documents: DataFrame, stop_words: DataFrame, limit: int) -> list[str]:
+def _things(documents: DataFrame, stop_words: DataFrame, limit: int) -> DataFrame:
     """The most used words that name things."""
     tokens = documents.select("words", F.posexplode("words").alias("position", "word"))
     is_naming = F.get("words", F.col("position") - 1).isin(*DETERMINERS)
@@ -83,7 +85,7 @@ def _things(documents: DataFrame, stop_words: DataFrame, limit: int) -> list[str
     )
     enough = F.greatest(F.lit(_MIN_NAMINGS), F.col("uses") * _MIN_NAMING_SHARE)
     things = drop_words(counts.where(F.col("namings") >= enough), lower_cased(stop_words))
-    return [row.word for row in things.orderBy(F.desc("uses"), "word").take(limit)]
+    return things.orderBy(F.desc("uses"), "word").limit(limit)
 
 
 def _leading_words(model: LDAModel, vocabulary: list[str], count: int) -> list[list[str]]:

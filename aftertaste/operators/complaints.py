@@ -86,20 +86,32 @@ def growing_complaints(reviews: DataFrame, lexicon: Lexicon, k: int = 10) -> Dat
 
 
 def complaint_slots(bad_reviews: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Summarize each business's reviews per slot of time as long as ``gap``. Works on streams.
+    """Summarize each business's reviews per slot of time as long as ``gap``.
 
     No gap within a slot can exceed the slot, so its reviews always belong to one run, and runs can
     be found from the summaries alone. A business has as many of them as the calendar has slots,
     however many reviews it gets.
     """
     slot = F.window("review_date", f"{gap // timedelta(microseconds=1)} microseconds")
-    slots = bad_reviews.groupBy("business_id", slot.alias("slot")).agg(
-        F.min("review_date").alias("first_date"),
-        F.max("review_date").alias("last_date"),
-        F.count("*").alias("review_count"),
-        F.sum("stars").alias("star_sum"),
+    singles = bad_reviews.select(
+        "business_id",
+        slot["start"].alias("slot"),
+        F.col("review_date").alias("first_date"),
+        F.col("review_date").alias("last_date"),
+        F.lit(1).alias("review_count"),
+        F.col("stars").alias("star_sum"),
+    )
+    return merge_slots(singles)
+
+
+def merge_slots(slots: DataFrame) -> DataFrame:
+    """Combine the summaries of each business and slot into one."""
+    return slots.groupBy("business_id", "slot").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("review_count").alias("review_count"),
+        F.sum("star_sum").alias("star_sum"),
     )
-    return slots.withColumn("slot", F.col("slot.start"))
 
 
 def bursts(slots: DataFrame, gap: timedelta = BURST_GAP, min_reviews: int = 3) -> DataFrame:

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftertaste.functions.sql_text import identifier
 from aftertaste.operators.sizing import fits_broadcast
 from aftertaste.workspace import cached, materialize
 
@@ -40,7 +41,7 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     if fits_broadcast(table, broadcast_limit):
-        return rows.join(F.broadcast(table), list(on), how)
+        return _broadcast_join(rows, table, on, how)
     return sharded_join(rows, table, on, how)
 
 
@@ -61,17 +62,14 @@ def sharded_join(
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, on: Sequence[str], like: DataFrame, grouped_by: str | None = None
+    rows: DataFrame, on: Sequence[str], like: DataFrame
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Lay ``rows`` out once for an iterative job and yield a function that joins a table to them.
 
-    Every table must be about as large as ``like``. Only the tables move between iterations. If they
-    can be broadcast, the rows are kept in order of ``grouped_by``, so that grouping the joined rows
-    by that column needs no shuffle either.
+    Only the tables move between iterations. They must have the keys of ``like``, whose size is
+    checked in their place, because Spark cannot estimate the size of an iteration's result.
     """
     if fits_broadcast(like):
-        if grouped_by:
-            rows = rows.repartition(grouped_by).sortWithinPartitions(grouped_by)
         with cached(rows) as kept:
             yield lambda table: kept.join(F.broadcast(table), list(on))
         return
@@ -81,6 +79,20 @@ def repeated_lookup(
         yield lambda table: kept.join(_replicate(table, hot, on), keys).drop("_shard")
 
 
+def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    # Spark probes a broadcast table several times faster by one integer than by strings, which
+    # matters when every word is looked up. The keys themselves are still compared, by BETWEEN,
+    # because an equality would become part of the key that is probed.
+    probed = [identifier(key) for key in on]
+    stored = [f"_key_{at}" for at in range(len(on))]
+    conditions = [f"xxhash64({', '.join(probed)}) = xxhash64({', '.join(stored)})"]
+    conditions += [f"{key} BETWEEN {other} AND {other}" for key, other in zip(probed, stored)]
+    keys = {other: F.col(key).cast(rows.schema[key].dataType) for key, other in zip(on, stored)}
+    keyed = F.broadcast(table.withColumns(keys).drop(*on))
+    joined = rows.join(keyed, F.expr(" AND ".join(conditions)), how)
+    return joined.select(*on, *[name for name in rows.columns + table.columns if name not in on])
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_shard: int) -> DataFrame:
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     heavy = counts.where(F.col("_rows") > rows_per_shard)

@@ -17,6 +17,20 @@ def each_review_once(reviews: DataFrame, *columns: Column | str) -> DataFrame:
     return reviews.select("review_id", *columns).dropDuplicates(["review_id"])
 
 
+def sum_per_key(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """For each key, the sum of each measure under its own name."""
+    return rows.groupBy(*keys).sum(*measures).toDF(*keys, *measures)
+
+
+def adjust_sums(
+    sums: DataFrame, added: DataFrame, removed: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Add one table of sums per key to another and subtract a third. All have the same columns."""
+    measures = _others(sums, keys)
+    negated = removed.withColumns({name: -F.col(name) for name in measures})
+    return sum_per_key(sums.unionByName(added).unionByName(negated), keys, measures)
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], summing: Sequence[str] = ()
 ) -> DataFrame:

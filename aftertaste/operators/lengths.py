@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions.text import cleaned_length
 from aftertaste.operators.joins import lookup_join
+from aftertaste.operators.keys import adjust_sums
 
 LENGTH_KEYS = ("review_star", "category")
-_TOTALS = ("review_count", "text_count", "length_sum")
 
 
 def review_lengths(
@@ -41,9 +41,7 @@ def length_totals(lengths: DataFrame) -> DataFrame:
 
 def adjust_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     """Add and subtract rows of :func:`review_lengths`, and drop the groups that become empty."""
-    negated = length_totals(removed).withColumns({name: -F.col(name) for name in _TOTALS})
-    parts = totals.unionByName(length_totals(added)).unionByName(negated)
-    summed = parts.groupBy(*LENGTH_KEYS).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+    summed = adjust_sums(totals, length_totals(added), length_totals(removed), LENGTH_KEYS)
     return summed.where(F.col("review_count") > 0)
 
 

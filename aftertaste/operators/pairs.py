@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from aftertaste.operators.joins import lookup_join
 from aftertaste.workspace import materialize
 
+# One task pairs at most this many elements of an array with those that follow them.
+_BLOCK = 64
+
 
 def pairs_within_row(rows: DataFrame, items: str, first: str, second: str) -> DataFrame:
     """Replace the sorted array ``items`` by one row for each two of its elements, in order.
 
     No rows are joined: the work for a row depends on its own array, not on the size of the table.
+    It does grow with the square of the array, so a long one is dealt out to many tasks in blocks.
     """
-    heads = rows.select("*", F.posexplode(items).alias("_index", first))
+    starts = F.sequence(F.lit(1), F.size(items) - 1, F.lit(_BLOCK))
+    blocks = rows.where(F.size(items) > 1).withColumn("_start", F.explode(starts))
+    rests = blocks.withColumn(items, F.slice(items, "_start", F.size(items)))
+    dealt = rests.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    heads = dealt.select("*", F.posexplode(F.slice(items, 1, _BLOCK)).alias("_index", first))
     later_items = F.slice(items, F.col("_index") + 2, F.size(items))
-    return heads.withColumn(second, F.explode(later_items)).drop(items, "_index")
+    return heads.withColumn(second, F.explode(later_items)).drop(items, "_start", "_index")
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions.ratings import NEGATIVE, POSITIVE, is_rated
 from aftertaste.functions.text import cleaned_length
-from aftertaste.operators.keys import each_review_once
+from aftertaste.operators.keys import each_review_once, sum_per_key
 from aftertaste.operators.ordering import running_means, top_per_group
 from aftertaste.operators.restaurants import of_businesses
 
@@ -77,11 +77,12 @@ def state_cuisine_cube(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
         F.lit(ALL).alias("state"), F.lit(ALL).alias("category")
     )
     counts = ["review_count", "restaurant_count", "reviewer_count"]
+    means = ["average_stars", "average_text_length"]
     return (
         volumes.unionByName(audiences, allowMissingColumns=True)
         .unionByName(overall, allowMissingColumns=True)
         .groupBy("state", "category")
-        .agg(*[F.max(name).alias(name) for name in (*counts, "average_stars", "average_text_length")])
+        .agg(*[F.max(name).alias(name) for name in counts + means])
         .fillna(0, counts)
     )
 
@@ -112,6 +113,27 @@ def monthly_trend(restaurants: DataFrame, reviews: DataFrame, months: int = 3) -
     )
 
 
+def daily_totals(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per day and cuisine: all reviews, the good ones, the bad ones, and their mean stars."""
+    singles = reviews.select(
+        "business_id",
+        F.to_date("review_date").alias("review_day"),
+        F.lit(1).alias("review_count"),
+        F.when(is_rated(POSITIVE), 1).otherwise(0).alias("positive_reviews"),
+        F.when(is_rated(NEGATIVE), 1).otherwise(0).alias("negative_reviews"),
+        F.col("stars").isNotNull().cast("int").alias("star_count"),
+        F.col("stars").alias("star_sum"),
+    )
+    return merge_daily_totals(of_businesses(singles, restaurants, "category"))
+
+
+def merge_daily_totals(totals: DataFrame) -> DataFrame:
+    """Add up the rows of :func:`daily_totals` that have the same day and cuisine."""
+    measures = ["review_count", "positive_reviews", "negative_reviews", "star_count", "star_sum"]
+    summed = sum_per_key(totals, ["review_day", "category"], measures)
+    return summed.withColumn("average_stars", F.try_divide("star_sum", "star_count"))
+
+
 def rating_history(reviews: DataFrame, recent: int = 20) -> DataFrame:
     """A business's mean stars after each of its reviews, overall and over the last ``recent``."""
     usable = reviews.where(

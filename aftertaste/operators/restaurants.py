@@ -93,7 +93,7 @@ def selection_funnel(
         F.struct(
             F.lit(stage).alias("stage"),
             F.count_if(passes).alias("business_count"),
-            F.coalesce(F.sum(F.when(passes, F.col("review_count"))), F.lit(0)).alias("review_count"),
+            F.zeroifnull(F.sum(F.when(passes, F.col("review_count")))).alias("review_count"),
         )
         for stage, passes in stages.items()
     ]

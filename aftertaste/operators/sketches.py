@@ -15,8 +15,8 @@ from aftertaste.operators.words import neighbouring_words
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# Quantiles are off by at most one in this many places.
-QUANTILE_ACCURACY = 2_000
+# With this size, a quantile's rank is off by less than 0.1% of the rows in 99 of 100 cases.
+KLL_SIZE = 4_000
 
 # A group's sketches are merged in this many lanes first, so no task gets one from every other.
 MERGE_LANES = 256
@@ -24,7 +24,7 @@ MERGE_LANES = 256
 
 def cuisine_reach(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
     """Exact reviews and estimated distinct reviewers and words, per cuisine and for all."""
-    joined = of_businesses(reviews.select("business_id", "user_id", "text"), restaurants, "category")
+    joined = of_businesses(reviews, restaurants, "category")
     tokens = joined.select(
         "category", "user_id", F.posexplode_outer(text.words("text")).alias("position", "word")
     )
@@ -46,7 +46,8 @@ def audience_overlap(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each two cuisines, the estimated reviewers of both and of either."""
     signed = reviews.select("business_id", "user_id").where(F.col("user_id").isNotNull())
     visits = _with_lane(of_businesses(signed, restaurants, "category"))
-    lanes = visits.groupBy("category", "lane").agg(_distinct_sketch(F.col("user_id")).alias("users"))
+    users = _distinct_sketch(F.col("user_id"))
+    lanes = visits.groupBy("category", "lane").agg(users.alias("users"))
     audiences = lanes.groupBy("category").agg(F.hll_union_agg("users").alias("users"))
     # One sketch per cuisine rule, whatever the size of the data.
     cuisines = audiences.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("cuisines"))
@@ -63,16 +64,17 @@ def audience_overlap(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def length_quantiles(reviews: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of cleaned length for each star rating."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx(
-        text.cleaned_length("text"), [percent / 100 for percent in percents], QUANTILE_ACCURACY
+    written = _with_lane(reviews.where(F.col("text").isNotNull()))
+    lanes = written.groupBy(F.col("stars").alias("review_star"), "lane").agg(
+        F.kll_sketch_agg_bigint(text.cleaned_length("text"), KLL_SIZE).alias("lengths")
     )
-    written = reviews.where(F.col("text").isNotNull())
-    summaries = written.groupBy(F.col("stars").alias("review_star")).agg(
-        F.count("*").alias("text_count"), quantiles.alias("quantiles")
-    )
-    named = [F.col("quantiles")[at].alias(f"p{each}_length") for at, each in enumerate(percents)]
-    return summaries.select("review_star", "text_count", *named)
+    merged = F.kll_merge_agg_bigint("lengths", KLL_SIZE).alias("lengths")
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("lengths", F.lit(share)).alias(name)
+        for name, share in {"p50_length": 0.5, "p90_length": 0.9, "p99_length": 0.99}.items()
+    ]
+    count = F.kll_sketch_get_n_bigint("lengths").alias("text_count")
+    return lanes.groupBy("review_star").agg(merged).select("review_star", count, *quantiles)
 
 
 def frequent_phrases(reviews: DataFrame, one_in: int = 1000) -> DataFrame:

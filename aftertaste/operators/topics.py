@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions.listings import topics
 from aftertaste.operators.joins import lookup_join
+from aftertaste.operators.keys import sum_per_key
 from aftertaste.operators.ordering import number_rows
 from aftertaste.operators.pairs import connected_components, pairs_within_row
 from aftertaste.operators.restaurants import with_review_totals
@@ -66,11 +67,12 @@ def _topic_sets(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     listed = with_review_totals(businesses, reviews).withColumns(
         {"topics": topics(), "business_count": F.lit(1)}
     )
-    return _sum_by(listed, "topics")
+    return sum_per_key(listed, ["topics"], _TOTALS)
 
 
 def _pair_totals(sets: DataFrame) -> DataFrame:
-    return _sum_by(pairs_within_row(sets, "topics", "topic_a", "topic_b"), "topic_a", "topic_b")
+    pairs = pairs_within_row(sets, "topics", "topic_a", "topic_b")
+    return sum_per_key(pairs, ["topic_a", "topic_b"], _TOTALS)
 
 
 def _links(sets: DataFrame, sizes: DataFrame, min_overlap: Fraction) -> DataFrame:
@@ -80,7 +82,3 @@ def _links(sets: DataFrame, sizes: DataFrame, min_overlap: Fraction) -> DataFram
     both = F.col("business_count")
     either = F.col("listings_a") + F.col("listings_b") - both
     return pairs.where(both * min_overlap.denominator >= either * min_overlap.numerator)
-
-
-def _sum_by(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(*[F.sum(name).alias(name) for name in _TOTALS])

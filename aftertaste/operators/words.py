@@ -50,7 +50,7 @@ def explode_uses(rows: DataFrame, words: Column, name: str, *keep: Column | str)
 
 
 def neighbouring_words(reviews: DataFrame) -> DataFrame:
-    """Each ``word`` and the ``next_word`` of the reviews that take a side, with its ``polarity``."""
+    """Each ``word`` and its ``next_word`` in the reviews that have a ``polarity``."""
     split = reviews.where(takes_a_side()).select(
         polarity(F.col("stars")).alias("polarity"), text.words("text").alias("words")
     )
@@ -155,6 +155,6 @@ def distinctive_words(
     weighted = lookup_join(counts, vocabulary, ["word"]).select(
         "business_id", "word", "occurrences", (F.col("occurrences") * F.col("idf")).alias("weight")
     )
-    # Rounding keeps weights that are equal but for floating-point error in spelling order.
-    order = [F.round("weight", 9).desc(), "word"]
+    # Weights that agree to nine decimals differ by floating-point error only, and go by spelling.
+    order = [F.rint(F.col("weight") * 1e9).desc(), "word"]
     return top_per_group(weighted, ["business_id"], order, k, "word_rank")

@@ -94,7 +94,8 @@ def top_positive_words(
 ) -> DataFrame:
     """Publish the 20 specific words of praise used most in restaurant reviews above three stars."""
     tables = Tables(spark, data_dir)
-    return _publish_ranking(tables, POSITIVE, Lexicon.of(positive=tables.positive_words), output_dir)
+    lexicon = Lexicon.of(positive=tables.positive_words)
+    return _publish_ranking(tables, POSITIVE, lexicon, output_dir)
 
 
 def top_negative_words(
@@ -102,7 +103,8 @@ def top_negative_words(
 ) -> DataFrame:
     """Publish the 20 specific complaints used most in restaurant reviews below three stars."""
     tables = Tables(spark, data_dir)
-    return _publish_ranking(tables, NEGATIVE, Lexicon.of(negative=tables.negative_words), output_dir)
+    lexicon = Lexicon.of(negative=tables.negative_words)
+    return _publish_ranking(tables, NEGATIVE, lexicon, output_dir)
 
 
 def search_cluster_publish(

@@ -16,6 +16,7 @@ from aftertaste.models.evaluation import compare_models
 from aftertaste.models.features import Featurizer, labelled, split_in_half
 from aftertaste.operators.keys import latest_per_key
 from aftertaste.operators.restaurants import category_changes, select_restaurants
+from aftertaste.operators.sizing import spread
 from aftertaste.operators.validation import count_faults, discover_fields
 from aftertaste.sinks.keyed_table import KeyedTable
 from aftertaste.sources.deliveries import ARRIVAL_ORDER, BUSINESS_FEED, REVIEW_FEED
@@ -38,7 +39,7 @@ def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read(name).withColumn("source_table", F.lit(name))
         for name in ("business_lines", "review_lines")
     )
-    return discover_fields(businesses.unionByName(reviews), "source_table")
+    return discover_fields(spread(businesses.unionByName(reviews)), "source_table")
 
 
 def review_json_ingest(

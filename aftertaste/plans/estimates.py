@@ -11,7 +11,7 @@ from aftertaste.sources.tables import Tables
 
 
 def approx_cuisine_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different reviewers and words each cuisine has, and all of them together."""
+    """Estimate the number of different reviewers and words, per cuisine and over all cuisines."""
     tables = Tables(spark, data_dir)
     return sketches.cuisine_reach(select_restaurants(tables.businesses), spread(tables.reviews))
 

@@ -41,7 +41,7 @@ def negation_aware_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the verdict of the word lists agrees with the stars, and how often it opposes them."""
+    """How often the verdict of the word lists agrees with the stars, and how often it does not."""
     tables = Tables(spark, data_dir)
     return star_agreement(spread(tables.reviews), _lexicon(tables))
 

@@ -62,7 +62,7 @@ def review_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each restaurant reviewer writes, how they rate and which cuisine they review most."""
+    """How much each restaurant reviewer writes, how they rate, and their most reviewed cuisine."""
     tables = Tables(spark, data_dir)
     return ratings.profile_reviewers(select_restaurants(tables.businesses), tables.reviews)
 

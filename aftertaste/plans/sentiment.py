@@ -70,7 +70,7 @@ def sentiment_predict(
 ) -> DataFrame:
     """Call each unrated text positive (1.0) or negative (0.0) with a saved classifier."""
     tables = Tables(spark, data_dir)
-    texts = tables.unrated_texts.select("text_id", "text")
+    texts = spread(tables.unrated_texts).select("text_id", "text")
     return predict_texts(spark, saved_model(tables, model_path), texts)
 
 
@@ -79,7 +79,7 @@ def restaurant_predicted_sentiment(
 ) -> DataFrame:
     """The share of each restaurant's unrated texts that is positive, beside its listed stars."""
     tables = Tables(spark, data_dir)
-    texts = tables.unrated_texts.where(F.col("text").isNotNull())
+    texts = spread(tables.unrated_texts).where(F.col("text").isNotNull())
     shares = (
         predict_texts(spark, saved_model(tables, model_path), texts)
         .groupBy("business_id")
@@ -131,6 +131,19 @@ def sentiment_errors_by_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_by_star(_fit(tables).predict(_test_half(tables)))
 
 
+def sentiment_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision and recall per label, since accuracy hides how bad reviews fare."""
+    tables = Tables(spark, data_dir)
+    return evaluation.metrics_by_label(_fit(tables).predict(_test_half(tables)))
+
+
+def contradicted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out reviews whose stars both the classifier and the word lists contradict."""
+    tables = Tables(spark, data_dir)
+    lexicon = Lexicon.of(tables.positive_words, tables.negative_words)
+    return evaluation.contradictions(_fit(tables).predict(_test_half(tables)), lexicon)
+
+
 def lexicon_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross the classifier's predictions with the word lists' verdicts on the held-out reviews."""
     tables = Tables(spark, data_dir)

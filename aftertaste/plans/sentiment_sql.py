@@ -165,6 +165,27 @@ SELECT stars AS review_star, count(*) AS test_rows,
 FROM scored WHERE NOT trains GROUP BY stars
 """
 
+SENTIMENT_LABEL_METRICS = f"""{classifier(_LABELLED)},
+tallies AS (
+    SELECT side,
+           (SELECT count(*) FROM scored WHERE NOT trains AND label = side) AS test_rows,
+           (SELECT count(*) FROM scored WHERE NOT trains AND prediction = side) AS predicted_rows,
+           (SELECT count(*) FROM scored
+            WHERE NOT trains AND label = side AND prediction = side) AS hits
+    FROM unnest([0, 1]) sides(side)
+)
+SELECT side AS label, test_rows, predicted_rows, hits / nullif(predicted_rows, 0) AS precision,
+       hits / nullif(test_rows, 0) AS recall, 2 * hits / nullif(test_rows + predicted_rows, 0) AS f1
+FROM tallies
+"""
+
+CONTRADICTED_RATINGS = f"""{classifier(_LABELLED)}
+SELECT review_id, business_id, stars AS review_star, positive_hits, negative_hits
+FROM (SELECT DISTINCT review_id, business_id, stars, prediction FROM scored WHERE NOT trains)
+JOIN {LEXICON_SCORES} USING (review_id)
+WHERE stars > 3 AND prediction = 0 AND score < 0 OR stars < 3 AND prediction = 1 AND score > 0
+"""
+
 LEXICON_MODEL_COMPARISON = f"""{classifier(_LABELLED)}
 SELECT label, prediction, word_verdict, count(*) AS review_count
 FROM scored JOIN {LEXICON_SCORES} USING (review_id) WHERE NOT trains GROUP BY ALL

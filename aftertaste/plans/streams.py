@@ -74,12 +74,12 @@ def stream_top_words(
 def stream_daily_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count each day's good and bad reviews per cuisine from a stream with late and repeated rows."""
+    """Count each day's good and bad reviews per cuisine, though rows come late or repeated."""
     tables, target = Tables(spark, data_dir), _target(spark, output_dir)
     arriving = replay(tables, "reviews", target.folder)
     restaurants = select_restaurants(tables.businesses)
     reviews.keep_daily_ratings(arriving, restaurants, target).awaitTermination()
-    return reviews.daily_ratings(target).read()
+    return reviews.daily_ratings(target).read().drop("star_count", "star_sum")
 
 
 def stream_complaint_bursts(

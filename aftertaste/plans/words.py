@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftertaste.functions import text
 from aftertaste.functions.ratings import takes_a_side
-from aftertaste.models.aspects import summarize_aspects
+from aftertaste.models.aspects import learn_aspect_words, split_sentences, summarize_aspects
 from aftertaste.models.themes import discover_themes
 from aftertaste.operators import complaints, words
 from aftertaste.operators.keys import each_review_once
@@ -104,3 +104,11 @@ def aspect_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = of_businesses(tables.reviews, select_restaurants(tables.businesses))
     lexicon = Lexicon.of(tables.positive_words, tables.negative_words)
     return summarize_aspects(reviews, lexicon, tables.stop_words)
+
+
+def aspect_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that stand for each aspect, with the evidence for those that were learned."""
+    tables = Tables(spark, data_dir)
+    reviews = of_businesses(tables.reviews, select_restaurants(tables.businesses))
+    lexicon = Lexicon.of(tables.positive_words, tables.negative_words)
+    return learn_aspect_words(split_sentences(reviews), lexicon, tables.stop_words)

@@ -18,5 +18,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. What is not given here comes from ``spark-submit`` and Spark's defaults."""
-    builder = SparkSession.builder.appName("aftertaste").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("aftertaste")
+    builder = builder.config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

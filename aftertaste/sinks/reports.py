@@ -51,7 +51,8 @@ class Reports:
     def read(self) -> DataFrame:
         """The rows of all three under their ``index_name``. Columns of the others are null."""
         named = [
-            table.read().withColumn("index_name", F.lit(name)) for name, table in self.tables.items()
+            table.read().withColumn("index_name", F.lit(name))
+            for name, table in self.tables.items()
         ]
         rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
         return rows.select("index_name", *LENGTH_KEYS, "word", "average_text_length", "count")

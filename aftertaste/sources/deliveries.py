@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aftertaste.functions.json_fields import named_fields, typed_field
+from aftertaste.functions.json_fields import typed_field
 from aftertaste.functions.text import is_blank
 from aftertaste.sources import schemas
 
@@ -42,11 +42,11 @@ class Feed:
         screened = (
             with_record(lines)
             .withColumn("line_status", status)
+            .withColumn("named_fields", F.when(is_ok, F.json_object_keys("raw_line")))
             .withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
             .withColumn("record", F.when(is_ok, F.col("record")))
         )
         fields = {field.name: typed_field("record", field) for field in self.schema}
-        fields["named_fields"] = named_fields("record", self.schema.names)
         return screened.withColumns(fields).drop("record")
 
     def records(self, parsed: DataFrame, *extra: str) -> DataFrame:

@@ -12,7 +12,8 @@ from aftertaste.incremental.ingest import screened
 from aftertaste.operators.keys import latest_per_key
 from aftertaste.sinks.keyed_table import KeyedTable
 from aftertaste.sources.deliveries import ARRIVAL_ORDER, OK, REVIEW_FEED
-from aftertaste.streaming.runner import StreamTarget, upserting
+from aftertaste.streaming.runner import StreamTarget
+from aftertaste.streaming.state import fold_into, upserting
 
 
 def latest_reviews(target: StreamTarget) -> KeyedTable:
@@ -23,20 +24,16 @@ def latest_reviews(target: StreamTarget) -> KeyedTable:
 def keep_latest_reviews(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the last received version of every review, and the ``line_count`` of its good lines.
 
-    The table itself is the state, so no line is ever too late. It records the last micro-batch that
-    it holds, and a batch that is run again after a stop is not counted again.
+    The table itself is the state, so no line is ever too late and no text is kept twice.
     """
+    table = latest_reviews(target)
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, table.keys, ARRIVAL_ORDER, summing=["line_count"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = latest_reviews(target)
-        if table.source_version == batch_id:
-            return
         with screened(batch, REVIEW_FEED, target.folder) as records:
-            versions = records.withColumn("line_count", F.lit(1).cast("long"))
-            if table.exists():
-                versions = versions.unionByName(table.read_matching(records))
-            merged = latest_per_key(versions, table.keys, ARRIVAL_ORDER, summing=["line_count"])
-            table.upsert(merged, assume_unique=True, source_version=batch_id)
+            fold_into(table, records.withColumn("line_count", F.lit(1)), batch_id, latest)
 
     return target.start("latest_reviews", lines.writeStream.foreachBatch(merge))
 

@@ -27,7 +27,8 @@ def replay(tables: Tables, name: str, folder: str, batches: int = 3) -> DataFram
         path = _cut_once(rows, join_path(folder, f"{name}_replay"), batches * cores)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     per_batch = min(ceil(files / batches), _MAX_FILES_PER_CORE * cores)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 def _cut_once(rows: DataFrame, path: str, files: int) -> str:

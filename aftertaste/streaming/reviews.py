@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aftertaste.functions.ratings import NEGATIVE, POSITIVE, is_rated, takes_a_side
+from aftertaste.functions.ratings import NEGATIVE, is_rated, takes_a_side
 from aftertaste.models.sentiment import load_classifier
-from aftertaste.operators.complaints import BURST_GAP, bursts, complaint_slots
-from aftertaste.operators.keys import each_review_once
+from aftertaste.operators.complaints import BURST_GAP, bursts, complaint_slots, merge_slots
 from aftertaste.operators.lengths import average_lengths, length_totals, review_lengths
 from aftertaste.operators.lexicon import Lexicon
+from aftertaste.operators.ratings import daily_totals, merge_daily_totals
 from aftertaste.operators.restaurants import of_businesses
 from aftertaste.operators.words import count_agreeing_words
 from aftertaste.sinks.keyed_table import KeyedTable
 from aftertaste.sinks.reports import Reports
-from aftertaste.streaming.runner import StreamTarget, upserting
+from aftertaste.streaming.runner import StreamTarget
+from aftertaste.streaming.state import fold_into, for_new_reviews, upserting
 from aftertaste.workspace import cached
 
+_RATING_COLUMNS = ("business_id", "stars", "review_date")
 _PREDICTION_COLUMNS = "text_id bigint, business_id string, prediction double"
 
 
@@ -40,7 +42,7 @@ def keep_length_report(
 def keep_word_rankings(
     reviews: DataFrame, restaurants: DataFrame, lexicon: Lexicon, target: StreamTarget
 ) -> StreamingQuery:
-    """Replace both word rankings after every micro-batch. The state is one count per listed word."""
+    """Replace both word rankings after every micro-batch. The state is a count per listed word."""
     rated = reviews.where(takes_a_side()).select("business_id", "stars", "text")
     counts = count_agreeing_words(of_businesses(rated, restaurants), lexicon)
 
@@ -61,21 +63,15 @@ def keep_daily_ratings(
     reviews: DataFrame, restaurants: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Count good and bad reviews per cuisine, each once and on the day that it was written."""
-    dated = reviews.where(F.col("review_date").isNotNull()).select(
-        "review_id", "business_id", "stars", F.to_date("review_date").alias("review_day")
-    )
-    joined = of_businesses(dated, restaurants, "category")
-    daily = (
-        each_review_once(joined, "review_day", "category", "stars")
-        .groupBy("review_day", "category")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.count_if(is_rated(POSITIVE)).alias("positive_reviews"),
-            F.count_if(is_rated(NEGATIVE)).alias("negative_reviews"),
-            F.avg("stars").alias("average_stars"),
-        )
-    )
-    return target.start("daily_ratings", upserting(daily, daily_ratings(target)), large_state=True)
+    table = daily_ratings(target)
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        with cached(daily_totals(restaurants, new)) as totals:
+            fold_into(table, totals, batch_id, merge_daily_totals)
+
+    dated = reviews.where(F.col("review_date").isNotNull())
+    writer = for_new_reviews(dated, _RATING_COLUMNS, add)
+    return target.start("daily_ratings", writer, large_state=True)
 
 
 def complaint_bursts(target: StreamTarget) -> KeyedTable:
@@ -88,23 +84,23 @@ def keep_complaint_bursts(
 ) -> StreamingQuery:
     """Publish each run of bad reviews of a business in which no pause exceeds ``gap``.
 
-    The stream keeps summaries per slot of time. After every micro-batch, the bursts of the businesses
-    that it touched are found again from these, so a late review can extend or join published ones.
+    Reviews are summarized per slot of time. After every micro-batch, the bursts of the businesses
+    that it touched are found again from the slots, so a late review can extend or join bursts.
     """
     bad = reviews.where(
         is_rated(NEGATIVE) & F.col("business_id").isNotNull() & F.col("review_date").isNotNull()
     )
-    summaries = complaint_slots(each_review_once(bad, "business_id", "stars", "review_date"), gap)
     slots = KeyedTable(target.spark, target.path("complaint_slots"), ["business_id", "slot"])
     published = complaint_bursts(target)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        touched = slots.upsert(batch, assume_unique=True).select("business_id").distinct()
+    def publish(new: DataFrame, batch_id: int) -> None:
+        fold_into(slots, complaint_slots(new, gap), batch_id, merge_slots)
+        touched = new.select("business_id").distinct()
         found = bursts(slots.read().join(touched, "business_id", "left_semi"), gap, min_reviews)
         earlier = published.read().join(touched, "business_id") if published.exists() else None
         published.upsert(found, removing=earlier, assume_unique=True)
 
-    writer = summaries.writeStream.outputMode("update").foreachBatch(publish)
+    writer = for_new_reviews(bad, _RATING_COLUMNS, publish)
     return target.start("complaint_bursts", writer, large_state=True)
 
 

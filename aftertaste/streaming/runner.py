@@ -6,11 +6,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aftertaste.folders import join_path
-from aftertaste.sinks.keyed_table import KeyedTable
 
 # State that grows with the stream lives on disk, and a checkpoint uploads only what has changed.
 _LARGE_STATE = {
@@ -36,7 +35,10 @@ class StreamTarget:
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
 
-    def start(self, name: str, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
+    def start(
+        self, name: str, writer: DataStreamWriter, large_state: bool = False
+    ) -> StreamingQuery:
+        """Start a query under its own checkpoint. ``large_state`` keeps its state on disk."""
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoints", name))
         if self.interval:
             writer = writer.trigger(processingTime=self.interval)
@@ -48,18 +50,6 @@ class StreamTarget:
             return writer.start()
 
 
-def upserting(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Write each micro-batch's changed groups to a table that is keyed like the aggregation.
-
-    A group is written with its full value, not an increment, so repeating a batch is harmless.
-    """
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch, assume_unique=True)
-
-    return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings just while a query starts, which is when it copies the session's."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftertaste.folders import Folder, join_path
 
+# Bounds the depth of an iterative job's plans, and the work that a lost executor repeats.
+_STEPS_PER_TABLE = 3
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a folder in the cluster's shared checkpoint area. It lasts as long as the run."""
@@ -36,6 +39,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply ``step``, which must read its input once, and store the result every few times."""
+    for done in range(1, times + 1):
+        rows = step(rows)
+        if done % _STEPS_PER_TABLE == 0 or done == times:
+            rows = materialize(rows)
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them, then release them."""

@@ -173,7 +173,8 @@ def test_times_are_read_with_and_without_a_fraction(spark, tmp_path):
 
 def test_schema_is_inferred_when_none_is_given(spark, tmp_path):
     (tmp_path / "rows.json").write_text('{"stars": 4.5, "extra": "x"}')
-    assert read_json_lines(spark, str(tmp_path)).dtypes == [("extra", "string"), ("stars", "double")]
+    inferred = read_json_lines(spark, str(tmp_path))
+    assert inferred.dtypes == [("extra", "string"), ("stars", "double")]
 
 
 def test_word_lists_are_read_as_written(spark, odd_dir, tmp_path):

@@ -35,7 +35,7 @@ def test_line_status(spark):
         "no_id": ["{}", '{"review_id": null}', '{"review_id": 7}', '{"Review_id": "a"}'],
         "malformed": [
             *[good + rest for rest in (good, f",{good}", "]", ",0]", " x", ",")],
-            *[f'{{"review_id": "a", "x": {value}}}' for value in ("NaN", "01", "'b'", "1,", '"\t"')],
+            *[f'{good[:-1]}, "x": {value}}}' for value in ("NaN", "01", "'b'", "1,", '"\t"')],
             *[good[:-1], f"[{good}]", "null", "17", '"text"', "export interrupted"],
         ],
     }
@@ -131,7 +131,8 @@ def test_a_merge_creates_an_absent_table(spark, tmp_path):
 def test_a_group_that_edits_empty_leaves_the_length_report(spark, tmp_path):
     listing = {"business_id": "b", "state": "CA", "categories": "Thai, Restaurants"}
     review = {"review_id": "a", "business_id": "b", "stars": 1.0, "text": "cold"}
-    lengths = LengthReport(spark, tmp_path, select_restaurants(table(spark, "businesses", [listing])))
+    restaurants = select_restaurants(table(spark, "businesses", [listing]))
+    lengths = LengthReport(spark, tmp_path, restaurants)
     lengths.start_from(table(spark, "reviews", [review, review]))
     assert_rows(lengths.report.read(), [(1.0, "Thai", 4.0)])
     for line_id, edit, expected in [

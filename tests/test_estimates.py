@@ -65,13 +65,14 @@ def test_frequent_phrases_among_many_rare_ones(spark):
         .when(number % 2500 == 1, "too rare")
         .otherwise(F.concat(F.lit("once "), number.cast("string")))
     )
-    reviews = spark.range(300_000, numPartitions=6).select(F.lit(5.0).alias("stars"), text.alias("text"))
+    reviews = spark.range(300_000, numPartitions=6).withColumns({"stars": F.lit(5.0), "text": text})
     [row] = sketches.frequent_phrases(reviews).collect()
     assert row.phrase == "just enough" and 300 <= row.approx_count <= 450
 
 
 def test_overlap_of_large_audiences(spark):
-    restaurants = spark.createDataFrame([("a", "Greek"), ("b", "Thai")], ["business_id", "category"])
+    cuisines = [("a", "Greek"), ("b", "Thai")]
+    restaurants = spark.createDataFrame(cuisines, ["business_id", "category"])
     greek = spark.range(0, 200_000).selectExpr("'a' AS business_id", "string(id) AS user_id")
     thai = spark.range(150_000, 300_000).selectExpr("'b' AS business_id", "string(id) AS user_id")
     [row] = sketches.audience_overlap(restaurants, greek.union(thai)).collect()

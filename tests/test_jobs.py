@@ -5,8 +5,9 @@ import importlib.util
 
 import pytest
 
+from aftertaste.models.aspects import ASPECT_SEEDS
 from aftertaste.plans.catalog import jobs, summary
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 JOBS = jobs()
 
@@ -51,8 +52,9 @@ def test_job_matches_its_statement_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", UNSTATED)
 def test_job_without_a_statement_runs_on_empty_tables(spark, empty_dir, name):
-    expected = [("ALL", 0, 0, 0)] if name == "approx_cuisine_reach" else []
-    assert JOBS[name](spark, empty_dir).collect() == expected
+    seeds = [(word, aspect, None, None) for aspect, words in ASPECT_SEEDS.items() for word in words]
+    expected = {"approx_cuisine_reach": [("ALL", 0, 0, 0)], "aspect_vocabulary": seeds}
+    assert_rows(JOBS[name](spark, empty_dir), expected.get(name, []))
 
 
 def test_every_job_says_what_it_does():

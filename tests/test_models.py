@@ -94,7 +94,8 @@ def test_a_restaurant_without_telling_words_gets_the_commonest_cuisine(spark):
     unknown = [{"business_id": name, "categories": "Restaurants"} for name in ("mute", "null")]
     texts = {f"b{n}": [f"curry {n}"] for n in range(8)} | {"mute": ["?!"], "null": [None]}
     for businesses, expected in [(listings + unknown, "Thai"), (unknown, None)]:
-        suggested = suggest_cuisines(table(spark, "businesses", businesses), reviews_of(spark, texts))
+        listed = table(spark, "businesses", businesses)
+        suggested = suggest_cuisines(listed, reviews_of(spark, texts))
         assert_rows(suggested.where(F.col("known_category").isNull()), [("mute", None, expected)])
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 from statistics import mean
 
 import pytest
@@ -104,6 +105,12 @@ def test_pairs_within_a_row(spark):
     assert_rows(pairs_within_row(rows, "items", "a", "b"), [(1, 2), (1, 3), (2, 3)])
 
 
+@pytest.mark.parametrize("size", [64, 65, 66, 200])
+def test_pairs_of_a_long_row_are_complete(spark, size):
+    rows = spark.range(1).select(F.sequence(F.lit(0), F.lit(size - 1)).alias("items"))
+    assert_rows(pairs_within_row(rows, "items", "a", "b"), combinations(range(size), 2))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *[(299, leaf) for leaf in range(200, 299)]]

@@ -40,7 +40,11 @@ def test_texts_are_reduced_to_numbers_before_any_shuffle(explained, job):
 
 @pytest.mark.parametrize(
     "job",
-    [restaurants.restaurant_selection_funnel, ratings.top_restaurants, ratings.monthly_cuisine_trend],
+    [
+        restaurants.restaurant_selection_funnel,
+        ratings.top_restaurants,
+        ratings.monthly_cuisine_trend,
+    ],
 )
 def test_jobs_about_stars_and_counts_read_no_text(explained, job):
     assert "text:string" not in explained(job)

@@ -55,7 +55,7 @@ def test_a_late_review_joins_two_published_bursts(spark, tmp_path):
 
     def deliver(name, days):
         bad = {"business_id": "b", "stars": 1.0}
-        rows = [{"review_id": f"r{day}", "review_date": start + timedelta(day), **bad} for day in days]
+        rows = [bad | {"review_id": str(n), "review_date": start + timedelta(n)} for n in days]
         pq.write_table(arrow_table("reviews", rows), tmp_path / name)
         (tmp_path / name).rename(inbox / name)
 
@@ -63,7 +63,8 @@ def test_a_late_review_joins_two_published_bursts(spark, tmp_path):
         return ("b", start + timedelta(first_day), start + timedelta(last_day), reviews, 1.0)
 
     target = StreamTarget(spark, str(tmp_path / "out"), interval="100 milliseconds")
-    query = keep_complaint_bursts(spark.readStream.schema(schemas.REVIEW).parquet(str(inbox)), target)
+    arriving = spark.readStream.schema(schemas.REVIEW).parquet(str(inbox))
+    query = keep_complaint_bursts(arriving, target)
     try:
         deliver("first.parquet", [1, 2, 3, 9, 10, 11])
         query.processAllAvailable()
