@@ -16,7 +16,7 @@ from aftertaste.functions.sql_text import identifier
 from aftertaste.operators.sizing import fits_broadcast
 from aftertaste.workspace import cached, materialize
 
-ROWS_PER_SHARD = 50_000
+ROWS_PER_SHARD = 10_000
 MAX_SHARDS = 100_000
 
 # Only the heaviest keys are sharded, which bounds the list of them that is broadcast. Any other key
