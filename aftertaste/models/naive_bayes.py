@@ -61,7 +61,8 @@ class HashedFeatures:
 
     @staticmethod
     def unpack(packed: DataFrame) -> DataFrame:
-        uses = packed.select("*", F.inline("entries")).drop("entries")
+        # The array is never empty. An inner inline would test that by hashing every text again.
+        uses = packed.select("*", F.inline_outer("entries")).drop("entries")
         return uses.withColumn("first_use", F.lit(True))
 
 

@@ -16,8 +16,8 @@ from aftertaste.workspace import materialize
 
 # A word names a thing if enough of its uses follow a determiner: "the soup", "our waiter".
 DETERMINERS = ("the", "our", "their")
-_MIN_NAMINGS = 3
 _MIN_NAMING_SHARE = 0.2
+_MIN_USES = 3
 
 # The model is fitted in one pass over the reviews, divided into this many updates.
 _UPDATES = 20
@@ -43,11 +43,11 @@ def discover_themes(
     """
     once = each_review_once(reviews.where(F.col("text").isNotNull()), "text")
     documents = materialize(once.select(all_words("text").alias("words")))
-    things = materialize(_things(documents, stop_words, vocabulary_size))
-    if things.isEmpty():
+    vocabulary = _vocabulary(documents, stop_words, at_least=themes, at_most=vocabulary_size)
+    if vocabulary.isEmpty():
         return reviews.sparkSession.createDataFrame([], _COLUMNS)
     counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
-    counter = counting.fit(things.select(F.array("word").alias("words")))
+    counter = counting.fit(vocabulary.select(F.array("word").alias("words")))
     vectors = materialize(counter.transform(documents).select("features"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 0)
 
@@ -76,16 +76,21 @@ def discover_themes(
     return counted.withColumn("review_share", F.col("review_count") / assigned)
 
 
-def _things(documents: DataFrame, stop_words: DataFrame, limit: int) -> DataFrame:
-    """The most used words that name things."""
+def _vocabulary(
+    documents: DataFrame, stop_words: DataFrame, at_least: int, at_most: int
+) -> DataFrame:
+    """The most used words that name things, or the most used of any kind if too few do."""
     tokens = documents.select("words", F.posexplode("words").alias("position", "word"))
     is_naming = F.get("words", F.col("position") - 1).isin(*DETERMINERS)
     counts = tokens.groupBy("word").agg(
         F.count("*").alias("uses"), F.count_if(is_naming).alias("namings")
     )
-    enough = F.greatest(F.lit(_MIN_NAMINGS), F.col("uses") * _MIN_NAMING_SHARE)
-    things = drop_words(counts.where(F.col("namings") >= enough), lower_cased(stop_words))
-    return things.orderBy(F.desc("uses"), "word").limit(limit)
+    usable = counts.where(F.col("uses") >= _MIN_USES)
+    usable = materialize(drop_words(usable, lower_cased(stop_words)))
+    enough = F.greatest(F.lit(_MIN_USES), F.col("uses") * _MIN_NAMING_SHARE)
+    things = usable.where(F.col("namings") >= enough)
+    chosen = things if things.count() >= at_least else usable
+    return chosen.orderBy(F.desc("uses"), "word").limit(at_most)
 
 
 def _leading_words(model: LDAModel, vocabulary: list[str], count: int) -> list[list[str]]:

@@ -2,8 +2,10 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aftertaste.models.aspects import ASPECT_SEEDS
 from aftertaste.plans.catalog import jobs, summary
@@ -22,17 +24,34 @@ def _statement(name):
 STATED = [name for name in JOBS if _statement(name)]
 UNSTATED = [name for name in JOBS if name not in STATED]
 
+# Spark moves a filter below the projection that feeds it by copying the expression. If one of these
+# turns up in a filter, every review or line is processed more than once.
+TEXT_WORK_IN_FILTER = re.compile(r"Filter [^\n]*((regexp_replace|lower)\(text|UDF\(|parseJson)")
 
-def _check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    for forbidden in ("Python", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert forbidden not in physical_plan(result)
-    assert_matches_sql(result, data_dir, _statement(name))
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that the test's job writes on its way."""
+    plans, write = [], DataFrameWriter.parquet
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_on_odd_rows(spark, odd_dir, name):
-    _check(spark, name, odd_dir)
+    def record_and_write(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_odd_rows(spark, odd_dir, written_plans, name):
+    result = JOBS[name](spark, odd_dir)
+    for plan in [*written_plans, physical_plan(result)]:
+        assert not re.search("Python|CartesianProduct|BroadcastNestedLoopJoin", plan)
+        assert not TEXT_WORK_IN_FILTER.search(plan)
+    if name in STATED:
+        assert_matches_sql(result, odd_dir, _statement(name))
+    else:
+        assert result.collect()
 
 
 @pytest.mark.thorough
@@ -40,13 +59,13 @@ def test_job_matches_its_statement_on_odd_rows(spark, odd_dir, name):
 def test_job_matches_its_statement_when_nothing_is_broadcast(
     spark, sample_dir, large_data_plans, name
 ):
-    _check(spark, name, sample_dir)
+    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, _statement(name))
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement_on_empty_tables(spark, empty_dir, name):
-    _check(spark, name, empty_dir)
+    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, _statement(name))
 
 
 @pytest.mark.thorough
