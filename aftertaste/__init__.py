@@ -1,10 +1,11 @@
 """Restaurant review analytics on Apache Spark.
 
-``functions``  column expressions for text, ratings, listings and JSON fields
-``sources``    readers for stored tables, JSON Lines, word lists and deliveries
-``operators``  transformations from DataFrames to DataFrames
-``models``     the sentiment classifier and the other models learned from review text
-``sinks``      keyed tables, JSON documents and search indexes
-``streaming``  jobs that keep published results current as rows arrive
-``plans``      ready-made jobs over a folder of tables
+``functions``    column expressions for text, ratings, listings and JSON fields
+``sources``      readers for stored tables, JSON Lines, word lists and deliveries
+``operators``    transformations from DataFrames to DataFrames
+``models``       the sentiment classifier and the other learned models
+``incremental``  merging deliveries, and refreshing what is derived from them
+``streaming``    jobs that keep published results current as rows arrive
+``sinks``        keyed tables, JSON documents and search indexes
+``plans``        ready-made jobs over a folder of tables
 """

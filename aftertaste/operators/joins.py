@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from aftertaste.functions.sql_text import identifier
 from aftertaste.operators.sizing import fits_broadcast
@@ -64,14 +65,13 @@ def sharded_join(
 def repeated_lookup(
     rows: DataFrame, on: Sequence[str], like: DataFrame
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Lay ``rows`` out once for an iterative job and yield a function that joins a table to them.
+    """Lay stored ``rows`` out for an iterative job; yield a function that joins a table to them.
 
     Only the tables move between iterations. They must have the keys of ``like``, whose size is
     checked in their place, because Spark cannot estimate the size of an iteration's result.
     """
     if fits_broadcast(like):
-        with cached(rows) as kept:
-            yield lambda table: kept.join(F.broadcast(table), list(on))
+        yield lambda table: _broadcast_join(rows, table, on, "inner")
         return
     hot = materialize(_hot_keys(rows, on, ROWS_PER_SHARD))
     keys = [*on, "_shard"]
@@ -80,6 +80,8 @@ def repeated_lookup(
 
 
 def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    if not any(isinstance(rows.schema[key].dataType, StringType) for key in on):
+        return rows.join(F.broadcast(table), list(on), how)
     # Spark probes a broadcast table several times faster by one integer than by strings, which
     # matters when every word is looked up. The keys themselves are still compared, by BETWEEN,
     # because an equality would become part of the key that is probed.

@@ -18,13 +18,12 @@ from aftertaste.operators.restaurants import in_cuisines, of_businesses, select_
 from aftertaste.operators.sizing import spread
 from aftertaste.operators.words import count_agreeing_words, most_used
 from aftertaste.sinks.documents import DocumentExport
-from aftertaste.sinks.files import write_json_lines, write_word_list
 from aftertaste.sinks.reports import Reports
 from aftertaste.sinks.search import SearchCluster
 from aftertaste.sources import schemas
 from aftertaste.sources.files import read_json_lines, read_word_list
 from aftertaste.sources.tables import Tables
-from aftertaste.workspace import output_folder, scratch_folder
+from aftertaste.workspace import output_folder
 
 
 def analyze_files(
@@ -56,19 +55,8 @@ def analyze_files(
 def restaurant_review_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The whole analysis, from plain files to the published length report and word rankings.
-
-    The tables are written out unchanged as JSON Lines and text files for :func:`analyze_files`.
-    """
-    tables, files = Tables(spark, data_dir), scratch_folder(spark)
-    return analyze_files(
-        spark,
-        write_json_lines(tables.businesses, join_path(files, "businesses")),
-        write_json_lines(tables.reviews, join_path(files, "reviews")),
-        write_word_list(tables.positive_words, join_path(files, "positive_words")),
-        write_word_list(tables.negative_words, join_path(files, "negative_words")),
-        output_folder(spark, output_dir),
-    )
+    """Publish the length report and both word rankings from one pass over the reviews."""
+    return _publish_tables(Tables(spark, data_dir), output_folder(spark, output_dir)).read()
 
 
 def text_length_report(
@@ -121,8 +109,7 @@ def search_cluster_publish(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     cluster = cluster or SearchCluster.from_session(spark)
-    lexicon = Lexicon.of(tables.positive_words, tables.negative_words)
-    reports = _publish(tables.businesses, spread(tables.reviews), lexicon, folder, cluster)
+    reports = _publish_tables(tables, folder, cluster)
     exported = []
     for name, table in reports.tables.items():
         export = DocumentExport(spark, join_path(folder, "documents"), name)
@@ -132,6 +119,11 @@ def search_cluster_publish(
     return reduce(DataFrame.union, exported).withColumn("sent_to", sent_to)
 
 
+def _publish_tables(tables: Tables, folder: str, cluster: SearchCluster | None = None) -> Reports:
+    lexicon = Lexicon.of(tables.positive_words, tables.negative_words)
+    return _publish(tables.businesses, spread(tables.reviews), lexicon, folder, cluster)
+
+
 def _publish(
     businesses: DataFrame,
     reviews: DataFrame,

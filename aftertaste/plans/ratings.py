@@ -20,7 +20,7 @@ def state_cuisine_dashboard(
 ) -> DataFrame:
     """Publish review volume, rating and length by state and cuisine; 'ALL' marks the subtotals."""
     tables = Tables(spark, data_dir)
-    cube = ratings.state_cuisine_cube(select_restaurants(tables.businesses), tables.reviews)
+    cube = ratings.state_cuisine_cube(select_restaurants(tables.businesses), spread(tables.reviews))
     path = join_path(output_folder(spark, output_dir), "state_cuisine_dashboard")
     return KeyedTable(spark, path, ["state", "category"]).replace(cube)
 
@@ -64,7 +64,7 @@ def review_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each restaurant reviewer writes, how they rate, and their most reviewed cuisine."""
     tables = Tables(spark, data_dir)
-    return ratings.profile_reviewers(select_restaurants(tables.businesses), tables.reviews)
+    return ratings.profile_reviewers(select_restaurants(tables.businesses), spread(tables.reviews))
 
 
 def reviewer_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

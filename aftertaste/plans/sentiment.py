@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftertaste.folders import join_path
 from aftertaste.functions.ratings import in_training_half
 from aftertaste.models import evaluation
 from aftertaste.models.explanation import VocabularyModel
@@ -17,11 +16,10 @@ from aftertaste.operators.keys import each_review_once
 from aftertaste.operators.lexicon import Lexicon
 from aftertaste.operators.restaurants import select_restaurants
 from aftertaste.operators.sizing import spread
-from aftertaste.sinks.files import write_json_lines
 from aftertaste.sources import schemas
 from aftertaste.sources.files import from_texts, read_json_lines
 from aftertaste.sources.tables import Tables
-from aftertaste.workspace import scratch_folder
+from aftertaste.workspace import output_folder, scratch_folder
 
 
 def train_from_files(
@@ -55,14 +53,10 @@ def saved_model(tables: Tables, model_path: str | None) -> str:
 
 
 def sentiment_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """The whole training run: label and split the reviews, then fit, save and test the classifier.
-
-    The reviews are written out unchanged as JSON Lines for :func:`train_from_files`.
-    """
-    tables, files = Tables(spark, data_dir), scratch_folder(spark)
-    reviews_path = write_json_lines(tables.reviews, join_path(files, "reviews"))
-    model_path = model_path or join_path(files, "model")
-    return train_from_files(spark, reviews_path, model_path, tables.stop_words)
+    """Label and split the reviews, then fit the classifier, save it and measure its accuracy."""
+    tables = Tables(spark, data_dir)
+    model = _fit(tables).save(output_folder(spark, model_path))
+    return evaluation.training_report(model, spread(tables.reviews))
 
 
 def sentiment_predict(

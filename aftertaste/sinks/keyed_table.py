@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aftertaste.operators.keys import latest_per_key, require_unique
+from aftertaste.operators.sizing import estimated_bytes
 from aftertaste.sinks.versions import Version, VersionedFolder
 
 _VERSION = "_version"
 _LIVE = "_live"
 
+# The snapshot is only rewritten once the changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class KeyedTable:
     """A snapshot plus the change sets written since.
 
     An upsert writes only its own rows, so it costs as much as the change and not as the table.
-    Reading lays the changes over the snapshot, and once there are more than ``max_change_sets``
-    they are folded into a new snapshot. Null is a key value like any other.
+    Reading lays the changes over the snapshot. More than ``max_change_sets`` are merged into one,
+    or into a new snapshot once they are large beside it. Null is a key value like any other.
 
     A write fails if it holds a key twice. ``assume_unique`` skips that check, and its shuffle, for
     rows that are unique by construction.
@@ -34,6 +39,11 @@ class KeyedTable:
         self.max_change_sets = max_change_sets
         self.folder = VersionedFolder(spark, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """An existing table, with the keys that it was created with."""
+        return cls(spark, path, VersionedFolder(spark, path).published().details["keys"])
+
     @property
     def version(self) -> int:
         """Grows with every write; 0 while the table does not exist."""
@@ -50,7 +60,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""
         version = self.folder.published()
-        schema = StructType.fromJson(version.details["schema"])
+        schema = self._stored_schema(version)
         snapshot_part, *change_parts = version.parts
         snapshot = self._scan(schema, [snapshot_part])
         if not change_parts:
@@ -58,7 +68,7 @@ class KeyedTable:
         changes = self._scan_changes(schema, change_parts)
         untouched = self._match(snapshot, changes, "left_anti")
         if len(change_parts) > 1:
-            changes = latest_per_key(changes, self.keys, [_VERSION, _LIVE])
+            changes = self._last_changes(changes)
         return untouched.unionByName(changes.where(_LIVE).drop(_VERSION, _LIVE))
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
@@ -106,8 +116,22 @@ class KeyedTable:
         return self._scan_changes(rows.schema, [part]).where(_LIVE).drop(_VERSION, _LIVE)
 
     def compact(self) -> None:
-        """Fold the change sets into a new snapshot. The content stays the same."""
-        self.replace(self.read(), assume_unique=True, source_version=self.source_version)
+        """Make the table cheaper to read. The content stays the same."""
+        current = self.folder.published()
+        schema = self._stored_schema(current)
+        snapshot_part, *change_parts = current.parts
+        if not change_parts:
+            return
+        changes = self._scan_changes(schema, change_parts)
+        snapshot_bytes = estimated_bytes(self._scan(schema, [snapshot_part]))
+        if estimated_bytes(changes) >= _REWRITE_SHARE * snapshot_bytes:
+            self.replace(self.read(), assume_unique=True, source_version=current.source_version)
+            return
+        parts = [snapshot_part, self._write(self._last_changes(changes))]
+        self.folder.publish(dataclasses.replace(current, number=current.number + 1, parts=parts))
+
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.keys, [_VERSION, _LIVE])
 
     def _write(self, rows: DataFrame) -> str:
         part = self.folder.new_part()
@@ -125,10 +149,13 @@ class KeyedTable:
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"other.{key}")) for key in self.keys]
         return stored.alias("stored").join(other.select(*self.keys).alias("other"), same_key, how)
 
+    def _stored_schema(self, version: Version) -> StructType:
+        if version.details["keys"] != self.keys:
+            raise ValueError(f"{self.folder.path} is keyed by {version.details['keys']}")
+        return StructType.fromJson(version.details["schema"])
+
     def _require_same_shape(self, rows: DataFrame, current: Version) -> None:
-        if current.details["keys"] != self.keys:
-            raise ValueError(f"{self.folder.path} is keyed by {current.details['keys']}")
-        stored = StructType.fromJson(current.details["schema"])
+        stored = self._stored_schema(current)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
             raise ValueError(
                 f"{self.folder.path} holds {stored.simpleString()}, "

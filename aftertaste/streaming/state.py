@@ -35,8 +35,11 @@ def fold_into(
 
     The table records the last batch that it holds, so a batch that is run again is skipped.
     """
-    if table.source_version == batch_id:
+    last_batch = table.source_version
+    if last_batch == batch_id:
         return
+    if last_batch is not None and last_batch > batch_id:
+        raise ValueError(f"{table.folder.path} is ahead of its stream. Was the checkpoint lost?")
     if table.exists():
         rows = rows.unionByName(table.read_matching(rows).select(*rows.columns))
     table.upsert(combine(rows), assume_unique=True, source_version=batch_id)

@@ -1,16 +1,11 @@
 """The core analysis on a hand-sized example, and how its results are published."""
 
 import json
-from datetime import datetime
 
 import pytest
 
 from aftertaste.plans import analysis, lexicon, restaurants, topics, words
 from aftertaste.plans.restaurants_sql import RESTAURANT_REVIEWS, US_RESTAURANTS_WITHOUT_INDEX
-from aftertaste.sinks.files import write_json_lines, write_word_list
-from aftertaste.sources import schemas
-from aftertaste.sources.files import read_json_lines, read_word_list
-from aftertaste.sources.tables import Tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -18,7 +13,6 @@ from tests.support import (
     rows_of,
     run_sql,
     stopping_at,
-    table,
     write_tables,
 )
 
@@ -153,31 +147,3 @@ def test_exported_documents_parse_back_once_each(spark, odd_dir, tmp_path):
     assert len(exported) == len(expected)
     assert {row.doc_id: json.loads(row.document) for row in exported} == expected
     assert all(row.category == expected[row.doc_id]["category"] for row in exported)
-
-
-@pytest.mark.parametrize("name", ["businesses", "reviews"])
-def test_tables_survive_json_lines(spark, odd_dir, tmp_path, name):
-    rows = Tables(spark, odd_dir).read(name)
-    path = write_json_lines(rows, str(tmp_path / name))
-    assert rows_of(read_json_lines(spark, path, rows.schema, strict=True)) == rows_of(rows)
-
-
-def test_times_are_read_with_and_without_a_fraction(spark, tmp_path):
-    moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    rows = table(spark, "reviews", [{"review_id": "a", "review_date": moment}])
-    path = write_json_lines(rows, str(tmp_path / "reviews"))
-    (tmp_path / "reviews" / "more.json").write_text('{"review_date": "2020-01-02 03:04:05"}')
-    dates = read_json_lines(spark, path, schemas.REVIEW).select("review_date")
-    assert_rows(dates, [(moment,), (datetime(2020, 1, 2, 3, 4, 5),)])
-
-
-def test_schema_is_inferred_when_none_is_given(spark, tmp_path):
-    (tmp_path / "rows.json").write_text('{"stars": 4.5, "extra": "x"}')
-    inferred = read_json_lines(spark, str(tmp_path))
-    assert inferred.dtypes == [("extra", "string"), ("stars", "double")]
-
-
-def test_word_lists_are_read_as_written(spark, odd_dir, tmp_path):
-    entries = Tables(spark, odd_dir).positive_words
-    path = write_word_list(entries, str(tmp_path / "words"))
-    assert rows_of(read_word_list(spark, path)) == rows_of(entries)

@@ -40,11 +40,14 @@ def test_upserts_behave_like_a_dictionary_through_compaction(stored, rows):
         assert len(stored.folder.latest().parts) <= 3
 
 
-def test_an_upsert_does_not_rewrite_the_table(stored, rows):
-    stored.replace(rows(("a", 1), ("b", 2)))
-    snapshot = set(stored.read().inputFiles())
-    stored.upsert(rows(("a", 3)))
-    assert snapshot < set(stored.read().inputFiles())
+def test_small_changes_never_rewrite_a_large_table(spark, stored, rows):
+    stored.replace(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    [snapshot] = stored.folder.latest().parts
+    for step in range(3):
+        stored.upsert(rows(("0", -step)), removing=rows((str(step + 1), 0)), source_version=step)
+    assert stored.folder.latest().parts[:-1] == [snapshot] and stored.source_version == 2
+    reopened = KeyedTable.open(spark, stored.folder.path).read()
+    assert_rows(reopened.where("value < 5"), [("0", -2), ("4", 4)])
 
 
 def test_replace_discards_old_rows_but_not_for_a_reader_that_has_begun(stored, rows):

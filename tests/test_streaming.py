@@ -8,11 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from aftertaste.plans import streams, streams_sql
 from aftertaste.plans.sentiment import saved_model
+from aftertaste.sinks.keyed_table import KeyedTable
 from aftertaste.sources import schemas
 from aftertaste.sources.tables import Tables
 from aftertaste.streaming.replay import replay
 from aftertaste.streaming.reviews import complaint_bursts, keep_complaint_bursts
 from aftertaste.streaming.runner import StreamTarget
+from aftertaste.streaming.state import fold_into
 from tests.support import arrow_table, assert_matches_sql, assert_rows, stopping_at
 
 
@@ -49,6 +51,13 @@ def test_predictions_are_not_repeated_after_a_lost_checkpoint_commit(spark, odd_
     assert_matches_sql(resumed, odd_dir, streams_sql.STREAM_SENTIMENT_SCORING)
 
 
+def test_a_table_that_is_ahead_of_its_stream_is_not_added_to(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    fold_into(table, spark.range(1), 5, lambda rows: rows.distinct())
+    with pytest.raises(ValueError, match="ahead of its stream"):
+        fold_into(table, spark.range(1), 0, lambda rows: rows.distinct())
+
+
 def test_a_late_review_joins_two_published_bursts(spark, tmp_path):
     start, inbox = datetime(2023, 1, 1), tmp_path / "inbox"
     inbox.mkdir()
