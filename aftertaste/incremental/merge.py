@@ -94,8 +94,10 @@ class PatchStore(RowStore):
 
         writes = records.groupBy(*keys).agg(*last_writes)
         joined = writes.join(stored.select(*keys, F.struct("*").alias("old")), keys, "left")
-        changed = joined.where(" OR ".join(wins))
-        return changed.withColumn("merge_action", _action_after("old.merge_action")).selectExpr(
+        marked = joined.withColumn("merge_action", _action_after("old.merge_action"))
+        # A record that names nothing but its key sets no field, yet it inserts or updates the row.
+        changed = marked.where(" OR ".join([*wins, "NOT merge_action <=> old.merge_action"]))
+        return changed.selectExpr(
             *keys, *values, f"struct({', '.join(arrivals)}) AS arrival", "merge_action"
         )
 

@@ -22,13 +22,17 @@ _TAGS = [
 _STATES = ["CA", "CA", "CA", "TX", "DC", "ca", " CA", "ON", "", None]
 _STARS = [1.0, 1.0, 1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 5.0, 5.0, 0.0, 2.5, 3.5, 10.0, None]
 _DAMAGED_LINES = ["", "  ", "null", "17", "[]", '"text"', "{}", "<p>busy</p>", "{'a': 1}"]
+_KEY_ONLY_LINES = [
+    '{"review_id": "r1", "business_id": "chain0"}',
+    '{"review_id": "new", "business_id": "new"}',
+]
 
 # 02:30 on this day does not exist in New York.
 _SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
 
 
-def odd_rows():
-    dice = random.Random(7)
+def odd_rows(seed=7):
+    dice = random.Random(seed)
     businesses = [_business(dice, f"b{number}") for number in range(40)]
     businesses[0].update(state="CA", categories="Restaurants, Thai")
     businesses += [
@@ -102,7 +106,7 @@ def _text(dice, stars):
 
 
 def _lines(dice, records):
-    lines = [_line(dice, record) for record in records] + _DAMAGED_LINES
+    lines = [_line(dice, record) for record in records] + _DAMAGED_LINES + _KEY_ONLY_LINES
     lines += dice.sample(lines, 8)
     dice.shuffle(lines)
     return [
