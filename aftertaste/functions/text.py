@@ -12,7 +12,7 @@ WHITESPACE = " \t\n\x0b\f\r"
 # "not" and the word after it. There is no word boundary, so "cannot stay" matches too.
 NEGATED_PHRASE = r"not (\w+)"
 
-# Words that turn round the meaning of what follows, as they read once symbols are removed.
+# Words that reverse the meaning of what follows, as they read once symbols are removed.
 NEGATORS = ("not", "no", "never", "cannot", "isnt", "wasnt", "dont", "didnt")
 _INTENSIFIERS = ("very", "so", "too", "that", "really", "quite")
 

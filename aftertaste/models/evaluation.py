@@ -2,32 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.functions.ratings import (
-    POSITIVE,
-    fold_number,
-    in_training_half,
-    label,
-    polarity,
-    verdict,
-)
-from aftertaste.models.features import Featurizer, is_labelled
-from aftertaste.models.naive_bayes import (
-    COUNTS,
-    HashedFeatures,
-    count_features,
-    decide,
-    feature_weights,
-)
+from aftertaste.functions.ratings import POSITIVE, in_training_half, label, polarity, verdict
+from aftertaste.models.features import is_labelled
+from aftertaste.models.naive_bayes import decide
 from aftertaste.models.sentiment import SentimentModel
-from aftertaste.operators.joins import lookup_join
 from aftertaste.operators.lexicon import Lexicon, score_reviews
-from aftertaste.operators.sizing import FIXED_TABLE_BYTES
-from aftertaste.workspace import materialize
 
 
 def accuracy(prediction: Column) -> Column:
@@ -108,7 +92,7 @@ def metrics_by_label(predictions: DataFrame) -> DataFrame:
 def contradictions(predictions: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The reviews whose stars take one side while the classifier and the word lists take the other.
 
-    Either judge alone errs too often for its objections to be worth reading.
+    Either one alone errs too often for its objections to be worth reading.
     """
     stars, side = F.col("stars"), polarity(F.col("stars"))
     doubted = predictions.withColumn("doubted", (side == POSITIVE) != (F.col("prediction") == 1))
@@ -127,90 +111,3 @@ def compare_with_lexicon(predictions: DataFrame, lexicon: Lexicon) -> DataFrame:
     return scores.groupBy("label", "prediction", word_verdict).agg(
         F.sum("copies").alias("review_count")
     )
-
-
-def cross_validate(
-    rows: DataFrame,
-    featurizer: Featurizer,
-    smoothings: Sequence[float] = (0.1, 1.0, 10.0),
-    folds: int = 4,
-) -> DataFrame:
-    """Each smoothing's accuracy when every fold of the labelled rows is predicted by the others.
-
-    ``is_best`` marks the most accurate one, or the smallest of those that tie.
-    """
-    smoothings = sorted({float(each) for each in smoothings})
-    held_out = _HeldOut(rows.withColumn("part", fold_number("review_id", folds)), featurizer)
-    all_parts = Window.partitionBy("feature")
-    models = held_out.models(lambda count: F.sum(count).over(all_parts) - F.col(count))
-    accuracies = F.array(*[_accuracy(at) for at in range(len(smoothings))])
-    results = held_out.outcomes(models, smoothings).agg(accuracies.alias("accuracies"))
-    best = F.coalesce(F.array_position("accuracies", F.array_max("accuracies")) - 1, F.lit(0))
-    return results.select("*", F.posexplode("accuracies").alias("at", "accuracy")).select(
-        F.get(F.lit(smoothings), "at").alias("smoothing"),
-        "accuracy",
-        (F.col("at") == best).alias("is_best"),
-    )
-
-
-def backtest_by_year(rows: DataFrame, featurizer: Featurizer, smoothing: float = 1.0) -> DataFrame:
-    """Each year's accuracy with a model of all earlier years, once those have both labels."""
-    dated = rows.where(F.col("review_date").isNotNull()).withColumn("part", F.year("review_date"))
-    held_out = _HeldOut(dated, featurizer)
-    so_far = Window.partitionBy("feature").orderBy("part")
-    models = held_out.models(lambda count: F.sum(count).over(so_far) - F.col(count))
-    trained = models.where(
-        (F.col("feature") == HashedFeatures.marker)
-        & (F.col("negative_count") > 0)
-        & (F.col("positive_count") > 0)
-    ).select("part", F.col("document_frequency").alias("train_rows"))
-    tested = (
-        held_out.outcomes(models, [smoothing])
-        .groupBy("part")
-        .agg(F.count("*").alias("test_rows"), _accuracy(0).alias("accuracy"))
-    )
-    return trained.join(tested, "part").withColumnRenamed("part", "review_year")
-
-
-class _HeldOut:
-    """Labelled rows divided by ``part``, each part to be predicted by a model of other parts.
-
-    However many models that takes, the texts are hashed once, counted once and scored once.
-    """
-
-    def __init__(self, rows: DataFrame, featurizer: Featurizer):
-        self.features = HashedFeatures(featurizer)
-        packed = self.features.pack(rows, "part", "label")
-        numbered = materialize(packed.withColumn("row", F.monotonically_increasing_id()))
-        self.uses = self.features.unpack(numbered)
-
-    def models(self, training_total: Callable[[str], Column]) -> DataFrame:
-        """The statistics that predict each part, summed from all parts' by ``training_total``."""
-        own = materialize(count_features(self.uses, ["part"]))
-        # A model's totals need every feature, also those that the part it predicts does not have.
-        parts = own.agg(F.collect_set("part")).scalar()
-        features = own.select("feature").distinct().withColumn("parts", parts)
-        grid = features.select("feature", F.explode("parts").alias("part"))
-        filled = grid.join(own, ["feature", "part"], "left").fillna(0)
-        totals = [training_total(name).alias(name) for name in COUNTS]
-        is_used = (F.col("document_frequency") > 0).alias("is_used")
-        return materialize(filled.select("part", "feature", is_used, *totals))
-
-    def outcomes(self, models: DataFrame, smoothings: Sequence[float]) -> DataFrame:
-        """Per row, whether its prediction ``is_right`` under each of the smoothings."""
-        variants = models.select("*", F.posexplode(F.lit(smoothings)).alias("at", "smoothing"))
-        weights = feature_weights(variants, self.features, F.col("smoothing"), ["part", "at"])
-        names = [str(at) for at in range(len(smoothings))]
-        margins = materialize(
-            weights.where("is_used").groupBy("part", "feature").pivot("at", names).sum("margin")
-        )
-        scored = lookup_join(self.uses, margins, ["part", "feature"], "inner", FIXED_TABLE_BYTES)
-        is_right = [
-            decide(F.sum(F.col("term_count") * F.col(name))) == F.col("label") for name in names
-        ]
-        return scored.groupBy("row", "part", "label").agg(F.array(*is_right).alias("is_right"))
-
-
-def _accuracy(at: int) -> Column:
-    """Aggregates outcomes to the accuracy under the smoothing at the given index."""
-    return F.avg(F.col("is_right")[at].cast("double"))

@@ -13,7 +13,7 @@ from aftertaste.models.naive_bayes import (
     decide,
     feature_weights,
 )
-from aftertaste.operators.joins import lookup_join
+from aftertaste.operators.lexicon import match_vocabulary
 from aftertaste.workspace import materialize
 
 
@@ -38,7 +38,8 @@ class VocabularyModel:
     def score(self, reviews: DataFrame, *keep: str) -> DataFrame:
         """Both labels' log scores and the prediction, once per review. Unknown terms add 0."""
         weights = materialize(self._weights.drop(*COUNTS, "margin"))
-        uses = lookup_join(self._features.uses(reviews, "review_id", *keep), weights, ["feature"])
+        terms = self._features.uses(reviews, "review_id", *keep)
+        uses = match_vocabulary(terms, weights, "feature")
         copies = F.count_if(F.col("feature") == self._features.marker)
 
         def score(side: str) -> Column:

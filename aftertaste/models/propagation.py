@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.functions import text
-from aftertaste.operators.joins import lookup_join, repeated_lookup
+from aftertaste.operators.joins import repeated_lookup
 from aftertaste.operators.keys import each_review_once
-from aftertaste.operators.lexicon import Lexicon, drop_words, lower_cased, match_words
+from aftertaste.operators.lexicon import (
+    Lexicon,
+    drop_words,
+    lower_cased,
+    match_vocabulary,
+    match_words,
+)
 from aftertaste.workspace import iterate, materialize
 
 UNDECIDED = 0.5
@@ -44,9 +50,12 @@ def propagate_polarity(
         repeated_lookup(free_links, ["word_id"], like=values) as with_values,
         repeated_lookup(members, ["review"], like=members.drop("word_ids")) as with_sums,
     ):
-        values = iterate(
-            values, lambda old: _word_means(with_sums(_review_sums(with_values(old)))), iterations
-        )
+
+        def spread_once(word_values: DataFrame) -> DataFrame:
+            review_sums = _review_sums(with_values(word_values))
+            return _word_means(with_sums(review_sums))
+
+        values = iterate(values, spread_once, iterations)
     return free_words.join(values, "word_id").select("word", "review_count", "positivity")
 
 
@@ -63,7 +72,7 @@ def _vocabulary(
 
 def _members(links: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each review's words that can change. What its seeds give it is summed once, here."""
-    known = lookup_join(links, vocabulary.select("word", "word_id", "seed"), ["word"])
+    known = match_vocabulary(links, vocabulary.select("word", "word_id", "seed"))
     return known.groupBy("review").agg(
         F.collect_list(F.when(F.col("seed").isNull(), F.col("word_id"))).alias("word_ids"),
         F.count("*").alias("word_count"),

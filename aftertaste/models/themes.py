@@ -38,7 +38,7 @@ def discover_themes(
 
     Only words that name things are modelled. With all words, the themes found are stock phrases and
     shades of praise rather than subjects. ``vocabulary_size`` fixes the size of the model, which
-    MLlib holds on the driver. Every review is assigned, except those that name nothing at all, and
+    MLlib sends to every task. Every review is assigned, except those that name nothing at all, and
     ``review_share`` is the share of the assigned ones.
     """
     once = each_review_once(reviews.where(F.col("text").isNotNull()), "text")

@@ -20,7 +20,7 @@ from aftertaste.functions.ratings import (
 )
 from aftertaste.functions.sql_text import is_in, literal
 from aftertaste.operators.joins import lookup_join
-from aftertaste.operators.sizing import FIXED_TABLE_BYTES
+from aftertaste.operators.sizing import FIXED_TABLE_BYTES, vocabulary_limit
 
 # Words that say that something was good or bad but not what. The rankings leave them out.
 GENERIC_WORDS: Mapping[str, Sequence[str]] = {
@@ -86,6 +86,11 @@ def match_words(
     return lookup_join(tokens, word_table, on, how, FIXED_TABLE_BYTES)
 
 
+def match_vocabulary(tokens: DataFrame, vocabulary: DataFrame, on: str = "word") -> DataFrame:
+    """Look tokens up in a stored table with one row per word in use, and drop the unknown ones."""
+    return lookup_join(tokens, vocabulary, [on], "inner", vocabulary_limit(tokens.sparkSession))
+
+
 def drop_words(tokens: DataFrame, *word_lists: DataFrame) -> DataFrame:
     """The tokens whose ``word`` is in none of the lists."""
     listed = reduce(DataFrame.union, [each.select("word") for each in word_lists]).distinct()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +27,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], rank: str) ->
     """Number all rows from 1: within ranges of the order first, then shifted range by range."""
     in_slice = Window.partitionBy("_slice").orderBy(*order_by)
     local = materialize(_sliced(rows, order_by).withColumn(rank, F.row_number().over(in_slice)))
-    # One row per shuffle partition, whatever the size of the data.
-    sizes = local.groupBy("_slice").agg(F.count("*").alias("_rows"))
-    earlier_rows = F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_rows")
-    offsets = sizes.select("_slice", earlier_rows.alias("_offset"))
-    shifted = local.join(F.broadcast(offsets), "_slice")
+    # Only one count per shuffle partition is collected, whatever the size of the data.
+    sizes = local.groupBy("_slice").count().toArrow().sort_by("_slice")
+    earlier_rows = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = pa.table({"_slice": sizes["_slice"], "_offset": earlier_rows})
+    shifted = local.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_slice")
     return shifted.select(*rows.columns, (F.col("_offset") + F.col(rank)).alias(rank))
 
 

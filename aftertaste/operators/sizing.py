@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # The broadcast limit for word lists and model weights. They do not grow with the reviews, and the
 # alternative to broadcasting them is to shuffle every word of every review.
@@ -11,6 +11,8 @@ FIXED_TABLE_BYTES = 64 * 1024**2
 # Spark does not cut a scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
+_PARTITION_BYTES = 128 * 1024**2
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size statistic, taken from the files without running a job; huge if unknown."""
@@ -20,13 +22,36 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     """Whether ``table`` is within ``limit`` bytes, by default the session's broadcast threshold."""
     if limit is None:
-        limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+        limit = _broadcast_threshold(table.sparkSession)
     return estimated_bytes(table) <= limit
 
 
+def vocabulary_limit(spark: SparkSession) -> int:
+    """The broadcast limit for a table with a row per word in use.
+
+    It grows with the reviews, so the session's threshold governs it, but with more room: the
+    alternative is again to shuffle every word.
+    """
+    return 8 * _broadcast_threshold(spark)
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """Partitions for a shuffle of ``rows`` that Spark cannot size by itself: at least one per core,
+    and more as the size calls for them, up to the session's setting.
+    """
+    spark = rows.sparkSession
+    wanted = estimated_bytes(rows) // _PARTITION_BYTES
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(wanted, allowed))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly text work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions import text
 from aftertaste.functions.ratings import NEGATIVE, POSITIVE, is_rated, polarity, takes_a_side
-from aftertaste.operators.joins import lookup_join
 from aftertaste.operators.keys import each_review_once
 from aftertaste.operators.lexicon import (
     Lexicon,
     agreeing_words,
     drop_words,
     lower_cased,
+    match_vocabulary,
     match_words,
 )
 from aftertaste.operators.ordering import top_per_group
@@ -152,7 +152,7 @@ def distinctive_words(
     reach = counts.groupBy("word").agg(F.count("*").alias("businesses"))
     idf = F.log((documents + 1) / (F.col("businesses") + 1))
     vocabulary = materialize(reach.select("word", idf.alias("idf")))
-    weighted = lookup_join(counts, vocabulary, ["word"]).select(
+    weighted = match_vocabulary(counts, vocabulary).select(
         "business_id", "word", "occurrences", (F.col("occurrences") * F.col("idf")).alias("weight")
     )
     # Weights that agree to nine decimals differ by floating-point error only, and go by spelling.

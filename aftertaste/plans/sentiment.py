@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.functions.ratings import in_training_half
-from aftertaste.models import evaluation
+from aftertaste.models import evaluation, resampling
 from aftertaste.models.explanation import VocabularyModel
 from aftertaste.models.features import Featurizer, describe_terms, labelled, split_in_half
 from aftertaste.models.sentiment import SentimentModel, load_classifier
@@ -148,13 +148,13 @@ def lexicon_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the classifier's smoothing from 0.1, 1 and 10 by four-fold cross-validation."""
     tables = Tables(spark, data_dir)
-    return evaluation.cross_validate(labelled(spread(tables.reviews)), _featurizer(tables))
+    return resampling.cross_validate(labelled(spread(tables.reviews)), _featurizer(tables))
 
 
 def sentiment_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a classifier retrained every year on all earlier years would have done."""
     tables = Tables(spark, data_dir)
-    return evaluation.backtest_by_year(labelled(spread(tables.reviews)), _featurizer(tables))
+    return resampling.backtest_by_year(labelled(spread(tables.reviews)), _featurizer(tables))
 
 
 def _featurizer(tables: Tables) -> Featurizer:

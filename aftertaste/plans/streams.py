@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aftertaste.functions.ratings import POLARITIES
 from aftertaste.operators.lexicon import GENERIC_WORDS, Lexicon
 from aftertaste.operators.restaurants import select_restaurants
+from aftertaste.operators.sizing import partitions_for
 from aftertaste.plans.sentiment import saved_model
 from aftertaste.sinks.reports import Reports
 from aftertaste.sources.tables import Tables
@@ -25,8 +26,8 @@ def stream_review_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the latest version of every review from a stream of raw JSON lines."""
-    tables, target = Tables(spark, data_dir), _target(spark, output_dir)
-    arriving = replay(tables, "review_lines", target.folder)
+    tables = Tables(spark, data_dir)
+    arriving, target = _backfill(tables, "review_lines", output_dir)
     lines.keep_latest_reviews(arriving, target).awaitTermination()
     fields = ["business_id", "stars", "text", "review_date"]
     latest = lines.latest_reviews(target).read()
@@ -37,8 +38,8 @@ def stream_delivery_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch arriving review lines hour by hour for broken, undated and late ones."""
-    tables, target = Tables(spark, data_dir), _target(spark, output_dir)
-    arriving = replay(tables, "review_lines", target.folder)
+    tables = Tables(spark, data_dir)
+    arriving, target = _backfill(tables, "review_lines", output_dir)
     lines.monitor_deliveries(arriving, target).awaitTermination()
     return lines.delivery_health(target).read()
 
@@ -47,8 +48,8 @@ def stream_text_length(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the published length report current while reviews stream in."""
-    tables, target = Tables(spark, data_dir), _target(spark, output_dir)
-    arriving = replay(tables, "reviews", target.folder)
+    tables = Tables(spark, data_dir)
+    arriving, target = _backfill(tables, "reviews", output_dir)
     restaurants = select_restaurants(tables.businesses)
     reviews.keep_length_report(arriving, restaurants, target).awaitTermination()
     return Reports(spark, target.folder).text_length.read()
@@ -58,8 +59,8 @@ def stream_top_words(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep both published word rankings current while reviews stream in."""
-    tables, target = Tables(spark, data_dir), _target(spark, output_dir)
-    arriving = replay(tables, "reviews", target.folder)
+    tables = Tables(spark, data_dir)
+    arriving, target = _backfill(tables, "reviews", output_dir)
     restaurants = select_restaurants(tables.businesses)
     lexicon = Lexicon.of(tables.positive_words, tables.negative_words).without(GENERIC_WORDS)
     reviews.keep_word_rankings(arriving, restaurants, lexicon, target).awaitTermination()
@@ -75,8 +76,8 @@ def stream_daily_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count each day's good and bad reviews per cuisine, though rows come late or repeated."""
-    tables, target = Tables(spark, data_dir), _target(spark, output_dir)
-    arriving = replay(tables, "reviews", target.folder)
+    tables = Tables(spark, data_dir)
+    arriving, target = _backfill(tables, "reviews", output_dir)
     restaurants = select_restaurants(tables.businesses)
     reviews.keep_daily_ratings(arriving, restaurants, target).awaitTermination()
     return reviews.daily_ratings(target).read().drop("star_count", "star_sum")
@@ -86,8 +87,8 @@ def stream_complaint_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Detect runs of three or more bad reviews of a business, each within 72 hours of the last."""
-    tables, target = Tables(spark, data_dir), _target(spark, output_dir)
-    arriving = replay(tables, "reviews", target.folder)
+    tables = Tables(spark, data_dir)
+    arriving, target = _backfill(tables, "reviews", output_dir)
     reviews.keep_complaint_bursts(arriving, target).awaitTermination()
     return reviews.complaint_bursts(target).read()
 
@@ -96,11 +97,14 @@ def stream_sentiment_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Score unrated texts with a saved classifier as they stream in."""
-    tables, target = Tables(spark, data_dir), _target(spark, output_dir)
-    arriving = replay(tables, "unrated_texts", target.folder)
+    tables = Tables(spark, data_dir)
+    arriving, target = _backfill(tables, "unrated_texts", output_dir)
     reviews.append_predictions(arriving, saved_model(tables, model_path), target).awaitTermination()
     return reviews.predictions(target)
 
 
-def _target(spark: SparkSession, output_dir: str | None) -> StreamTarget:
-    return StreamTarget(spark, output_folder(spark, output_dir))
+def _backfill(tables: Tables, name: str, output_dir: str | None) -> tuple[DataFrame, StreamTarget]:
+    """A table as a stream, and a target whose state is partitioned to suit the table's size."""
+    folder = output_folder(tables.spark, output_dir)
+    target = StreamTarget(tables.spark, folder, partitions=partitions_for(tables.read(name)))
+    return replay(tables, name, folder), target

@@ -11,26 +11,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aftertaste.folders import join_path
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # State that grows with the stream lives on disk, and a checkpoint uploads only what has changed.
 _LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """Where a streaming job publishes and checkpoints, and how long it runs.
+    """Where a streaming job publishes and checkpoints, and how it runs.
 
     Without an ``interval``, such as "1 minute", the job works through the rows that are there and
     stops. Starting it again with the same ``folder`` resumes where it left off.
+
+    ``partitions`` replaces the session's number of shuffle partitions. Spark never coalesces those
+    that hold state, and keeps their number for the life of the checkpoint.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
@@ -38,26 +42,35 @@ class StreamTarget:
     def start(
         self, name: str, writer: DataStreamWriter, large_state: bool = False
     ) -> StreamingQuery:
-        """Start a query under its own checkpoint. ``large_state`` keeps its state on disk."""
+        """Start a query under its own checkpoint.
+
+        With ``large_state`` the state is kept in RocksDB, unless the session has chosen a store.
+        """
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoints", name))
         if self.interval:
             writer = writer.trigger(processingTime=self.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        # Stateful shuffles are never coalesced, so the default is one partition per core.
-        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _session_defaults(self.spark, defaults | (_LARGE_STATE if large_state else {})):
+        settings = {}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        if large_state and self.spark.conf.get(_STATE_STORE, None) is None:
+            settings.update(_LARGE_STATE)
+        with _session_settings(self.spark, settings):
             return writer.start()
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings just while a query starts, which is when it copies the session's."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings just while a query starts, which is when it copies the session's."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

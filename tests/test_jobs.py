@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aftertaste.models.aspects import ASPECT_SEEDS
+from aftertaste.operators import joins
 from aftertaste.plans.catalog import jobs, summary
 from tests.support import assert_matches_sql, assert_rows, physical_plan
 
@@ -57,8 +58,9 @@ def test_job_on_odd_rows(spark, odd_dir, written_plans, name):
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement_when_nothing_is_broadcast(
-    spark, sample_dir, large_data_plans, name
+    spark, sample_dir, large_data_plans, monkeypatch, name
 ):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda table, limit=None: False)
     assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, _statement(name))
 
 

@@ -12,7 +12,7 @@ from aftertaste.operators import joins
 from aftertaste.operators.keys import latest_per_key
 from aftertaste.operators.ordering import number_rows, running_means
 from aftertaste.operators.pairs import connected_components, pairs_within_row
-from aftertaste.operators.sizing import spread
+from aftertaste.operators.sizing import partitions_for, spread
 from tests.support import assert_rows, physical_plan, session_settings
 
 
@@ -68,6 +68,12 @@ def test_only_small_inputs_are_spread(spark):
     assert "RoundRobin" in physical_plan(spread(spark.range(10, numPartitions=1)))
 
 
+def test_partitions_grow_from_the_cores_to_the_session_setting(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        counts = [partitions_for(spark.range(rows)) for rows in (10, 2**30, 2**40)]
+    assert counts == [spark.sparkContext.defaultParallelism, 64, 500]
+
+
 def test_latest_row_wins_whole(spark):
     rows = spark.createDataFrame(
         [("a", 1, "old", 1), ("a", 2, None, 2), (None, 1, "only", 5)],
