@@ -76,6 +76,8 @@ def repeated_lookup(
     hot = materialize(_hot_keys(rows, on, ROWS_PER_SHARD))
     keys = [*on, "_shard"]
     with cached(_divide(rows, hot, on).repartition(*keys).sortWithinPartitions(*keys)) as kept:
+        # The planner only knows how cached rows are partitioned once they have been computed.
+        kept.count()
         yield lambda table: kept.join(_replicate(table, hot, on), keys).drop("_shard")
 
 

@@ -59,6 +59,7 @@ def test_repeated_lookup_without_broadcast(skewed, names, large_data_plans, monk
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
     with joins.repeated_lookup(skewed, ["key"], like=names) as joined_with:
         for table in (names, names.withColumn("name", F.lower("name"))):
+            assert physical_plan(joined_with(table)).count("ENSURE_REQUIREMENTS") == 1
             assert_rows(joined_with(table), skewed.join(table, "key").collect())
 
 
