@@ -19,6 +19,12 @@ class Folder:
         self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(str(path))
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._created = False
+
+    @property
+    def uri(self) -> str:
+        """The path with the scheme of its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toString()
 
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
@@ -26,6 +32,23 @@ class Folder:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._created = True
+
+    def release(self) -> None:
+        """Remove the folder before the application ends. Only its creator may do so."""
+        if not self._created:
+            raise PermissionError(f"{self._path.toString()} was not created by this run")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def names(self) -> list[str]:
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry in one step. An existing entry is never replaced."""
+        source, target = self._to_path(self._path, name), self._to_path(self._path, new_name)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(target.toString())
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
@@ -39,12 +62,10 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._to_path(self._path, f".{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".{uuid4().hex}"
+        stream = self._files.create(self._to_path(self._path, draft), False)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        target = self._to_path(self._path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.rename(draft, name)

@@ -34,16 +34,18 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     broadcast_limit: int | None = None,
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Give each of ``rows`` its row of ``table``. ``how`` is 'inner' or 'left'.
 
-    ``broadcast_limit`` is in bytes and defaults to the session's broadcast threshold.
+    ``broadcast_limit`` is in bytes and defaults to the session's broadcast threshold. If a column
+    of ``table`` already says how many rows have each key, naming it as ``key_rows`` saves a pass.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     if fits_broadcast(table, broadcast_limit):
         return _broadcast_join(rows, table, on, how)
-    return sharded_join(rows, table, on, how)
+    return sharded_join(rows, table, on, how, key_rows=key_rows)
 
 
 def sharded_join(
@@ -52,11 +54,13 @@ def sharded_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_shard: int = ROWS_PER_SHARD,
+    key_rows: str | None = None,
 ) -> DataFrame:
     """The shuffle form of :func:`lookup_join`."""
     if how == "inner":
         rows = rows.dropna(subset=list(on))
-    hot = None if rows.isStreaming else _hot_keys(rows, on, rows_per_shard)
+    counts = table.select(*on, F.col(key_rows).alias("_rows")) if key_rows else _counts(rows, on)
+    hot = None if rows.isStreaming else _hot_keys(counts, on, rows_per_shard)
     joined = _divide(rows, hot, on).join(_replicate(table, hot, on), [*on, "_shard"], how)
     return joined.drop("_shard")
 
@@ -73,7 +77,7 @@ def repeated_lookup(
     if fits_broadcast(like):
         yield lambda table: _broadcast_join(rows, table, on, "inner")
         return
-    hot = materialize(_hot_keys(rows, on, ROWS_PER_SHARD))
+    hot = materialize(_hot_keys(_counts(rows, on), on, ROWS_PER_SHARD))
     keys = [*on, "_shard"]
     with cached(_divide(rows, hot, on).repartition(*keys).sortWithinPartitions(*keys)) as kept:
         # The planner only knows how cached rows are partitioned once they have been computed.
@@ -97,8 +101,11 @@ def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
     return joined.select(*on, *[name for name in rows.columns + table.columns if name not in on])
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_shard: int) -> DataFrame:
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+def _counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+
+
+def _hot_keys(counts: DataFrame, on: Sequence[str], rows_per_shard: int) -> DataFrame:
     heavy = counts.where(F.col("_rows") > rows_per_shard)
     heaviest = heavy.orderBy(F.desc("_rows"), *on).limit(MAX_HOT_KEYS)
     shards = F.least(F.ceil(F.col("_rows") / rows_per_shard), F.lit(MAX_SHARDS))
@@ -114,7 +121,9 @@ def _with_shard_count(rows: DataFrame, hot: DataFrame | None, on: Sequence[str])
 def _divide(rows: DataFrame, hot: DataFrame | None, on: Sequence[str]) -> DataFrame:
     # The input partition picks the shard. Unlike a hash of the row, it also separates exact copies,
     # and unlike a random number, it is the same when a lost task is run again.
-    shard = F.spark_partition_id() % F.col("_shards")
+    # A null key matches nothing in any shard, so its rows are spread as widely as they were read.
+    is_null = F.expr(" OR ".join(f"{identifier(key)} IS NULL" for key in on))
+    shard = F.spark_partition_id() % F.when(is_null, MAX_SHARDS).otherwise(F.col("_shards"))
     return _with_shard_count(rows, hot, on).withColumn("_shard", shard).drop("_shards")
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +27,10 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], rank: str) ->
     in_slice = Window.partitionBy("_slice").orderBy(*order_by)
     local = materialize(_sliced(rows, order_by).withColumn(rank, F.row_number().over(in_slice)))
     # Only one count per shuffle partition is collected, whatever the size of the data.
-    sizes = local.groupBy("_slice").count().toArrow().sort_by("_slice")
-    earlier_rows = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
-    offsets = pa.table({"_slice": sizes["_slice"], "_offset": earlier_rows})
-    shifted = local.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_slice")
-    return shifted.select(*rows.columns, (F.col("_offset") + F.col(rank)).alias(rank))
+    sizes = dict(local.groupBy("_slice").count().collect())
+    earlier_rows = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    offset = F.expr(f"array({', '.join(f'{count}L' for count in earlier_rows)})[_slice]")
+    return local.select(*rows.columns, (offset + F.col(rank)).alias(rank))
 
 
 def running_means(

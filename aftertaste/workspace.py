@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftertaste.folders import Folder, join_path
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Bounds the depth of an iterative job's plans, and the work that a lost executor repeats.
 _STEPS_PER_TABLE = 3
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a folder in the cluster's shared checkpoint area. It lasts as long as the run."""
-    path = join_path(_shared_root(spark), f"aftertaste-{uuid4().hex}")
+    path = _new_scratch_path(spark)
     Folder(spark, path).create_for_this_run()
     return path
 
@@ -33,19 +35,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Unlike a checkpoint, the result is columnar and has a
     known size, so later steps prune columns and can tell whether it is small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = join_path(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like :func:`materialize`, whose tables are removed when the block ends."""
+    path = _new_scratch_path(spark)
+    folder = Folder(spark, path)
+    folder.create_for_this_run()
+    try:
+        yield lambda rows: _store(rows, path)
+    finally:
+        folder.release()
 
 
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step``, which must read its input once, and store the result every few times."""
-    for done in range(1, times + 1):
-        rows = step(rows)
-        if done % _STEPS_PER_TABLE == 0 or done == times:
-            rows = materialize(rows)
-    return rows
+    with temporary_tables(rows.sparkSession) as store:
+        for done in range(1, times + 1):
+            rows = step(rows)
+            if done % _STEPS_PER_TABLE == 0 and done < times:
+                rows = store(rows)
+        return materialize(rows)
 
 
 @contextmanager
@@ -58,6 +70,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and restore them when the block ends."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = join_path(folder, uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_scratch_path(spark: SparkSession) -> str:
+    return join_path(_shared_root(spark), f"aftertaste-{uuid4().hex}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
