@@ -1,0 +1,50 @@
+"""Connected components of a graph that is given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aftertaste.operators.joins import lookup_join
+from aftertaste.workspace import Store
+
+
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
+    """``(node, root)`` for each node of ``links`` (a, b) that can reach a smaller one.
+
+    The root is the smallest node that it can reach. In each step every node hooks onto its smallest
+    neighbour, and the trees that result are contracted, which takes a logarithmic number of steps.
+    """
+    links = store(_ordered(links))
+    roots = None
+    while roots is None or not links.isEmpty():
+        hooks = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        trees = _flattened(store(hooks), store)
+        roots = trees if roots is None else store(chained(roots, trees))
+        links = store(_ordered(relabelled(relabelled(links, "a", trees), "b", trees)))
+    return roots
+
+
+def chained(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Combine two tables of roots, where the nodes of ``later`` were roots in ``earlier``."""
+    return relabelled(earlier, "root", later).unionByName(later)
+
+
+def relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its root."""
+    joined = lookup_join(rows, roots.select("node", "root").toDF(column, "_root"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+
+
+def _ordered(links: DataFrame) -> DataFrame:
+    ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    return links.where("a != b").select(*ends).distinct()
+
+
+def _flattened(trees: DataFrame, store: Store) -> DataFrame:
+    """Halve the depth of the trees until every node points at a root."""
+    while True:
+        jumped = store(relabelled(trees.withColumn("parent", F.col("root")), "root", trees))
+        trees = jumped.drop("parent")
+        if jumped.where("parent != root").isEmpty():
+            return trees
