@@ -30,8 +30,8 @@ ASPECT_SEEDS: Seeds = {
     "location": ("location", "parking"),
 }
 
-# A word joins an aspect if they share this many sentences, which must also be this many times what
-# chance gives, and this many standard deviations above it.
+# A word joins an aspect if they share this many sentences or reviews, which must also be this many
+# times what chance gives, and this many standard deviations above it.
 _MIN_SHARED = 5
 _MIN_LIFT = 2
 _MIN_DEVIATIONS = 4
@@ -91,45 +91,53 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
 def learn_aspect_words(
     sentences: DataFrame, lexicon: Lexicon, stop_words: DataFrame, seeds: Seeds = ASPECT_SEEDS
 ) -> DataFrame:
-    """The seeds, and the words that share sentences with one aspect's seeds far beyond chance.
+    """The seeds, and the words that keep company with one aspect's seeds far beyond chance.
 
-    One row per ``word`` with its ``aspect``. For learned words, ``shared_sentences`` and ``lift``
-    show the evidence; for seeds they are null.
+    One row per ``word`` with its ``aspect``. A learned word's ``evidence`` says whether it shares
+    sentences with the seeds or, failing that, reviews. ``shared`` counts those and ``lift`` sets
+    them against chance. For seeds all three are null.
     """
     seed_words = _seed_table(sentences.sparkSession, seeds)
-    counts = materialize(_count_beside_seeds(sentences, seeds))
-    shares = counts.withColumn("share", F.col("shared_sentences") / F.col("all_sentences"))
-    chances = shares.where(F.col("word") == "").select("aspect", F.col("share").alias("chance"))
-    frequent = shares.where((F.col("word") != "") & (F.col("shared_sentences") >= _MIN_SHARED))
+    all_words = F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")
+    reviews = sentences.groupBy("review_id").agg(all_words)
+    units = sentences.select("words", F.lit("sentences").alias("evidence"))
+    units = units.unionByName(reviews.select("words", F.lit("reviews").alias("evidence")))
+    counts = materialize(_count_beside_seeds(units, seeds))
+    shares = counts.withColumn("share", F.col("shared") / F.col("units"))
+    chances = shares.where(F.col("word") == "").selectExpr("evidence", "aspect", "share AS chance")
+    frequent = shares.where((F.col("word") != "") & (F.col("shared") >= _MIN_SHARED))
     unknown = drop_words(frequent, seed_words, lexicon.cleaned().lines, lower_cased(stop_words))
 
     share, chance = F.col("share"), F.col("chance")
-    deviation = F.sqrt(chance * (1 - chance) / F.col("all_sentences"))
-    convincing = lookup_join(unknown, chances, ["aspect"]).where(
+    deviation = F.sqrt(chance * (1 - chance) / F.col("units"))
+    convincing = lookup_join(unknown, materialize(chances), ["evidence", "aspect"]).where(
         (share >= _MIN_LIFT * chance) & (share >= chance + _MIN_DEVIATIONS * deviation)
     )
-    rated = convincing.select("word", "aspect", "shared_sentences", (share / chance).alias("lift"))
-    learned = latest_per_key(rated, ["word"], ["shared_sentences", "aspect"])
+    rated = convincing.selectExpr("word", "aspect", "evidence", "shared", "share / chance AS lift")
+    learned = latest_per_key(rated, ["word"], ["evidence", "shared", "aspect"])
     return learned.unionByName(seed_words, allowMissingColumns=True)
 
 
-def _count_beside_seeds(sentences: DataFrame, seeds: Seeds) -> DataFrame:
-    """Among the sentences with seeds of just one aspect: a word's sentences per aspect and in all.
+def _count_beside_seeds(units: DataFrame, seeds: Seeds) -> DataFrame:
+    """Among the sentences or reviews with a seed: a word's ``units`` in all, and those ``shared``
+    with each aspect. A unit is divided among the aspects in proportion to its seeds.
 
-    Every sentence also gets the empty word, whose rows therefore hold the totals.
+    Every unit also gets the empty word, whose rows therefore hold the totals.
     """
     cases = [f"WHEN {is_in('word', words)} THEN {literal(name)}" for name, words in seeds.items()]
     any_seed = is_in("word", [word for words in seeds.values() for word in words])
     aspect_of_seed = f"CASE {' '.join(cases)} END"
     found = F.expr(f"transform(filter(words, word -> {any_seed}), word -> {aspect_of_seed})")
-    seeded = sentences.withColumn("aspects", F.array_distinct(found))
-    tokens = seeded.where(F.size("aspects") == 1).select(
-        F.get("aspects", 0).alias("aspect"),
-        F.explode(F.array_append(F.array_distinct("words"), "")).alias("word"),
-    )
-    per_aspect = [F.count_if(F.col("aspect") == aspect).alias(aspect) for aspect in seeds]
-    counts = tokens.groupBy("word").agg(F.count("*").alias("all_sentences"), *per_aspect)
-    return counts.unpivot(["word", "all_sentences"], list(seeds), "aspect", "shared_sentences")
+    seeded = units.withColumn("_found", found).where(F.size("_found") > 0)
+    parts = [1 - F.size(F.array_remove("_found", aspect)) / F.size("_found") for aspect in seeds]
+    tokens = seeded.select(
+        "evidence",
+        *[part.cast("decimal(7, 6)").alias(aspect) for part, aspect in zip(parts, seeds)],
+        "words",
+    ).withColumn("word", F.explode(F.array_append(F.array_distinct("words"), "")))
+    per_aspect = [F.sum(aspect).cast("double").alias(aspect) for aspect in seeds]
+    counts = tokens.groupBy("evidence", "word").agg(F.count("*").alias("units"), *per_aspect)
+    return counts.unpivot(["evidence", "word", "units"], list(seeds), "aspect", "shared")
 
 
 def _seed_table(spark: SparkSession, seeds: Seeds) -> DataFrame:

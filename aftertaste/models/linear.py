@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -11,53 +14,113 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions.text import words_with_negation
 from aftertaste.models.features import Featurizer
-from aftertaste.workspace import materialize
+from aftertaste.workspace import temporary_tables
 
 # Every optimizer step sums one gradient of this length per task, so it is kept moderate.
 FEATURES = 2**16
 
 MIN_STARS, MAX_STARS = 1.0, 5.0
 
-_OPTIMIZER = {"standardization": False, "maxIter": 20, "tol": 1e-4, "aggregationDepth": 3}
+# One in this many training texts is set aside to choose the penalty.
+_VALIDATION_FOLDS = 4
+
+# Adds the column ``estimate`` to rows that have ``features``.
+_Predictor = Callable[[DataFrame], DataFrame]
+
+
+class NotConverged(RuntimeError):
+    """A fit reached its safety limit before its tolerance."""
+
+
+@dataclass(frozen=True)
+class Optimizer:
+    """A fit ends when its loss is stable within ``tolerance``, and fails at ``max_steps``."""
+
+    tolerance: float = 1e-4
+    max_steps: int = 1000
+
+    def fit(self, estimator: type, examples: DataFrame, penalty: float):
+        settings = {"standardization": False, "aggregationDepth": 3, "regParam": penalty}
+        model = estimator(maxIter=self.max_steps, tol=self.tolerance, **settings).fit(examples)
+        if model.summary.totalIterations >= self.max_steps:
+            raise NotConverged(f"{estimator.__name__} needs more than {self.max_steps} steps")
+        return model
 
 
 def positive_probability(
-    training: DataFrame, rows: DataFrame, featurizer: Featurizer, penalty: float = 0.3
+    training: DataFrame,
+    rows: DataFrame,
+    featurizer: Featurizer,
+    penalties: Sequence[float] = (0.1, 1.0),
+    optimizer: Optimizer = Optimizer(),
 ) -> DataFrame:
     """Fit logistic regression on ``training``; add ``probability`` and ``prediction`` to ``rows``.
 
     Naive Bayes counts related words as independent evidence and is nearly always certain. This
-    model's output can be used as a probability. ``penalty`` weighs against the summed loss, so it
-    matters less the more rows there are.
+    model's output can be used as a probability. One of ``penalties`` is chosen within ``training``.
+    It weighs against the summed loss, so it matters less the more rows there are.
     """
-    examples = materialize(_with_features(training, featurizer).select("label", "features"))
-    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < positives < count:
-        model = LogisticRegression(regParam=penalty / count, **_OPTIMIZER).fit(examples)
-        scored = model.transform(_with_features(rows, featurizer))
+
+    def fit(examples: DataFrame, penalty: float) -> _Predictor:
+        count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if positives in (0, count):
+            return _constant((positives + 1) / (count + 2))
+        model = optimizer.fit(LogisticRegression, examples, penalty / count)
         probability = vector_to_array(F.col("probability"))[1]
-    else:
-        scored, probability = rows, F.lit((positives + 1) / (count + 2))
-    scored = scored.select(*rows.columns, probability.alias("probability"))
+        return lambda asked: model.transform(asked).withColumn("estimate", probability)
+
+    scored = _estimated(training, "label", rows, featurizer, fit, penalties)
+    scored = scored.select(*rows.columns, F.col("estimate").alias("probability"))
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
 
 def predict_stars(
-    training: DataFrame, rows: DataFrame, featurizer: Featurizer, penalty: float = 2.0
+    training: DataFrame,
+    rows: DataFrame,
+    featurizer: Featurizer,
+    penalties: Sequence[float] = (1.0, 10.0),
+    optimizer: Optimizer = Optimizer(),
 ) -> DataFrame:
     """Fit ridge regression on ``training``; add ``predicted_stars``, from 1 to 5, to ``rows``."""
-    examples = materialize(_with_features(training, featurizer).select("stars", "features"))
-    count, lowest, highest = examples.agg(F.count("*"), F.min("stars"), F.max("stars")).first()
-    if lowest != highest:
-        ridge = LinearRegression(labelCol="stars", regParam=penalty / count, **_OPTIMIZER)
-        scored = ridge.fit(examples).transform(_with_features(rows, featurizer))
-        stars = F.col("prediction")
-    else:
-        scored, stars = rows, F.lit(lowest if count else (MIN_STARS + MAX_STARS) / 2)
-    clipped = F.least(F.greatest(stars, F.lit(MIN_STARS)), F.lit(MAX_STARS))
+
+    def fit(examples: DataFrame, penalty: float) -> _Predictor:
+        count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return _constant(lowest if count else (MIN_STARS + MAX_STARS) / 2)
+        model = optimizer.fit(LinearRegression, examples, penalty / count)
+        return model.setPredictionCol("estimate").transform
+
+    scored = _estimated(training, "stars", rows, featurizer, fit, penalties)
+    clipped = F.least(F.greatest("estimate", F.lit(MIN_STARS)), F.lit(MAX_STARS))
     return scored.select(*rows.columns, clipped.alias("predicted_stars"))
 
 
+def _estimated(
+    training: DataFrame,
+    target: str,
+    rows: DataFrame,
+    featurizer: Featurizer,
+    fit: Callable[[DataFrame, float], _Predictor],
+    penalties: Sequence[float],
+) -> DataFrame:
+    """Choose the penalty by the squared error on a part of ``training``, then fit on all of it."""
+    validates = (F.xxhash64("text") % _VALIDATION_FOLDS == 0).alias("validates")
+    examples = _with_features(training, featurizer)
+    with temporary_tables(training.sparkSession) as store:
+        examples = store(examples.select(F.col(target).alias("label"), "features", validates))
+
+        def error(penalty: float) -> float:
+            scored = fit(examples.where("NOT validates"), penalty)(examples.where("validates"))
+            return scored.selectExpr("avg(pow(estimate - label, 2))").first()[0] or 0.0
+
+        penalty = min(penalties, key=error) if len(penalties) > 1 else penalties[0]
+        return fit(examples, penalty)(_with_features(rows, featurizer))
+
+
+def _constant(value: float) -> _Predictor:
+    return lambda rows: rows.withColumn("estimate", F.lit(value))
+
+
 def _with_features(rows: DataFrame, featurizer: Featurizer) -> DataFrame:
     """Which words a text has, negated ones apart, scaled so that long texts do not dominate."""
     words = featurizer.drop_stop_words(words_with_negation(F.coalesce("text", F.lit(""))))

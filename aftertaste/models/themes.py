@@ -1,29 +1,42 @@
-"""Discovering what reviews talk about, with latent Dirichlet allocation."""
+"""Discovering what reviews talk about, from the things that they name together.
+
+Every word is shared out among the themes. In each step, a word's shares move towards the themes of
+the other words in its reviews. The model is a table with a row per word, so neither the vocabulary
+nor the reviews are cut. Shares are whole numbers, whose sums do not depend on the partitioning.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.functions.text import all_words
+from aftertaste.operators.joins import repeated_lookup
 from aftertaste.operators.keys import each_review_once
-from aftertaste.operators.lexicon import drop_words, lower_cased
-from aftertaste.workspace import materialize
+from aftertaste.operators.lexicon import drop_words, lower_cased, match_vocabulary
+from aftertaste.operators.ordering import top_per_group
+from aftertaste.workspace import Store, materialize, temporary_tables
 
 # A word names a thing if enough of its uses follow a determiner: "the soup", "our waiter".
 DETERMINERS = ("the", "our", "their")
 _MIN_NAMING_SHARE = 0.2
-_MIN_USES = 3
+_MIN_NAMINGS = 3
+
+# The theme of the reviews that name nothing.
+NO_THEME = 0
 
-# The model is fitted in one pass over the reviews, divided into this many updates.
-_UPDATES = 20
-_MIN_REVIEWS_PER_UPDATE = 500
+# What the shares of a word add up to.
+_WHOLE = 2**20
 
-_COLUMNS = "theme_id int, leading_words string, review_count bigint, review_share double"
+# Every word keeps this much of an even share, so that it can still change its theme, and is taken
+# to occur in this many further reviews about nothing in particular.
+_EVEN_SHARE = 0.02
+_NEUTRAL_REVIEWS = 3
+
+# Each step goes as far as this many plain ones would.
+_STEP_POWER = 5
 
 
 def discover_themes(
@@ -31,72 +44,118 @@ def discover_themes(
     stop_words: DataFrame,
     themes: int = 12,
     words_per_theme: int = 8,
-    vocabulary_size: int = 20_000,
+    tolerance: float = 0.02,
     seed: int = 1,
 ) -> DataFrame:
     """One row per theme: its ``leading_words``, and the reviews that are mostly about it.
 
     Only words that name things are modelled. With all words, the themes found are stock phrases and
-    shades of praise rather than subjects. ``vocabulary_size`` fixes the size of the model, which
-    MLlib sends to every task. Every review is assigned, except those that name nothing at all, and
-    ``review_share`` is the share of the assigned ones.
+    shades of praise rather than subjects. Every distinct review with text is counted once, under
+    ``NO_THEME`` if it names nothing. Fitting ends when a step adds less than ``tolerance`` to how
+    well the words of a review agree on their themes.
     """
-    once = each_review_once(reviews.where(F.col("text").isNotNull()), "text")
-    documents = materialize(once.select(all_words("text").alias("words")))
-    vocabulary = _vocabulary(documents, stop_words, at_least=themes, at_most=vocabulary_size)
-    if vocabulary.isEmpty():
-        return reviews.sparkSession.createDataFrame([], _COLUMNS)
-    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
-    counter = counting.fit(vocabulary.select(F.array("word").alias("words")))
-    vectors = materialize(counter.transform(documents).select("features"))
-    vectors = vectors.where(F.size(F.unwrap_udt("features")["values"]) > 0)
-
-    assigned = vectors.count()
-    model = LDA(
-        k=themes,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_REVIEWS_PER_UPDATE / assigned)),
-        learningOffset=2.0,
-        seed=seed,
-    ).fit(vectors)
-
-    mix = vector_to_array(F.col("topicDistribution"))
-    mixes = model.transform(vectors).select(mix.alias("mix"))
-    main_themes = mixes.select(F.array_position("mix", F.array_max("mix")).alias("theme"))
-    leading = _leading_words(model, counter.vocabulary, words_per_theme)
-    summaries = [
-        F.struct(
-            F.lit(theme).alias("theme_id"),
-            F.lit(", ".join(words)).alias("leading_words"),
-            F.count_if(F.col("theme") == theme).alias("review_count"),
-        )
-        for theme, words in enumerate(leading, start=1)
-    ]
-    counted = main_themes.agg(F.array(*summaries).alias("themes")).select(F.inline("themes"))
-    return counted.withColumn("review_share", F.col("review_count") / assigned)
-
-
-def _vocabulary(
-    documents: DataFrame, stop_words: DataFrame, at_least: int, at_most: int
-) -> DataFrame:
-    """The most used words that name things, or the most used of any kind if too few do."""
+    with temporary_tables(reviews.sparkSession) as store:
+        once = each_review_once(reviews.where(F.col("text").isNotNull()), "text")
+        documents = store(once.select("review_id", all_words("text").alias("words")))
+        nearly_even = [f"1e4 + pmod(xxhash64(word, {seed}, {at}), 1000)" for at in range(themes)]
+        model = store(_shared_out(_things(documents, stop_words), nearly_even))
+        named = documents.select("review_id", F.explode(F.array_distinct("words")).alias("word"))
+        named = store(match_vocabulary(named, model.select("word")))
+        with repeated_lookup(named, ["word"], like=model) as joined_with:
+            model = _fitted(model, joined_with, themes, tolerance, store)
+            mixes = _mixes(joined_with, model, themes)
+            main_theme = F.array_position("mix", F.array_max("mix")).cast("int").alias("theme_id")
+            counts = store(mixes.groupBy(main_theme).agg(F.count("*").alias("review_count")))
+        others = F.count("*") - counts.select(F.zeroifnull(F.sum("review_count"))).scalar()
+        others = documents.select(F.lit(NO_THEME).alias("theme_id"), others.alias("review_count"))
+        counts = counts.unionByName(others.where("review_count > 0"))
+        counts = counts.withColumn("review_share", F.col("review_count") / documents.count())
+        leading = _leading_words(model, themes, words_per_theme)
+        return materialize(leading.join(counts, "theme_id", "right"))
+
+
+def _things(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Every word that names a thing, with the number of ``reviews`` that have it."""
     tokens = documents.select("words", F.posexplode("words").alias("position", "word"))
     is_naming = F.get("words", F.col("position") - 1).isin(*DETERMINERS)
     counts = tokens.groupBy("word").agg(
         F.count("*").alias("uses"), F.count_if(is_naming).alias("namings")
     )
-    usable = counts.where(F.col("uses") >= _MIN_USES)
-    usable = materialize(drop_words(usable, lower_cased(stop_words)))
-    enough = F.greatest(F.lit(_MIN_USES), F.col("uses") * _MIN_NAMING_SHARE)
-    things = usable.where(F.col("namings") >= enough)
-    chosen = things if things.count() >= at_least else usable
-    return chosen.orderBy(F.desc("uses"), "word").limit(at_most)
+    enough = F.greatest(F.lit(_MIN_NAMINGS), F.col("uses") * _MIN_NAMING_SHARE)
+    reach = documents.select(F.explode(F.array_distinct("words")).alias("word"))
+    reach = reach.groupBy("word").agg(F.count("*").alias("reviews"))
+    things = reach.join(counts.where(F.col("namings") >= enough), "word", "left_semi")
+    return drop_words(things, lower_cased(stop_words)).withColumn("agreement", F.lit(0))
+
+
+def _shared_out(words: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Give each word ``shares`` in proportion to the SQL expressions in ``weights``."""
+    weighted = words.withColumn("weights", F.expr(f"array({', '.join(weights)})"))
+    total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    shares = F.transform("weights", lambda weight: F.ceil(weight / F.col("total") * _WHOLE))
+    weighted = weighted.withColumn("total", total)
+    return weighted.select("word", "reviews", "agreement", shares.alias("shares"))
+
+
+def _fitted(
+    model: DataFrame,
+    joined_with: Callable[[DataFrame], DataFrame],
+    themes: int,
+    tolerance: float,
+    store: Store,
+) -> DataFrame:
+    sizes, agreements = _totals(model, themes)[0], []
+    # A theme's first words find each other slowly, so the gain of a step is set against all so far.
+    while sizes and (len(agreements) < 3 or agreements[-1] > (1 + tolerance) * agreements[-2]):
+        model = store(_step(_mixes(joined_with, model, themes), sizes))
+        sizes, agreement = _totals(model, themes)
+        agreements.append(abs(agreement))
+    return model
+
+
+def _step(mixes: DataFrame, sizes: Sequence[float]) -> DataFrame:
+    """Weigh each share by its lift: how much more of the theme the word's company has than all."""
+    lifts, agreements, weights = [], [], []
+    floor = _EVEN_SHARE * _WHOLE / len(sizes)
+    for at, size in enumerate(sizes):
+        usual = f"{size * _WHOLE}D"
+        company = f"sum(ceil((mix[{at}] - shares[{at}] + {usual}) / size)) / {usual}"
+        lifts.append(f"({company} + {_NEUTRAL_REVIEWS}) / (count(*) + {_NEUTRAL_REVIEWS})")
+        agreements.append(f"shares[{at}] * (lifts[{at}] - 1)")
+        weights.append(f"(shares[{at}] + {floor}D) * pow(lifts[{at}], {_STEP_POWER})")
+    uses = mixes.select("mix", "size", F.inline("uses"))
+    words = uses.groupBy("word", "shares").agg(
+        F.count("*").alias("reviews"), F.expr(f"array({', '.join(lifts)})").alias("lifts")
+    )
+    agreement = F.expr(f"ceil(reviews * ({' + '.join(agreements)}))")
+    return _shared_out(words.withColumn("agreement", agreement), weights)
+
+
+def _totals(model: DataFrame, themes: int) -> tuple[list[float], int]:
+    """Each theme's share of all uses, if there are any, and the summed agreement of the words."""
+    sums = [f"sum(cast(reviews AS decimal(19, 0)) * shares[{at}])" for at in range(themes)]
+    *sizes, agreement = model.selectExpr(*sums, "sum(cast(agreement AS decimal(19, 0)))").head()
+    if agreement is None:
+        return [], 0
+    return [float(size / sum(sizes)) for size in sizes], int(agreement)
+
+
+def _mixes(
+    joined_with: Callable[[DataFrame], DataFrame], model: DataFrame, themes: int
+) -> DataFrame:
+    """For each review, its words with their shares as ``uses``, and the sum of those as ``mix``."""
+    mix = F.expr(f"array({', '.join(f'sum(shares[{at}])' for at in range(themes))})")
+    uses = F.collect_list(F.struct("word", "shares"))
+    reviews = joined_with(model.select("word", "shares")).groupBy("review_id")
+    return reviews.agg(mix.alias("mix"), F.count("*").alias("size"), uses.alias("uses"))
 
 
-def _leading_words(model: LDAModel, vocabulary: list[str], count: int) -> list[list[str]]:
+def _leading_words(model: DataFrame, themes: int, count: int) -> DataFrame:
     """Per theme, the words that are both frequent in it and more frequent than elsewhere."""
-    weights = model.topicsMatrix().toArray().T
-    within = weights / weights.sum(axis=1, keepdims=True)
-    overall = weights.sum(axis=0) / weights.sum()
-    leaders = np.argsort(-within * np.log(within / overall), axis=1, kind="stable")[:, :count]
-    return [[vocabulary[index] for index in theme] for theme in leaders]
+    sizes = F.lit(_totals(model, themes)[0]).cast("array<double>")
+    shares = model.select("word", "reviews", F.posexplode("shares").alias("theme", "share"))
+    lead = F.col("share") * F.log(F.col("share") / _WHOLE / sizes[F.col("theme")])
+    shares = shares.withColumns({"theme_id": F.col("theme") + 1, "lead": lead * F.col("reviews")})
+    leading = top_per_group(shares, ["theme_id"], [F.desc("lead"), "word"], count, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("leading_words"))
