@@ -139,6 +139,10 @@ class Classifier(Follower):
     def model(self) -> SentimentModel:
         return SentimentModel.load(self.spark, self.model_path)
 
+    def first_model(self) -> SentimentModel:
+        """The model that was fitted on the stored reviews, before any delivery."""
+        return SentimentModel.load(self.spark, self.model_path, number=1)
+
     def _starting_rows(self, rows: DataFrame) -> DataFrame:
         return rows.dropDuplicates(["review_id"])
 

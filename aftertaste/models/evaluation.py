@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.functions.ratings import POSITIVE, in_training_half, label, polarity, verdict
-from aftertaste.models.features import is_labelled
+from aftertaste.functions.ratings import POSITIVE, label, polarity, verdict
+from aftertaste.models.features import is_labelled, trains
 from aftertaste.models.naive_bayes import decide
 from aftertaste.models.sentiment import SentimentModel
 from aftertaste.operators.lexicon import Lexicon, score_reviews
@@ -23,10 +23,9 @@ def training_report(model: SentimentModel, reviews: DataFrame) -> DataFrame:
     """One row: how the reviews were split, and the accuracy on the test half beside the accuracy
     of always predicting its commoner label. Takes one pass, in which only test texts are scored.
     """
-    trains = is_labelled() & in_training_half("review_id")
-    tests = is_labelled() & ~in_training_half("review_id")
+    tests = is_labelled() & ~trains()
     rows = reviews.select(
-        trains.alias("trains"),
+        (is_labelled() & trains()).alias("trains"),
         F.when(tests, label(F.col("stars"))).alias("label"),
         F.when(tests, F.col("text")).alias("text"),
     )

@@ -28,18 +28,24 @@ def labelled(reviews: DataFrame) -> DataFrame:
     return reviews.where(is_labelled()).withColumn("label", label(F.col("stars")))
 
 
+def trains(key: str = "review_id", seed: int = SPLIT_SEED) -> Column:
+    """Whether a review is in the training half. Where the key is null, its text decides."""
+    return in_training_half(F.coalesce(key, "text", F.lit("")), seed)
+
+
 def split_in_half(
     rows: DataFrame, key: str | None = "review_id", seed: int = SPLIT_SEED
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test rows.
 
-    Splitting by ``key`` is repeatable and keeps copies of a row on one side. Rows without a key can
-    be split at random with ``key=None``, but then the halves depend on the partitioning.
+    Splitting by ``key`` is repeatable and keeps copies of a row on one side. With ``key=None`` the
+    rows are split at random, and then the halves depend on the partitioning.
     """
     if key is None:
         training, test = rows.randomSplit([0.5, 0.5], seed)
         return training, test
-    return rows.where(in_training_half(key, seed)), rows.where(~in_training_half(key, seed))
+    in_training = trains(key, seed) if "text" in rows.columns else in_training_half(key, seed)
+    return rows.where(in_training), rows.where(~in_training.eqNullSafe(True))
 
 
 def stop_list(stop_words: DataFrame) -> tuple[str, ...]:

@@ -61,9 +61,10 @@ class SentimentModel:
         return cls(featurizer, _count(training, featurizer, text), smoothing)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> SentimentModel:
+    def load(cls, spark: SparkSession, path: str, number: int | None = None) -> SentimentModel:
+        """The model that was saved last at ``path``, or the one with a ``number`` from 1."""
         folder = VersionedFolder(spark, path)
-        version = folder.published()
+        version = folder.published() if number is None else folder.numbered(number)
         settings = version.details
         schema = ", ".join(["feature int", *[f"{name} bigint" for name in COUNTS]])
         statistics = spark.read.schema(schema).parquet(folder.path_of(version.parts[0]))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions import text
 from aftertaste.functions.ratings import polarity, takes_a_side
-from aftertaste.operators.lengths import LENGTH_KEYS, average_lengths
+from aftertaste.operators.joins import reduce_and_join
+from aftertaste.operators.keys import sum_per_key
+from aftertaste.operators.lengths import LENGTH_KEYS, LENGTH_TOTALS, average_lengths, merge_totals
 from aftertaste.operators.lexicon import Lexicon, match_words, opens_row
-from aftertaste.operators.restaurants import of_businesses
 from aftertaste.workspace import materialize
 
 
@@ -24,35 +25,42 @@ class Analysis:
 
 
 def analyze_reviews(restaurants: DataFrame, reviews: DataFrame, lexicon: Lexicon) -> Analysis:
-    """Read and join the reviews once, and keep only a small tally that serves all three reports.
+    """Read the reviews once, and keep only a small tally that serves all three reports.
 
-    The tally has at most one row per stars, cuisine and listed word, so no text is cached.
+    The tally has at most one row per stars, cuisine and listed word. No text is shuffled or cached.
     """
-    joined = of_businesses(reviews.select("business_id", "stars", "text"), restaurants, "category")
-    measured = joined.select(
+    tallies = reduce_and_join(
+        reviews.select("business_id", "stars", "text"),
+        restaurants.select("business_id", "category"),
+        "business_id",
+        lambda rows, *by: _tally(rows, lexicon, *by),
+    )
+    keys = [*LENGTH_KEYS, "polarity", "word"]
+    tally = materialize(sum_per_key(tallies, keys, ["occurrences", *LENGTH_TOTALS]))
+    listed = tally.where(F.col("word").isNotNull())
+    word_counts = sum_per_key(listed, ["polarity", "word"], ["occurrences"])
+    return Analysis(average_lengths(merge_totals(tally)), word_counts)
+
+
+def _tally(reviews: DataFrame, lexicon: Lexicon, *by: str) -> DataFrame:
+    measured = reviews.select(
+        *by,
         F.col("stars").alias("review_star"),
-        "category",
         polarity(F.col("stars")).alias("polarity"),
         text.cleaned_length("text").alias("length"),
         F.when(takes_a_side(), text.words("text")).alias("words"),
     )
     tokens = measured.select("*", F.posexplode_outer("words").alias("position", "word"))
     matched = match_words(tokens.drop("words"), lexicon.entries(), ["polarity", "word"], "left")
-
     is_listed = F.col("entry_count").isNotNull()
     length_once = F.when(opens_row(), F.col("length"))
-    tally = materialize(
+    return (
         matched.where(opens_row() | is_listed)
-        .groupBy(*LENGTH_KEYS, "polarity", F.when(is_listed, F.col("word")).alias("word"))
+        .groupBy(*by, "review_star", "polarity", F.when(is_listed, F.col("word")).alias("word"))
         .agg(
             F.count("*").alias("occurrences"),
+            F.count_if(opens_row()).alias("review_count"),
             F.count(length_once).alias("text_count"),
             F.sum(length_once).alias("length_sum"),
         )
     )
-    totals = tally.groupBy(*LENGTH_KEYS).agg(
-        F.sum("text_count").alias("text_count"), F.sum("length_sum").alias("length_sum")
-    )
-    listed = tally.where(F.col("word").isNotNull())
-    word_counts = listed.groupBy("polarity", "word").agg(F.sum("occurrences").alias("occurrences"))
-    return Analysis(average_lengths(totals), word_counts)

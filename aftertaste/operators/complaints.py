@@ -41,11 +41,16 @@ def complaint_pairs(reviews: DataFrame, lexicon: Lexicon, min_reviews: int = 5)
         complaints_per_review(reviews, lexicon)
         .groupBy("complaints")
         .agg(F.count("*").alias("reviews"))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
-    singles = baskets.select(F.explode("complaints").alias("word"), "reviews")
-    support = materialize(singles.groupBy("word").agg(F.sum("reviews").alias("reviews")))
+    singles = baskets.select("basket", "reviews", F.explode("complaints").alias("word"))
+    support = singles.groupBy("word").agg(F.sum("reviews").alias("reviews"))
+    # A word that is too rare on its own is too rare in any pair.
+    support = materialize(support.where(F.col("reviews") >= min_reviews))
+    frequent = match_words(singles, support.select("word")).groupBy("basket", "reviews")
+    frequent = frequent.agg(F.sort_array(F.collect_list("word")).alias("complaints"))
     pairs = (
-        pairs_within_row(baskets, "complaints", "word_a", "word_b")
+        pairs_within_row(frequent, "complaints", "word_a", "word_b")
         .groupBy("word_a", "word_b")
         .agg(F.sum("reviews").alias("review_count"))
         .where(F.col("review_count") >= min_reviews)

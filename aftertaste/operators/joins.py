@@ -24,9 +24,6 @@ MAX_SHARDS = 100_000
 # holds less than a ten-thousandth of the rows and is joined in one piece.
 MAX_HOT_KEYS = 10_000
 
-# The keys of a stream cannot be counted ahead, so all of them get this many shards.
-STREAM_SHARDS = 16
-
 
 def lookup_join(
     rows: DataFrame,
@@ -60,11 +57,43 @@ def sharded_join(
     if how == "inner":
         rows = rows.dropna(subset=list(on))
     counts = table.select(*on, F.col(key_rows).alias("_rows")) if key_rows else _counts(rows, on)
-    hot = None if rows.isStreaming else _hot_keys(counts, on, rows_per_shard)
+    hot = _hot_keys(counts, on, rows_per_shard)
     joined = _divide(rows, hot, on).join(_replicate(table, hot, on), [*on, "_shard"], how)
     return joined.drop("_shard")
 
 
+def reduce_and_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    reduce: Callable[..., DataFrame],
+    few_per_key: bool = True,
+) -> DataFrame:
+    """Summarize the bulky ``rows`` that have their ``key`` in ``table``, without shuffling them.
+
+    ``reduce(rows, *columns)`` must keep apart the rows that differ in ``columns``. A table that can
+    be broadcast is joined first, which spares the rows that it lacks. Any other is joined to the
+    summaries of each key, so the caller must add up the result over the keys. Unless a key has
+    ``few_per_key`` summaries however many rows it has, they are stored and hot keys are sharded.
+    """
+    if fits_broadcast(table):
+        return reduce(_broadcast_join(rows, table, [key], "inner"), *table.drop(key).columns)
+    if few_per_key:
+        return reduce(rows, key).join(table, key).drop(key)
+    return sharded_join(materialize(reduce(rows, key)), table, [key]).drop(key)
+
+
+@contextmanager
+def laid_out(table: DataFrame, key: str, partitions: int) -> Iterator[DataFrame]:
+    """Keep a table partitioned and sorted by ``key``, so that joins move only their other side."""
+    if fits_broadcast(table):
+        yield table
+        return
+    with cached(table.repartition(partitions, key).sortWithinPartitions(key)) as kept:
+        kept.count()
+        yield kept
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, on: Sequence[str], like: DataFrame
@@ -112,13 +141,11 @@ def _hot_keys(counts: DataFrame, on: Sequence[str], rows_per_shard: int) -> Data
     return heaviest.select(*on, shards.cast("int").alias("_shards"))
 
 
-def _with_shard_count(rows: DataFrame, hot: DataFrame | None, on: Sequence[str]) -> DataFrame:
-    if hot is None:
-        return rows.withColumn("_shards", F.lit(STREAM_SHARDS))
+def _with_shard_count(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(hot), list(on), "left").fillna(1, "_shards")
 
 
-def _divide(rows: DataFrame, hot: DataFrame | None, on: Sequence[str]) -> DataFrame:
+def _divide(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     # The input partition picks the shard. Unlike a hash of the row, it also separates exact copies,
     # and unlike a random number, it is the same when a lost task is run again.
     # A null key matches nothing in any shard, so its rows are spread as widely as they were read.
@@ -127,6 +154,6 @@ def _divide(rows: DataFrame, hot: DataFrame | None, on: Sequence[str]) -> DataFr
     return _with_shard_count(rows, hot, on).withColumn("_shard", shard).drop("_shards")
 
 
-def _replicate(table: DataFrame, hot: DataFrame | None, on: Sequence[str]) -> DataFrame:
+def _replicate(table: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     return _with_shard_count(table, hot, on).withColumn("_shard", shard).drop("_shards")

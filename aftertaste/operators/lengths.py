@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftertaste.functions.text import cleaned_length
-from aftertaste.operators.joins import lookup_join
-from aftertaste.operators.keys import adjust_sums
+from aftertaste.operators.joins import lookup_join, reduce_and_join
+from aftertaste.operators.keys import adjust_sums, sum_per_key
 
 LENGTH_KEYS = ("review_star", "category")
+LENGTH_TOTALS = ("review_count", "text_count", "length_sum")
 
 
 def review_lengths(
@@ -20,23 +21,27 @@ def review_lengths(
     Texts are measured before the join, so no text is shuffled. With ``how="left"``, the reviews of
     other businesses stay and have no category.
     """
-    measured = reviews.select(
-        *keep,
-        "business_id",
-        F.col("stars").alias("review_star"),
-        cleaned_length("text").alias("text_length"),
-    )
+    measured = _measured(reviews, *keep, "business_id")
     cuisines = restaurants.select("business_id", "category")
     return lookup_join(measured, cuisines, ["business_id"], how).drop("business_id")
 
 
 def length_totals(lengths: DataFrame) -> DataFrame:
     """Sum :func:`review_lengths` per stars and cuisine. Totals, unlike means, can be added up."""
-    return lengths.where(F.col("category").isNotNull()).groupBy(*LENGTH_KEYS).agg(
-        F.count("*").alias("review_count"),
-        F.count("text_length").alias("text_count"),
-        F.coalesce(F.sum("text_length"), F.lit(0)).alias("length_sum"),
+    return _summed(lengths.where(F.col("category").isNotNull()), "category")
+
+
+def restaurant_length_totals(reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The same totals straight from the reviews, of which only sums per business are shuffled."""
+    cuisines = restaurants.select("business_id", "category")
+    totals = reduce_and_join(
+        reviews, cuisines, "business_id", lambda rows, by: _summed(_measured(rows, by), by)
     )
+    return merge_totals(totals)
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    return sum_per_key(totals, LENGTH_KEYS, LENGTH_TOTALS)
 
 
 def adjust_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
@@ -45,10 +50,10 @@ def adjust_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> Da
     return summed.where(F.col("review_count") > 0)
 
 
-def average_lengths(totals: DataFrame, *keep: str) -> DataFrame:
+def average_lengths(totals: DataFrame) -> DataFrame:
     """Turn totals into ``average_text_length``, which is null for a group without any text."""
     average = F.try_divide("length_sum", "text_count").alias("average_text_length")
-    return totals.select(*LENGTH_KEYS, *keep, average)
+    return totals.select(*LENGTH_KEYS, "review_count", average)
 
 
 def length_distribution(lengths: DataFrame) -> DataFrame:
@@ -81,3 +86,16 @@ def length_distribution(lengths: DataFrame) -> DataFrame:
         F.max(length).alias("max_length"),
         F.sqrt(variance).alias("stddev_length"),
     )
+
+
+def _measured(reviews: DataFrame, *keep: str) -> DataFrame:
+    stars, length = F.col("stars").alias("review_star"), cleaned_length("text").alias("text_length")
+    return reviews.select(*keep, stars, length)
+
+
+def _summed(lengths: DataFrame, by: str) -> DataFrame:
+    return lengths.groupBy("review_star", by).agg(
+        F.count("*").alias("review_count"),
+        F.count("text_length").alias("text_count"),
+        F.coalesce(F.sum("text_length"), F.lit(0)).alias("length_sum"),
+    )

@@ -108,7 +108,7 @@ def agreeing_words(reviews: DataFrame, lexicon: Lexicon, *keep: str) -> DataFram
     tokens = reviews.where(takes_a_side()).select(
         *keep,
         polarity(F.col("stars")).alias("polarity"),
-        F.explode(text.words("text")).alias("word"),
+        F.posexplode(text.words("text")).alias("position", "word"),
     )
     return match_words(tokens, lexicon.entries().drop("entry_count"), ["polarity", "word"])
 

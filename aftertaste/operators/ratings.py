@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions.ratings import NEGATIVE, POSITIVE, is_rated
 from aftertaste.functions.text import cleaned_length
+from aftertaste.operators.joins import reduce_and_join
 from aftertaste.operators.keys import each_review_once, sum_per_key
 from aftertaste.operators.ordering import running_means, top_per_group
 from aftertaste.operators.restaurants import of_businesses
@@ -14,6 +15,8 @@ from aftertaste.operators.restaurants import of_businesses
 # Stands in a key column for "summed over this column".
 ALL = "ALL"
 
+_DAILY_TOTALS = ("review_count", "positive_reviews", "negative_reviews", "star_count", "star_sum")
+
 
 def scorecards(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per restaurant, reviewed or not: its listed stars beside what its reviews say."""
@@ -124,13 +127,18 @@ def daily_totals(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
         F.col("stars").isNotNull().cast("int").alias("star_count"),
         F.col("stars").alias("star_sum"),
     )
-    return merge_daily_totals(of_businesses(singles, restaurants, "category"))
+    totals = reduce_and_join(
+        singles,
+        restaurants.select("business_id", "category"),
+        "business_id",
+        lambda rows, by: sum_per_key(rows, ["review_day", by], _DAILY_TOTALS),
+    )
+    return merge_daily_totals(totals)
 
 
 def merge_daily_totals(totals: DataFrame) -> DataFrame:
     """Add up the rows of :func:`daily_totals` that have the same day and cuisine."""
-    measures = ["review_count", "positive_reviews", "negative_reviews", "star_count", "star_sum"]
-    summed = sum_per_key(totals, ["review_day", "category"], measures)
+    summed = sum_per_key(totals, ["review_day", "category"], _DAILY_TOTALS)
     return summed.withColumn("average_stars", F.try_divide("star_sum", "star_count"))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions import text
 from aftertaste.functions.ratings import NEGATIVE, POSITIVE, is_rated, polarity, takes_a_side
-from aftertaste.operators.keys import each_review_once
+from aftertaste.operators.joins import reduce_and_join
+from aftertaste.operators.keys import each_review_once, sum_per_key
 from aftertaste.operators.lexicon import (
     Lexicon,
     agreeing_words,
@@ -49,14 +50,14 @@ def explode_uses(rows: DataFrame, words: Column, name: str, *keep: Column | str)
     return marked.drop("_words", "_at")
 
 
-def neighbouring_words(reviews: DataFrame) -> DataFrame:
+def neighbouring_words(reviews: DataFrame, *keep: str) -> DataFrame:
     """Each ``word`` and its ``next_word`` in the reviews that have a ``polarity``."""
     split = reviews.where(takes_a_side()).select(
-        polarity(F.col("stars")).alias("polarity"), text.words("text").alias("words")
+        *keep, polarity(F.col("stars")).alias("polarity"), text.words("text").alias("words")
     )
     tokens = split.select("*", F.posexplode_outer("words").alias("position", "next_word"))
     return tokens.where(F.col("position") > 0).select(
-        "polarity", F.get("words", F.col("position") - 1).alias("word"), "next_word"
+        *keep, "polarity", F.get("words", F.col("position") - 1).alias("word"), "next_word"
     )
 
 
@@ -70,11 +71,30 @@ def count_vocabulary(reviews: DataFrame) -> DataFrame:
 
 
 def count_agreeing_words(reviews: DataFrame, lexicon: Lexicon, *by: str) -> DataFrame:
-    """The ``occurrences`` of each listed word in reviews of its own polarity. Works on streams."""
+    """The ``occurrences`` of each listed word in reviews of its own polarity."""
     uses = agreeing_words(reviews, lexicon, *by)
     return uses.groupBy(*by, "polarity", "word").agg(F.count("*").alias("occurrences"))
 
 
+def count_words_of(
+    businesses: DataFrame, reviews: DataFrame, lexicon: Lexicon, *by: str
+) -> DataFrame:
+    """:func:`count_agreeing_words` in the reviews of ``businesses``, by columns of those."""
+    counts = reduce_and_join(
+        reviews.select("business_id", "stars", "text"),
+        businesses.select("business_id", *by),
+        "business_id",
+        lambda rows, *keep: count_agreeing_words(rows, lexicon, *keep),
+    )
+    return sum_per_key(counts, [*by, "polarity", "word"], ["occurrences"])
+
+
+def count_words_once(reviews: DataFrame, lexicon: Lexicon, *by: str) -> DataFrame:
+    """:func:`count_agreeing_words` without copies. Only their hits are shuffled to find them."""
+    uses = agreeing_words(reviews, lexicon, "review_id", *by).distinct()
+    return uses.groupBy(*by, "polarity", "word").agg(F.count("*").alias("occurrences"))
+
+
 def rank_words(counts: DataFrame, by: Sequence[str] = (), k: int = TOP_WORDS) -> DataFrame:
     """The ``k`` words with most ``occurrences`` per polarity and ``by``. Ties go by spelling."""
     return top_per_group(counts, [*by, "polarity"], [F.desc("occurrences"), "word"], k, "word_rank")
@@ -87,18 +107,28 @@ def most_used(counts: DataFrame, side: str, k: int = TOP_WORDS) -> DataFrame:
 
 
 def subjects_of_opinion(
-    reviews: DataFrame, lexicon: Lexicon, stop_words: DataFrame, k: int = TOP_WORDS
+    businesses: DataFrame,
+    reviews: DataFrame,
+    lexicon: Lexicon,
+    stop_words: DataFrame,
+    k: int = TOP_WORDS,
 ) -> DataFrame:
-    """The ``k`` words that most often follow praise, and complaint: "soup" in "cold soup".
+    """The ``k`` words that most often follow praise, and complaint, in the reviews of
+    ``businesses``: "soup" in "cold soup".
 
     ``top_word`` is the listed word that comes before the subject most often.
     """
-    opinions = match_words(neighbouring_words(reviews), lexicon.entries(), ["polarity", "word"])
-    phrases = opinions.groupBy(
-        "polarity", F.col("word").alias("opinion"), F.col("next_word").alias("word")
-    ).agg(F.count("*").alias("uses"))
+
+    def count_phrases(rows: DataFrame, *by: str) -> DataFrame:
+        pairs = match_words(neighbouring_words(rows, *by), lexicon.entries(), ["polarity", "word"])
+        pairs = pairs.selectExpr(*by, "polarity", "word AS opinion", "next_word AS word")
+        phrases = drop_words(pairs, lexicon.lines, lower_cased(stop_words))
+        return phrases.groupBy(*phrases.columns).agg(F.count("*").alias("uses"))
+
+    ids = businesses.select("business_id")
+    phrases = reduce_and_join(reviews, ids, "business_id", count_phrases, few_per_key=False)
     subjects = (
-        drop_words(phrases, lexicon.lines, lower_cased(stop_words))
+        sum_per_key(phrases, ["polarity", "opinion", "word"], ["uses"])
         .groupBy("polarity", F.col("word").alias("subject"))
         .agg(
             F.sum("uses").alias("mentions"),

@@ -12,13 +12,13 @@ from aftertaste.folders import join_path
 from aftertaste.functions.listings import CUISINES
 from aftertaste.functions.ratings import NEGATIVE, POSITIVE, is_rated
 from aftertaste.operators.analysis import analyze_reviews
-from aftertaste.operators.lengths import average_lengths, length_totals, review_lengths
+from aftertaste.operators.lengths import average_lengths, restaurant_length_totals
 from aftertaste.operators.lexicon import GENERIC_WORDS, Lexicon
-from aftertaste.operators.restaurants import in_cuisines, of_businesses, select_restaurants
+from aftertaste.operators.restaurants import in_cuisines, select_restaurants
 from aftertaste.operators.sizing import spread
-from aftertaste.operators.words import count_agreeing_words, most_used
+from aftertaste.operators.words import count_words_of, most_used
 from aftertaste.sinks.documents import DocumentExport
-from aftertaste.sinks.reports import Reports
+from aftertaste.sinks.reports import TEXT_LENGTH, Reports
 from aftertaste.sinks.search import SearchCluster
 from aftertaste.sources import schemas
 from aftertaste.sources.files import read_json_lines, read_word_list
@@ -71,10 +71,10 @@ def text_length_report(
     """
     tables = Tables(spark, data_dir)
     restaurants = in_cuisines(select_restaurants(tables.businesses), cuisines)
-    lengths = review_lengths(spread(tables.reviews), restaurants)
-    report = Reports(spark, output_folder(spark, output_dir)).text_length
-    report.upsert(average_lengths(length_totals(lengths)))
-    return report.read()
+    totals = restaurant_length_totals(spread(tables.reviews), restaurants)
+    reports = Reports(spark, output_folder(spark, output_dir))
+    reports.text_length.upsert(average_lengths(totals))
+    return reports.documents(TEXT_LENGTH)
 
 
 def top_positive_words(
@@ -113,7 +113,7 @@ def search_cluster_publish(
     exported = []
     for name, table in reports.tables.items():
         export = DocumentExport(spark, join_path(folder, "documents"), name)
-        export.replace(table.read(), table.keys)
+        export.replace(reports.documents(name), table.keys)
         exported.append(export.read().select(F.lit(name).alias("index_name"), "*"))
     sent_to = F.lit(cluster.address if cluster else None).cast("string")
     return reduce(DataFrame.union, exported).withColumn("sent_to", sent_to)
@@ -144,8 +144,8 @@ def _publish(
 def _publish_ranking(
     tables: Tables, side: str, lexicon: Lexicon, output_dir: str | None
 ) -> DataFrame:
-    rated = spread(tables.reviews).where(is_rated(side)).select("business_id", "stars", "text")
-    reviews = of_businesses(rated, select_restaurants(tables.businesses))
-    counts = count_agreeing_words(reviews, lexicon.without(GENERIC_WORDS))
+    restaurants = select_restaurants(tables.businesses)
+    rated = spread(tables.reviews).where(is_rated(side))
+    counts = count_words_of(restaurants, rated, lexicon.without(GENERIC_WORDS))
     ranking = Reports(tables.spark, output_folder(tables.spark, output_dir)).ranking(side)
     return ranking.replace(most_used(counts, side))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,9 +41,13 @@ _MODULES = (
 
 def jobs() -> dict[str, Job]:
     """Every function of ``(spark, data_dir)`` in the job modules."""
+    return jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and parameters(member)[:2] == ["spark", "data_dir"]
     }

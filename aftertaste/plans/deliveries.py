@@ -107,7 +107,7 @@ def text_length_refresh(
     lengths.start_from(tables.reviews)
     with screened(tables.review_lines, REVIEW_FEED, folder) as records:
         lengths.apply(records)
-    return lengths.report.read()
+    return lengths.report.read().drop("review_count")
 
 
 def restaurant_catalog_refresh(
@@ -129,7 +129,7 @@ def sentiment_model_refresh(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     classifier = Classifier(spark, folder, Featurizer.with_stop_words(tables.stop_words))
     classifier.start_from(tables.reviews)
-    stored = classifier.model()
+    stored = classifier.first_model()
     with screened(tables.review_lines, REVIEW_FEED, folder) as records:
         classifier.apply(records)
     _, test = split_in_half(labelled(classifier.store.table.read()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions.ratings import polarity
 from aftertaste.models.propagation import propagate_polarity
+from aftertaste.operators.joins import reduce_and_join
 from aftertaste.operators.lexicon import (
     Lexicon,
     entry_usage,
@@ -15,7 +16,7 @@ from aftertaste.operators.lexicon import (
     score_with_negation,
     star_agreement,
 )
-from aftertaste.operators.restaurants import of_businesses, select_restaurants
+from aftertaste.operators.restaurants import select_restaurants
 from aftertaste.operators.sizing import spread
 from aftertaste.operators.words import unlisted_leanings
 from aftertaste.sources.tables import Tables
@@ -24,8 +25,14 @@ from aftertaste.sources.tables import Tables
 def review_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant review's positive and negative words, beside what its stars say."""
     tables = Tables(spark, data_dir)
-    reviews = of_businesses(spread(tables.reviews), select_restaurants(tables.businesses))
-    return score_reviews(reviews, _lexicon(tables), "stars").select(
+    scores = reduce_and_join(
+        spread(tables.reviews),
+        select_restaurants(tables.businesses).select("business_id"),
+        "business_id",
+        lambda reviews, *keep: score_reviews(reviews, _lexicon(tables), "stars", *keep),
+        few_per_key=False,
+    )
+    return scores.select(
         "review_id",
         "positive_hits",
         "negative_hits",

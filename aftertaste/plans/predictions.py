@@ -1,4 +1,4 @@
-"""Further models of review text. Each returns its predictions for rows it was not fitted on."""
+"""Further models of the reviews. Each returns its predictions for rows it was not fitted on."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from aftertaste.models.cuisine import suggest_cuisines
 from aftertaste.models.features import Featurizer, labelled, split_in_half
 from aftertaste.models.linear import MAX_STARS, MIN_STARS, positive_probability, predict_stars
+from aftertaste.models.recommendations import recommend
 from aftertaste.operators.keys import each_review_once
+from aftertaste.operators.restaurants import select_restaurants
 from aftertaste.sources.tables import Tables
 
 
@@ -33,3 +35,9 @@ def cuisine_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a cuisine for restaurants that no rule matches, from what their reviewers write."""
     tables = Tables(spark, data_dir)
     return suggest_cuisines(tables.businesses, tables.reviews)
+
+
+def restaurant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend ten restaurants to each reviewer, learned from the training half of the reviews."""
+    tables = Tables(spark, data_dir)
+    return recommend(select_restaurants(tables.businesses), split_in_half(tables.reviews)[0])

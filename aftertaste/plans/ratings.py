@@ -8,6 +8,7 @@ from aftertaste.folders import join_path
 from aftertaste.models.reviewer_bias import adjust_for_reviewers
 from aftertaste.operators import ratings
 from aftertaste.operators.lengths import length_distribution, review_lengths
+from aftertaste.operators.nearby import compare_with_neighbours
 from aftertaste.operators.restaurants import select_restaurants
 from aftertaste.operators.sizing import spread
 from aftertaste.sinks.keyed_table import KeyedTable
@@ -43,6 +44,14 @@ def top_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.best_reviewed(select_restaurants(tables.businesses), tables.reviews)
 
 
+def nearby_competitor_ratings(
+    spark: SparkSession, data_dir: str, radius_km: float = 5.0
+) -> DataFrame:
+    """Compare each restaurant's rating with those of the restaurants of its cuisine within 5 km."""
+    tables = Tables(spark, data_dir)
+    return compare_with_neighbours(select_restaurants(tables.businesses), tables.reviews, radius_km)
+
+
 def monthly_cuisine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's review volume, rating and share of bad reviews, month by month."""
     tables = Tables(spark, data_dir)

@@ -103,3 +103,21 @@ SELECT business_id, count(*) AS review_count, avg(stars) AS average_stars,
        any_value(overall + bias) AS adjusted_stars
 FROM rated JOIN businesses_10 USING (business_id) GROUP BY business_id
 """
+
+NEARBY_COMPETITOR_RATINGS = f"""
+WITH placed AS (
+    SELECT business_id, category, radians(latitude) AS north, radians(longitude) AS east,
+           avg(stars) AS average_stars
+    FROM {RESTAURANTS} LEFT JOIN {DISTINCT_REVIEWS} USING (business_id)
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL
+)
+SELECT a.business_id, a.category, a.average_stars, count(b.business_id) AS competitor_count,
+       avg(b.average_stars) AS competitor_stars,
+       if(a.average_stars IS NULL, NULL,
+          1 + count(*) FILTER (round(b.average_stars, 9) > round(a.average_stars, 9))) AS local_rank
+FROM placed a LEFT JOIN placed b
+  ON a.category = b.category AND a.business_id <> b.business_id AND b.average_stars IS NOT NULL
+ AND 2 * 6371 * asin(least(1, sqrt(pow(sin((a.north - b.north) / 2), 2)
+         + cos(a.north) * cos(b.north) * pow(sin((a.east - b.east) / 2), 2)))) <= 5
+GROUP BY a.business_id, a.category, a.average_stars
+"""

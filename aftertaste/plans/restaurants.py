@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.functions.listings import CUISINE_RULES, REVISED_CUISINE_RULES, Rules
+from aftertaste.operators.json_join import SUMMARY, join_lines
 from aftertaste.operators.keys import each_review_once
 from aftertaste.operators.restaurants import (
     attach_reviews,
@@ -15,7 +16,9 @@ from aftertaste.operators.restaurants import (
     unclassified_tags,
     with_row_index,
 )
+from aftertaste.operators.sizing import spread
 from aftertaste.sinks.documents import DocumentExport
+from aftertaste.sources.files import read_lines
 from aftertaste.sources.tables import Tables
 from aftertaste.workspace import output_folder
 
@@ -30,7 +33,9 @@ def us_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review of a US restaurant, with the listing's stars and the review's kept apart."""
     tables = Tables(spark, data_dir)
-    return attach_reviews(select_restaurants(tables.businesses), tables.reviews).select(
+    listing = "business_id", "business_name", "state", "category", "stars"
+    restaurants = select_restaurants(tables.businesses).select(*listing)
+    return attach_reviews(restaurants, tables.reviews).select(
         "review_id",
         "business_id",
         "business_name",
@@ -44,6 +49,18 @@ def restaurant_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def join_json_files(spark: SparkSession, businesses_path: str, reviews_path: str) -> DataFrame:
+    """Join restaurants and reviews from JSON Lines files, with a column for every field in them."""
+    businesses, reviews = (read_lines(spark, path) for path in (businesses_path, reviews_path))
+    return join_lines(businesses, spread(reviews))
+
+
+def json_restaurant_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join delivered restaurant and review lines without a schema, keeping all their fields."""
+    tables = Tables(spark, data_dir)
+    return join_lines(tables.business_lines, spread(tables.review_lines)).select(*SUMMARY)
+
+
 def review_document_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

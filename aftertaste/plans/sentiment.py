@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aftertaste.folders import join_path
 from aftertaste.functions.ratings import in_training_half
 from aftertaste.models import evaluation, resampling
 from aftertaste.models.explanation import VocabularyModel
+from aftertaste.models.export import export_classifier
 from aftertaste.models.features import Featurizer, describe_terms, labelled, split_in_half
 from aftertaste.models.sentiment import SentimentModel, load_classifier
 from aftertaste.operators.keys import each_review_once
@@ -28,7 +30,7 @@ def train_from_files(
     """Fit the classifier on half of the reviews in JSON Lines files and save it at ``model_path``.
 
     Returns one row that describes the split and the saved model's accuracy on the other half.
-    Without ``stop_words``, Spark's English list is used.
+    A review without an id is split by its text. The default ``stop_words`` are Spark's own.
     """
     reviews = read_json_lines(spark, reviews_path, schemas.REVIEW)
     training, _ = split_in_half(labelled(reviews))
@@ -59,6 +61,16 @@ def sentiment_train(spark: SparkSession, data_dir: str, model_path: str | None =
     return evaluation.training_report(model, spread(tables.reviews))
 
 
+def sentiment_model_export(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Train on stars and text alone, and save a model that any Spark installation can load."""
+    tables = Tables(spark, data_dir)
+    path = model_path or join_path(scratch_folder(spark), "model")
+    reviews = spread(tables.reviews).select("stars", "text")
+    return export_classifier(reviews, path, _featurizer(tables))
+
+
 def sentiment_predict(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:

@@ -217,3 +217,12 @@ WHERE NOT trains AND model IN (
     SELECT model FROM documents WHERE trains GROUP BY model HAVING count(DISTINCT label) = 2)
 GROUP BY model, train_rows
 """
+
+_KEYED_BY_TEXT = labelled("(SELECT text AS review_id, stars, text FROM reviews)")
+
+SENTIMENT_MODEL_EXPORT = f"""{classifier(_KEYED_BY_TEXT)}
+SELECT text, label, count(*) AS row_count,
+       if((SELECT count(DISTINCT label) FROM documents WHERE trains) = 2,
+          any_value(prediction), NULL) AS prediction
+FROM scored WHERE NOT trains GROUP BY text, label
+"""

@@ -6,10 +6,13 @@ stopped resumes from its checkpoint. To follow a live source, use :mod:`aftertas
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.functions.ratings import POLARITIES
+from aftertaste.operators.joins import laid_out
 from aftertaste.operators.lexicon import GENERIC_WORDS, Lexicon
 from aftertaste.operators.restaurants import select_restaurants
 from aftertaste.operators.sizing import partitions_for
@@ -50,8 +53,8 @@ def stream_text_length(
     """Keep the published length report current while reviews stream in."""
     tables = Tables(spark, data_dir)
     arriving, target = _backfill(tables, "reviews", output_dir)
-    restaurants = select_restaurants(tables.businesses)
-    reviews.keep_length_report(arriving, restaurants, target).awaitTermination()
+    with _restaurants(tables, target) as restaurants:
+        reviews.keep_length_report(arriving, restaurants, target).awaitTermination()
     return Reports(spark, target.folder).text_length.read()
 
 
@@ -61,9 +64,9 @@ def stream_top_words(
     """Keep both published word rankings current while reviews stream in."""
     tables = Tables(spark, data_dir)
     arriving, target = _backfill(tables, "reviews", output_dir)
-    restaurants = select_restaurants(tables.businesses)
     lexicon = Lexicon.of(tables.positive_words, tables.negative_words).without(GENERIC_WORDS)
-    reviews.keep_word_rankings(arriving, restaurants, lexicon, target).awaitTermination()
+    with _restaurants(tables, target) as restaurants:
+        reviews.keep_word_rankings(arriving, restaurants, lexicon, target).awaitTermination()
     published = Reports(spark, target.folder)
     positive, negative = (
         published.ranking(side).read().select(F.lit(side).alias("polarity"), "*")
@@ -78,8 +81,8 @@ def stream_daily_ratings(
     """Count each day's good and bad reviews per cuisine, though rows come late or repeated."""
     tables = Tables(spark, data_dir)
     arriving, target = _backfill(tables, "reviews", output_dir)
-    restaurants = select_restaurants(tables.businesses)
-    reviews.keep_daily_ratings(arriving, restaurants, target).awaitTermination()
+    with _restaurants(tables, target) as restaurants:
+        reviews.keep_daily_ratings(arriving, restaurants, target).awaitTermination()
     return reviews.daily_ratings(target).read().drop("star_count", "star_sum")
 
 
@@ -103,6 +106,11 @@ def stream_sentiment_scoring(
     return reviews.predictions(target)
 
 
+def _restaurants(tables: Tables, target: StreamTarget) -> AbstractContextManager[DataFrame]:
+    cuisines = select_restaurants(tables.businesses).select("business_id", "category")
+    return laid_out(cuisines, "business_id", target.partitions)
+
+
 def _backfill(tables: Tables, name: str, output_dir: str | None) -> tuple[DataFrame, StreamTarget]:
     """A table as a stream, and a target whose state is partitioned to suit the table's size."""
     folder = output_folder(tables.spark, output_dir)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aftertaste.functions import text
-from aftertaste.functions.ratings import takes_a_side
 from aftertaste.models.aspects import learn_aspect_words, split_sentences, summarize_aspects
 from aftertaste.models.themes import discover_themes
 from aftertaste.operators import complaints, words
@@ -46,18 +45,17 @@ def word_counts_by_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's 20 most used specific words of praise, and of complaint."""
     tables = Tables(spark, data_dir)
-    rated = spread(tables.reviews).where(takes_a_side())
-    reviews = of_businesses(rated, select_restaurants(tables.businesses), "category")
+    restaurants = select_restaurants(tables.businesses)
     lexicon = Lexicon.of(tables.positive_words, tables.negative_words).without(GENERIC_WORDS)
-    return words.rank_words(words.count_agreeing_words(reviews, lexicon, "category"), ["category"])
+    counts = words.count_words_of(restaurants, spread(tables.reviews), lexicon, "category")
+    return words.rank_words(counts, ["category"])
 
 
 def business_praise_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three things that each business is praised for most, and the three it is blamed for."""
     tables = Tables(spark, data_dir)
-    once = each_review_once(tables.reviews.where(takes_a_side()), "business_id", "stars", "text")
     lexicon = Lexicon.of(tables.positive_words, tables.negative_words).without(GENERIC_WORDS)
-    counts = words.count_agreeing_words(once, lexicon, "business_id")
+    counts = words.count_words_once(spread(tables.reviews), lexicon, "business_id")
     # Unlisted businesses are dropped last, when each has six rows at most.
     ranked = words.rank_words(counts, ["business_id"], k=3)
     return ranked.join(tables.businesses, "business_id", "left_semi")
@@ -66,10 +64,9 @@ def business_praise_and_complaints(spark: SparkSession, data_dir: str) -> DataFr
 def customer_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What restaurant customers care about: the things that praise and complaints are put to."""
     tables = Tables(spark, data_dir)
-    rated = spread(tables.reviews).where(takes_a_side())
-    reviews = of_businesses(rated, select_restaurants(tables.businesses))
+    restaurants, reviews = select_restaurants(tables.businesses), spread(tables.reviews)
     lexicon = Lexicon.of(tables.positive_words, tables.negative_words)
-    return words.subjects_of_opinion(reviews, lexicon, tables.stop_words)
+    return words.subjects_of_opinion(restaurants, reviews, lexicon, tables.stop_words)
 
 
 def business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,10 @@ class Reports:
     def ranking(self, side: str) -> KeyedTable:
         return self.tables[_ranking_name(side)]
 
+    def documents(self, name: str) -> DataFrame:
+        """One report as it is sent out. The stored length report also counts its reviews."""
+        return self.tables[name].read().drop("review_count")
+
     def replace_rankings(self, word_counts: DataFrame) -> None:
         """Publish both rankings. A word that has dropped out of one does not stay behind."""
         for side in POLARITIES:
@@ -46,7 +50,7 @@ class Reports:
         """Upsert the length report and overwrite the rankings in a search cluster."""
         for name, table in self.tables.items():
             write = cluster.upsert if name == TEXT_LENGTH else cluster.replace
-            write(table.read(), name, table.keys)
+            write(self.documents(name), name, table.keys)
 
     def read(self) -> DataFrame:
         """The rows of all three under their ``index_name``. Columns of the others are null."""

@@ -53,8 +53,10 @@ class VersionedFolder:
         while not is_missing(limit):
             limit *= 2
         number = bisect_left(range(1, limit), True, key=is_missing)
-        if number == 0:
-            return Version()
+        return self.numbered(number) if number else Version()
+
+    def numbered(self, number: int) -> Version:
+        """A version that has been published, whether or not it is still current."""
         return Version(**json.loads(self._log.read_text(_file_name(number))))
 
     def published(self) -> Version:

@@ -25,9 +25,11 @@ class Feed:
     name: str
     schema: StructType
     key: str
+    has_partial_lines: bool = False
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add each line's typed fields, the ``named_fields`` it gives and its ``line_status``.
+        """Add each line's typed fields and ``line_status``, and the ``named_fields`` that it gives
+        if the feed has partial lines.
 
         The status is 'blank', 'malformed' (not exactly one JSON object), 'no_id' or 'ok'. Only
         'ok' lines have field values, and only the others keep their ``raw_line``. Works on streams.
@@ -39,13 +41,12 @@ class Feed:
             .otherwise(OK)
         )
         is_ok = F.col("line_status") == OK
-        screened = (
-            with_record(lines)
-            .withColumn("line_status", status)
-            .withColumn("named_fields", F.when(is_ok, F.json_object_keys("raw_line")))
-            .withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
-            .withColumn("record", F.when(is_ok, F.col("record")))
-        )
+        screened = with_record(lines).withColumn("line_status", status)
+        if self.has_partial_lines:
+            names = F.when(is_ok, F.json_object_keys("raw_line"))
+            screened = screened.withColumn("named_fields", names)
+        screened = screened.withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
+        screened = screened.withColumn("record", F.when(is_ok, F.col("record")))
         fields = {field.name: typed_field("record", field) for field in self.schema}
         return screened.withColumns(fields).drop("record")
 
@@ -56,7 +57,7 @@ class Feed:
 
 
 REVIEW_FEED = Feed("reviews", schemas.REVIEW, "review_id")
-BUSINESS_FEED = Feed("businesses", schemas.BUSINESS, "business_id")
+BUSINESS_FEED = Feed("businesses", schemas.BUSINESS, "business_id", has_partial_lines=True)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

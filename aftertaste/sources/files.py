@@ -23,6 +23,11 @@ def read_json_lines(
     return reader.json(path, schema=schema, mode="FAILFAST" if strict else "PERMISSIVE")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read each line as a ``raw_line``. Only a line feed ends one."""
+    return spark.read.text(path, lineSep="\n").toDF("raw_line")
+
+
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """Read one ``word`` per line exactly as written: no trimming, case folding or comments."""
     return spark.read.text(path).toDF("word")

@@ -1,11 +1,16 @@
-"""A folder of input tables, each stored as ``<name>.parquet`` (a file or a folder of files)."""
+"""A folder of input tables, each a file or a folder of files.
+
+A table is stored as ``<name>.parquet``, or else as JSON Lines in ``<name>.json``. A word list may
+also be a text file, ``<name>.txt``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftertaste.folders import join_path
+from aftertaste.folders import Folder, join_path
 from aftertaste.sources import schemas
+from aftertaste.sources.files import read_json_lines, read_word_list
 
 TABLE_SCHEMAS = {
     "businesses": schemas.BUSINESS,
@@ -25,12 +30,22 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._files = Folder(spark, folder)
 
     def path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")
 
+    def has(self, file_name: str) -> bool:
+        return self._files.contains(file_name)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        schema = TABLE_SCHEMAS[name]
+        if not self.has(f"{name}.parquet"):
+            if self.has(f"{name}.json"):
+                return read_json_lines(self.spark, join_path(self.folder, f"{name}.json"), schema)
+            if schema == schemas.WORD and self.has(f"{name}.txt"):
+                return read_word_list(self.spark, join_path(self.folder, f"{name}.txt"))
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     @property
     def businesses(self) -> DataFrame:

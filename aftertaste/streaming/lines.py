@@ -10,30 +10,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aftertaste.incremental.ingest import screened
 from aftertaste.operators.keys import latest_per_key
+from aftertaste.sinks.folded_table import FoldedTable
 from aftertaste.sinks.keyed_table import KeyedTable
 from aftertaste.sources.deliveries import ARRIVAL_ORDER, OK, REVIEW_FEED
 from aftertaste.streaming.runner import StreamTarget
-from aftertaste.streaming.state import fold_into, upserting
+from aftertaste.streaming.state import upserting
 
 
-def latest_reviews(target: StreamTarget) -> KeyedTable:
+def latest_reviews(target: StreamTarget) -> FoldedTable:
     """The table that :func:`keep_latest_reviews` maintains."""
-    return KeyedTable(target.spark, target.path("latest_reviews"), ["review_id"])
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, ["review_id"], ARRIVAL_ORDER, summing=["line_count"])
+
+    return FoldedTable(target.spark, target.path("latest_reviews"), latest)
 
 
 def keep_latest_reviews(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the last received version of every review, and the ``line_count`` of its good lines.
 
-    The table itself is the state, so no line is ever too late and no text is kept twice.
+    The table itself is the state, so no line is ever too late, and a batch never reads it.
     """
     table = latest_reviews(target)
 
-    def latest(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, table.keys, ARRIVAL_ORDER, summing=["line_count"])
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         with screened(batch, REVIEW_FEED, target.folder) as records:
-            fold_into(table, records.withColumn("line_count", F.lit(1)), batch_id, latest)
+            table.add(records.withColumn("line_count", F.lit(1)), batch_id)
 
     return target.start("latest_reviews", lines.writeStream.foreachBatch(merge))
 

@@ -17,13 +17,13 @@ _MAX_FILES_PER_CORE = 4
 def replay(tables: Tables, name: str, folder: str, batches: int = 3) -> DataFrame:
     """Stream the rows of a table, unchanged, in about ``batches`` micro-batches or more.
 
-    A table of many files is read where it lies. A file cannot be divided between micro-batches, so
-    a table of too few is first cut into smaller ones in ``folder``, once: a restart finds them.
+    Many Parquet files are read where they lie. A file cannot be divided between micro-batches, so
+    any other table is first cut into smaller ones in ``folder``, once: a restart finds them.
     """
     spark, rows, path = tables.spark, tables.read(name), tables.path(name)
     cores = spark.sparkContext.defaultParallelism
     files = len(rows.inputFiles())
-    if files < batches:
+    if files < batches or not tables.has(f"{name}.parquet"):
         path = _cut_once(rows, join_path(folder, f"{name}_replay"), batches * cores)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     per_batch = min(ceil(files / batches), _MAX_FILES_PER_CORE * cores)

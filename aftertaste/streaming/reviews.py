@@ -2,29 +2,32 @@
 
 None of them has a watermark: a review counts however late it arrives, and corrects what has been
 published. Jobs that count each review once therefore keep every id they have seen, on disk.
+
+A micro-batch is summed per business before it meets the restaurants. If those are too many to
+broadcast, pass them through :func:`aftertaste.operators.joins.laid_out`, so that they move once.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aftertaste.functions.ratings import NEGATIVE, is_rated, takes_a_side
+from aftertaste.functions.ratings import NEGATIVE, is_rated
 from aftertaste.models.sentiment import load_classifier
 from aftertaste.operators.complaints import BURST_GAP, bursts, complaint_slots, merge_slots
-from aftertaste.operators.lengths import average_lengths, length_totals, review_lengths
+from aftertaste.operators.keys import sum_per_key
+from aftertaste.operators.lengths import average_lengths, merge_totals, restaurant_length_totals
 from aftertaste.operators.lexicon import Lexicon
 from aftertaste.operators.ratings import daily_totals, merge_daily_totals
-from aftertaste.operators.restaurants import of_businesses
-from aftertaste.operators.words import count_agreeing_words
-from aftertaste.sinks.keyed_table import KeyedTable
+from aftertaste.operators.words import count_words_of
+from aftertaste.sinks.folded_table import FoldedTable
 from aftertaste.sinks.reports import Reports
 from aftertaste.streaming.runner import StreamTarget
-from aftertaste.streaming.state import fold_into, for_new_reviews, upserting
-from aftertaste.workspace import cached
+from aftertaste.streaming.state import for_new_reviews
 
 _RATING_COLUMNS = ("business_id", "stars", "review_date")
 _PREDICTION_COLUMNS = "text_id bigint, business_id string, prediction double"
@@ -33,74 +36,72 @@ _PREDICTION_COLUMNS = "text_id bigint, business_id string, prediction double"
 def keep_length_report(
     reviews: DataFrame, restaurants: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
-    """Upsert ``text_length``, with each group's ``review_count``, as reviews arrive."""
-    report = average_lengths(length_totals(review_lengths(reviews, restaurants)), "review_count")
-    table = Reports(target.spark, target.folder).text_length
-    return target.start("text_length", upserting(report, table))
+    """Upsert ``text_length`` as reviews arrive. The state is three sums per stars and cuisine."""
+    totals = FoldedTable(target.spark, target.path("length_sums"), merge_totals, average_lengths)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals.add(restaurant_length_totals(batch, restaurants), batch_id)
+        Reports(target.spark, target.folder).text_length.upsert(totals.read(), assume_unique=True)
+
+    return target.start("text_length", reviews.writeStream.foreachBatch(publish))
 
 
 def keep_word_rankings(
     reviews: DataFrame, restaurants: DataFrame, lexicon: Lexicon, target: StreamTarget
 ) -> StreamingQuery:
     """Replace both word rankings after every micro-batch. The state is a count per listed word."""
-    rated = reviews.where(takes_a_side()).select("business_id", "stars", "text")
-    counts = count_agreeing_words(of_businesses(rated, restaurants), lexicon)
+    summed = partial(sum_per_key, keys=["polarity", "word"], measures=["occurrences"])
+    counts = FoldedTable(target.spark, target.path("word_counts"), summed)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            Reports(target.spark, target.folder).replace_rankings(batch)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts.add(count_words_of(restaurants, batch, lexicon), batch_id)
+        Reports(target.spark, target.folder).replace_rankings(counts.read())
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return target.start("word_rankings", writer)
+    return target.start("word_rankings", reviews.writeStream.foreachBatch(publish))
 
 
-def daily_ratings(target: StreamTarget) -> KeyedTable:
+def daily_ratings(target: StreamTarget) -> FoldedTable:
     """The table that :func:`keep_daily_ratings` maintains."""
-    return KeyedTable(target.spark, target.path("daily_ratings"), ["review_day", "category"])
+    return FoldedTable(target.spark, target.path("daily_ratings"), merge_daily_totals)
 
 
 def keep_daily_ratings(
     reviews: DataFrame, restaurants: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Count good and bad reviews per cuisine, each once and on the day that it was written."""
-    table = daily_ratings(target)
 
     def add(new: DataFrame, batch_id: int) -> None:
-        with cached(daily_totals(restaurants, new)) as totals:
-            fold_into(table, totals, batch_id, merge_daily_totals)
+        daily_ratings(target).add(daily_totals(restaurants, new), batch_id)
 
     dated = reviews.where(F.col("review_date").isNotNull())
     writer = for_new_reviews(dated, _RATING_COLUMNS, add)
     return target.start("daily_ratings", writer, large_state=True)
 
 
-def complaint_bursts(target: StreamTarget) -> KeyedTable:
-    """The table that :func:`keep_complaint_bursts` maintains."""
-    return KeyedTable(target.spark, target.path("complaint_bursts"), ["business_id", "burst_start"])
+def complaint_bursts(
+    target: StreamTarget, gap: timedelta = BURST_GAP, min_reviews: int = 3
+) -> FoldedTable:
+    """The table that :func:`keep_complaint_bursts` maintains, which must have the same ``gap``."""
+    chained = partial(bursts, gap=gap, min_reviews=min_reviews)
+    return FoldedTable(target.spark, target.path("complaint_slots"), merge_slots, chained)
 
 
 def keep_complaint_bursts(
-    reviews: DataFrame, target: StreamTarget, gap: timedelta = BURST_GAP, min_reviews: int = 3
+    reviews: DataFrame, target: StreamTarget, gap: timedelta = BURST_GAP
 ) -> StreamingQuery:
-    """Publish each run of bad reviews of a business in which no pause exceeds ``gap``.
+    """Track each run of bad reviews of a business in which no pause exceeds ``gap``.
 
-    Reviews are summarized per slot of time. After every micro-batch, the bursts of the businesses
-    that it touched are found again from the slots, so a late review can extend or join bursts.
+    A micro-batch only adds its summaries per business and slot of time. They are chained into
+    bursts when the table is read, so a late review can extend or join bursts.
     """
     bad = reviews.where(
         is_rated(NEGATIVE) & F.col("business_id").isNotNull() & F.col("review_date").isNotNull()
     )
-    slots = KeyedTable(target.spark, target.path("complaint_slots"), ["business_id", "slot"])
-    published = complaint_bursts(target)
 
-    def publish(new: DataFrame, batch_id: int) -> None:
-        fold_into(slots, complaint_slots(new, gap), batch_id, merge_slots)
-        touched = new.select("business_id").distinct()
-        found = bursts(slots.read().join(touched, "business_id", "left_semi"), gap, min_reviews)
-        earlier = published.read().join(touched, "business_id") if published.exists() else None
-        published.upsert(found, removing=earlier, assume_unique=True)
+    def add(new: DataFrame, batch_id: int) -> None:
+        complaint_bursts(target, gap).add(complaint_slots(new, gap), batch_id)
 
-    writer = for_new_reviews(bad, _RATING_COLUMNS, publish)
+    writer = for_new_reviews(bad, _RATING_COLUMNS, add)
     return target.start("complaint_bursts", writer, large_state=True)
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aftertaste.folders import join_path
+from aftertaste.workspace import session_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -56,21 +55,6 @@ class StreamTarget:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         if large_state and self.spark.conf.get(_STATE_STORE, None) is None:
             settings.update(_LARGE_STATE)
-        with _session_settings(self.spark, settings):
+        # A query copies the settings of the session when it starts.
+        with session_settings(self.spark, settings):
             return writer.start()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just while a query starts, which is when it copies the session's."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

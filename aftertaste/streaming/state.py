@@ -1,8 +1,4 @@
-"""Two ways of keeping a table exact while micro-batches may be run twice.
-
-Either Spark's state holds the running values and each batch overwrites them in the table, or the
-table holds them and each batch is folded into it once.
-"""
+"""Keeping results exact with Spark's own state, although micro-batches may be run twice."""
 
 from __future__ import annotations
 
@@ -28,23 +24,6 @@ def upserting(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
 
 
-def fold_into(
-    table: KeyedTable, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """``combine`` a batch's rows with the stored rows of their keys into one row per key.
-
-    The table records the last batch that it holds, so a batch that is run again is skipped.
-    """
-    last_batch = table.source_version
-    if last_batch == batch_id:
-        return
-    if last_batch is not None and last_batch > batch_id:
-        raise ValueError(f"{table.folder.path} is ahead of its stream. Was the checkpoint lost?")
-    if table.exists():
-        rows = rows.unionByName(table.read_matching(rows).select(*rows.columns))
-    table.upsert(combine(rows), assume_unique=True, source_version=batch_id)
-
-
 def for_new_reviews(
     reviews: DataFrame, columns: Sequence[str], handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -6,6 +6,7 @@ One business holds a third of the reviews, and so do the copies of one review.
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 
 POSITIVE = ["fresh", "fresh", "great", "cozy", "tender", "top-notch", "Warm", "deal ", "sharp", ""]
 NEGATIVE = ["cold", "slow", "slow", "rude", "bad", "stale", "over-cooked", "; a note", "sharp"]
@@ -20,6 +21,10 @@ _TAGS = [
     " Bars ", "", "italian", "Éclairs", "\tTabbed",
 ]
 _STATES = ["CA", "CA", "CA", "TX", "DC", "ca", " CA", "ON", "", None]
+_POSITIONS = [
+    (40.0, -75.0), (40.0, -75.0), (40.04, -75.0), (40.0, -75.0), (40.05, -75.0), (None, 0.0),
+    (40.0, -75.0), (float("nan"), 0.0), (91.0, 0.0),
+]
 _STARS = [1.0, 1.0, 1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 5.0, 5.0, 0.0, 2.5, 3.5, 10.0, None]
 _DAMAGED_LINES = ["", "  ", "null", "17", "[]", '"text"', "{}", "<p>busy</p>", "{'a': 1}"]
 _KEY_ONLY_LINES = [
@@ -34,6 +39,8 @@ _SKIPPED_TIME = datetime(2024, 3, 10, 2, 30)
 def odd_rows(seed=7):
     dice = random.Random(seed)
     businesses = [_business(dice, f"b{number}") for number in range(40)]
+    for business, (latitude, longitude) in zip(businesses, cycle(_POSITIONS)):
+        business.update(latitude=latitude, longitude=longitude)
     businesses[0].update(state="CA", categories="Restaurants, Thai")
     businesses += [
         {"business_id": f"chain{number}", "categories": f"Link {number}, Link {number + 1}"}

@@ -118,6 +118,17 @@ def test_scores_exclude_no_word(spark, example):
     }
 
 
+@pytest.mark.parametrize(
+    "job", [restaurants.restaurant_reviews, topics.review_topics, lexicon.review_lexicon_scores]
+)
+def test_json_lines_give_the_same_rows_as_parquet(spark, example, tmp_path, job):
+    for name, rows in (("businesses", BUSINESSES), ("reviews", REVIEWS)):
+        (tmp_path / f"{name}.json").write_text("\n".join(map(json.dumps, rows)))
+    for name, entries in WORD_LISTS.items():
+        (tmp_path / f"{name}.txt").write_text("\n".join(entries))
+    assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, example))
+
+
 def test_restaurants_get_a_unique_index(spark, odd_dir):
     selected = restaurants.us_restaurants(spark, odd_dir)
     assert_matches_sql(selected.drop("index"), odd_dir, US_RESTAURANTS_WITHOUT_INDEX)

@@ -134,9 +134,9 @@ def test_a_group_that_edits_empty_leaves_the_length_report(spark, tmp_path):
     restaurants = select_restaurants(table(spark, "businesses", [listing]))
     lengths = LengthReport(spark, tmp_path, restaurants)
     lengths.start_from(table(spark, "reviews", [review, review]))
-    assert_rows(lengths.report.read(), [(1.0, "Thai", 4.0)])
+    assert_rows(lengths.report.read(), [(1.0, "Thai", 1, 4.0)])
     for line_id, edit, expected in [
-        (1, {"stars": None, "text": "warm!!"}, [(None, "Thai", 4.0)]),
+        (1, {"stars": None, "text": "warm!!"}, [(None, "Thai", 1, 4.0)]),
         (2, {"business_id": "elsewhere"}, []),
     ]:
         delivery = lines(spark, json.dumps(review | edit), first_id=line_id)
@@ -168,3 +168,16 @@ def test_a_stopped_model_refresh_leaves_the_old_model(spark, odd_dir, tmp_path,
     compared = deliveries.sentiment_model_refresh(spark, odd_dir, tmp_path)
     assert_matches_sql(compared, odd_dir, deliveries_sql.SENTIMENT_MODEL_REFRESH)
     assert compared.where("model_name = 'stored'").first().train_rows == left_behind.training_rows
+
+
+def test_a_model_refresh_can_be_repeated_after_it_has_published(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    with (
+        stopping_at(monkeypatch, "sentiment_model", 2, after_publishing=True),
+        pytest.raises(Stopped),
+    ):
+        deliveries.sentiment_model_refresh(spark, odd_dir, tmp_path)
+    for _ in range(2):
+        compared = deliveries.sentiment_model_refresh(spark, odd_dir, tmp_path)
+        assert_matches_sql(compared, odd_dir, deliveries_sql.SENTIMENT_MODEL_REFRESH)

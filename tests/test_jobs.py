@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aftertaste.models.aspects import ASPECT_SEEDS
-from aftertaste.operators import joins
+from aftertaste.operators import joins, sizing
 from aftertaste.plans.catalog import jobs, summary
 from tests.support import assert_matches_sql, assert_rows, physical_plan
 
@@ -25,6 +25,15 @@ def _statement(name):
 STATED = [name for name in JOBS if _statement(name)]
 UNSTATED = [name for name in JOBS if name not in STATED]
 
+# These need only a few numbers or listed words of each text, so no text may reach a shuffle.
+TEXT_REDUCING = [
+    "restaurant_review_analysis", "search_cluster_publish", "text_length_report",
+    "top_positive_words", "top_negative_words", "review_topics", "review_lexicon_scores",
+    "top_words_by_cuisine", "customer_expectations", "business_praise_and_complaints",
+    "sentiment_train", "sentiment_predict", "stream_top_words", "stream_text_length",
+    "stream_daily_ratings",
+]
+
 # Spark moves a filter below the projection that feeds it by copying the expression. If one of these
 # turns up in a filter, every review or line is processed more than once.
 TEXT_WORK_IN_FILTER = re.compile(r"Filter [^\n]*((regexp_replace|lower)\(text|UDF\(|parseJson)")
@@ -55,6 +64,30 @@ def test_job_on_odd_rows(spark, odd_dir, written_plans, name):
         assert result.collect()
 
 
+@pytest.mark.parametrize("name", [*TEXT_REDUCING, "restaurant_reviews"])
+def test_main_job_with_too_many_restaurants_to_broadcast(
+    spark, odd_dir, large_data_plans, monkeypatch, name
+):
+    def shuffled(rows):
+        plan = rows._jdf.queryExecution().explainString(formatted)
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+    def record_and_write(writer, *args, **kwargs):
+        columns.update(shuffled(writer._df))
+        write(writer, *args, **kwargs)
+
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    columns, write = set(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(sizing, "_SMALLEST_SPLIT_BYTES", 0)
+    result = JOBS[name](spark, odd_dir)
+    columns |= shuffled(result)
+    assert columns and (name not in TEXT_REDUCING or not columns & {"text", "words"})
+    if name in STATED:
+        assert_matches_sql(result, odd_dir, _statement(name))
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement_when_nothing_is_broadcast(
@@ -73,7 +106,8 @@ def test_job_matches_its_statement_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", UNSTATED)
 def test_job_without_a_statement_runs_on_empty_tables(spark, empty_dir, name):
-    seeds = [(word, aspect, None, None) for aspect, words in ASPECT_SEEDS.items() for word in words]
+    seeds = [(word, aspect) for aspect, words in ASPECT_SEEDS.items() for word in words]
+    seeds = [(*seed, None, None, None) for seed in seeds]
     expected = {"approx_cuisine_reach": [("ALL", 0, 0, 0)], "aspect_vocabulary": seeds}
     assert_rows(JOBS[name](spark, empty_dir), expected.get(name, []))
 

@@ -4,6 +4,8 @@ All texts built here are made up for the tests.
 """
 
 import random
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,14 +14,15 @@ from pyspark.sql import functions as F
 from aftertaste.models.aspects import learn_aspect_words, split_sentences, summarize_aspects
 from aftertaste.models.cuisine import suggest_cuisines
 from aftertaste.models.features import Featurizer
-from aftertaste.models.linear import positive_probability, predict_stars
+from aftertaste.models.linear import NotConverged, Optimizer, positive_probability, predict_stars
+from aftertaste.models.recommendations import recommend
 from aftertaste.models.themes import discover_themes
 from aftertaste.operators.lexicon import Lexicon
 from aftertaste.plans import predictions, words
-from aftertaste.plans.common_sql import CUISINE, RESTAURANTS
+from aftertaste.plans.common_sql import CUISINE, DISTINCT_RESTAURANT_REVIEWS, RESTAURANTS
 from aftertaste.plans.sentiment_sql import LABELLED_SPLIT
 from aftertaste.sources.files import from_texts
-from tests.support import assert_matches_sql, assert_rows, run_sql, table
+from tests.support import assert_matches_sql, assert_rows, run_sql, session_settings, table
 
 
 def reviews_of(spark, texts_by_business):
@@ -76,6 +79,14 @@ def test_linear_models_with_nothing_to_learn_from(spark, training, probability,
         assert (row.probability, row.predicted_stars) == pytest.approx((probability, stars))
 
 
+@pytest.mark.parametrize("fit", [positive_probability, predict_stars])
+def test_a_fit_that_reaches_its_step_limit_fails(spark, fit):
+    rows = [("fresh soup", 1, 5.0), ("cold soup", 0, 1.0), ("fresh but cold bread", 1, 4.0)]
+    training = spark.createDataFrame(rows, "text string, label int, stars double").coalesce(1)
+    with pytest.raises(NotConverged):
+        fit(training, training, Featurizer(()), [0.1], Optimizer(max_steps=1))
+
+
 def test_suggested_cuisines_beat_the_commonest(spark, sample_dir):
     result = predictions.cuisine_from_reviews(spark, sample_dir)
     not_training = f"""
@@ -109,14 +120,33 @@ def test_planted_themes_are_found(spark, stop_words):
     ]
     reviews = reviews_of(spark, {"b": [*texts, "", "lovely", None]})
     themes = discover_themes(reviews, stop_words, themes=2, words_per_theme=3).collect()
-    found = {", ".join(sorted(row.leading_words.split(", "))): row.review_count for row in themes}
-    assert found == planted
+    leading = [", ".join(sorted((row.leading_words or "").split(", "))) for row in themes]
+    assert dict(zip(leading, (row.review_count for row in themes))) == planted | {"": 2}
     assert sum(row.review_share for row in themes) == pytest.approx(1)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        again = discover_themes(reviews.repartition(3), stop_words, themes=2, words_per_theme=3)
+    assert sorted(again.collect()) == sorted(themes)
+
+
+def test_a_theme_of_words_rarer_than_twenty_thousand_others_is_found(spark, stop_words):
+    dice = random.Random(4)
+
+    def texts(prefix, things, uses):
+        named = [f"the {prefix}{number}" for number in range(things)] * uses
+        dice.shuffle(named)
+        return [" ".join(named[start : start + 40]) for start in range(0, len(named), 40)]
+
+    reviews = reviews_of(spark, {"b": texts("common", 20_040, 5) + texts("rare", 10_000, 4)})
+    themes = discover_themes(reviews, stop_words, themes=2, words_per_theme=1).collect()
+    found = {row.leading_words.rstrip("0123456789"): row.review_count for row in themes}
+    assert found == {"common": 2505, "rare": 1000}
 
 
 def test_themes_of_the_sample_keep_food_and_service_apart(spark, sample_dir):
     themes = words.review_theme_discovery(spark, sample_dir).collect()
-    leading = [set(row.leading_words.split(", ")) for row in themes]
+    written = "SELECT count(DISTINCT review_id) FROM reviews WHERE text IS NOT NULL"
+    assert [(sum(row.review_count for row in themes),)] == run_sql(sample_dir, written)[1]
+    leading = [set(row.leading_words.split(", ")) for row in themes if row.leading_words]
     assert any({"food", "soup"} <= each and "service" not in each for each in leading)
     assert any({"service", "staff"} <= each and "food" not in each for each in leading)
 
@@ -143,7 +173,45 @@ def test_aspect_words_are_learned_from_their_company(spark, lexicon, stop_words)
     text = "The food and soup today, fresh. The waiter and host today. The price today."
     sentences = split_sentences(reviews_of(spark, {"b": [text] * 20}))
     learned = learn_aspect_words(sentences, lexicon, stop_words).dropna()
-    assert_rows(learned, [("soup", "food", 20, 3.0), ("host", "service", 20, 3.0)])
+    evidence = "sentences", 20, 3.0
+    assert_rows(learned, [("soup", "food", *evidence), ("host", "service", *evidence)])
+
+
+def test_every_aspect_of_the_sample_learns_fitting_words(spark, sample_dir):
+    learned = dict(words.aspect_vocabulary(spark, sample_dir).select("word", "aspect").collect())
+    assert learned.items() >= {
+        ("soup", "food"), ("tea", "drinks"), ("host", "service"), ("coupon", "price"),
+        ("patio", "ambience"), ("booking", "waiting"), ("driver", "delivery"),
+        ("entrance", "location"),
+    }
+
+
+def test_recommendations_beat_the_most_liked_restaurants(spark, sample_dir):
+    _, visits = run_sql(
+        sample_dir,
+        f"""SELECT user_id, business_id, stars > 3, md5('1234:' || review_id) < '8'
+            FROM {DISTINCT_RESTAURANT_REVIEWS} WHERE user_id IS NOT NULL""",
+    )
+    seen = {(user, business) for user, business, _, trains in visits if trains}
+    wanted = {(user, business) for user, business, liked, trains in visits if liked and not trains}
+    likes = Counter(business for _, business, liked, trains in visits if liked and trains)
+    most_liked = sorted(likes, key=lambda business: (-likes[business], business))
+    users = {user for user, _ in seen}
+    unseen = ([(user, each) for each in most_liked if (user, each) not in seen] for user in users)
+    plain_hits = sum(len(wanted.intersection(pairs[:10])) for pairs in unseen)
+
+    found = predictions.restaurant_recommendations(spark, sample_dir).collect()
+    pairs = {(user, business) for user, business, _ in found}
+    assert len(pairs) == len(found) and not pairs & seen
+    assert sorted((user, rank) for user, _, rank in found) == sorted(product(users, range(1, 11)))
+    assert len(pairs & wanted) >= 1.1 * plain_hits
+
+
+def test_a_reviewer_of_nearly_everything_gets_the_rest(spark):
+    listings = [{"business_id": str(number), "state": "CA"} for number in range(30)]
+    visits = [{"user_id": "u", "business_id": str(number)} for number in range(28)]
+    found = recommend(table(spark, "businesses", listings), table(spark, "reviews", visits * 2))
+    assert_rows(found, [("u", "28", 1), ("u", "29", 2)])
 
 
 def test_aspect_summary_covers_restaurants_only(spark, odd_dir):

@@ -48,6 +48,24 @@ def test_sharded_join_spreads_a_hot_key_over_tasks(spark, skewed, names, large_d
     assert sum(per_task.values()) == 600 and max(per_task.values()) <= 150
 
 
+def test_a_left_join_spreads_null_keys_over_tasks(spark, skewed, names, large_data_plans):
+    half_null = skewed.selectExpr("nullif(key, 0) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = joins.sharded_join(half_null, names, ["key"], "left")
+        per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert sum(per_task.values()) == 1200 and max(per_task.values()) <= 200
+
+
+def test_a_table_that_is_laid_out_is_not_shuffled_again(skewed, names, large_data_plans):
+    def count(rows, by):
+        return rows.groupBy(by).count().select("count", by)
+
+    with joins.laid_out(names, "key", 4) as kept:
+        counts = joins.reduce_and_join(skewed, kept, "key", count)
+        assert physical_plan(counts).count("ENSURE_REQUIREMENTS") == 1
+        assert_rows(counts, count(skewed.join(names, "key"), "name").collect())
+
+
 def test_lookup_join_broadcasts_only_within_the_limit(skewed, names, large_data_plans):
     within = joins.lookup_join(skewed, names, ["key"], broadcast_limit=10**6)
     beyond = joins.lookup_join(skewed, names, ["key"], broadcast_limit=10)

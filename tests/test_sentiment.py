@@ -1,13 +1,16 @@
 """The sentiment classifier against MLlib and worked examples. The texts are made up."""
 
+import json
+
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 
+from aftertaste.models.export import export_classifier
 from aftertaste.models.features import Featurizer, labelled, split_in_half
 from aftertaste.models.sentiment import SentimentModel
-from aftertaste.plans.sentiment import predict_texts
+from aftertaste.plans.sentiment import predict_texts, train_from_files
 from aftertaste.sources.files import from_texts
 from aftertaste.sources.tables import Tables
 from tests.support import assert_rows, physical_plan, rows_of
@@ -122,3 +125,32 @@ def test_halves_are_disjoint_and_complete(spark, key):
     training, test = (rows_of(half) for half in split_in_half(rows, key))
     assert sorted(training + test) == rows_of(rows)
     assert 160 < len(training) < 240
+
+
+def test_reviews_without_ids_train_a_real_model(spark, tmp_path):
+    opinions = [(5, "good"), (1, "awful")] * 20
+    lines = [{"stars": stars, "text": f"{word} {at}"} for at, (stars, word) in enumerate(opinions)]
+    (tmp_path / "reviews.json").write_text("\n".join(map(json.dumps, [*lines, {"stars": 3}])))
+    model_path = str(tmp_path / "model")
+    report = train_from_files(spark, str(tmp_path / "reviews.json"), model_path).first()
+    assert report.train_rows > 0 and report.train_rows + report.test_rows == 40
+    assert report.skipped_rows == 1
+    scored = predict_texts(spark, model_path, ["good", "awful"])
+    assert [row[-1] for row in rows_of(scored)] == [1.0, 0.0]
+
+
+def test_an_exported_model_replaces_the_last_and_loads_in_plain_spark(spark, tmp_path):
+    def export(path, good, bad):
+        rows = [(stars, f"{word} {at}") for at in range(9) for stars, word in (good, bad)]
+        reviews = spark.createDataFrame(rows, "stars int, text string").coalesce(1)
+        return export_classifier(reviews, path, Featurizer((), 1024))
+
+    one_sided = export(tmp_path / "model", (5, "hot"), (4, "cold"))
+    assert {row.prediction for row in one_sided.collect()} == {None}
+    assert not (tmp_path / "model").exists()
+    export(tmp_path / "model", (5, "hot"), (1, "cold"))
+    export(tmp_path / "model", (5, "cold"), (1, "hot"))
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(from_texts(spark, ["COLD"]))
+    assert scored.first().prediction == 1.0
+    with pytest.raises(FileExistsError):
+        export(tmp_path, (5, "cold"), (1, "hot"))

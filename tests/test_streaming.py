@@ -6,15 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from aftertaste.plans import streams, streams_sql
+from aftertaste.plans import analysis, analysis_sql, streams, streams_sql
 from aftertaste.plans.sentiment import saved_model
-from aftertaste.sinks.keyed_table import KeyedTable
+from aftertaste.sinks.folded_table import FoldedTable
 from aftertaste.sources import schemas
 from aftertaste.sources.tables import Tables
 from aftertaste.streaming.replay import replay
 from aftertaste.streaming.reviews import complaint_bursts, keep_complaint_bursts
 from aftertaste.streaming.runner import StreamTarget
-from aftertaste.streaming.state import fold_into
 from tests.support import arrow_table, assert_matches_sql, assert_rows, stopping_at
 
 
@@ -52,10 +51,33 @@ def test_predictions_are_not_repeated_after_a_lost_checkpoint_commit(spark, odd_
 
 
 def test_a_table_that_is_ahead_of_its_stream_is_not_added_to(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"])
-    fold_into(table, spark.range(1), 5, lambda rows: rows.distinct())
+    table = FoldedTable(spark, tmp_path, lambda rows: rows.distinct())
+    table.add(spark.range(1), 5)
     with pytest.raises(ValueError, match="ahead of its stream"):
-        fold_into(table, spark.range(1), 0, lambda rows: rows.distinct())
+        table.add(spark.range(1), 0)
+
+
+def test_a_batch_reads_stored_rows_only_to_merge_parts_of_equal_rank(spark, tmp_path):
+    parts_read = []
+
+    def summed(rows):
+        parts_read.append(len({file.rpartition("/")[0] for file in rows.inputFiles()}))
+        return rows.groupBy("key").sum("n").toDF("key", "n")
+
+    table = FoldedTable(spark, tmp_path, summed, fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        table.add(spark.range(4, numPartitions=1).selectExpr("id % 2 AS key", "id AS n"), batch_id)
+    assert parts_read == [0, 0, 2, 0, 0, 2, 2, 0]
+    assert len(table.folder.latest().parts) == 2
+    assert_rows(table.read(), [(0, 10), (1, 20)])
+
+
+def test_the_batch_report_and_the_stream_take_turns_on_one_folder(spark, odd_dir, tmp_path):
+    analysis.text_length_report(spark, odd_dir, tmp_path, cuisines=["Thai"])
+    streamed = streams.stream_text_length(spark, odd_dir, tmp_path)
+    assert_matches_sql(streamed, odd_dir, streams_sql.STREAM_TEXT_LENGTH)
+    published = analysis.restaurant_review_analysis(spark, odd_dir, tmp_path)
+    assert_matches_sql(published, odd_dir, analysis_sql.RESTAURANT_REVIEW_ANALYSIS)
 
 
 def test_a_late_review_joins_two_published_bursts(spark, tmp_path):

@@ -1,11 +1,13 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from aftertaste.folders import Folder
-from aftertaste.workspace import materialize, scratch_folder
+from aftertaste.workspace import materialize, scratch_folder, temporary_tables
 
 
 def session_like(spark, master, checkpoint_dir):
@@ -36,3 +38,16 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
 def test_materialized_rows_come_from_files(spark):
     stored = materialize(spark.range(5))
     assert stored.inputFiles() and sorted(row.id for row in stored.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_temporary_tables_go_when_their_block_ends(spark):
+    with temporary_tables(spark) as store:
+        [file] = store(spark.range(5, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+
+
+def test_only_the_creator_of_a_folder_may_remove_it(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).release()
+    assert tmp_path.exists()
