@@ -78,7 +78,7 @@ def _merge_equal_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame, Dat
     copied = store(originals.where("n > 1").selectExpr("fingerprint", "n", "doc_id AS root"))
     nodes = sketches.selectExpr("fingerprint", "doc_id AS node")
     copies = lookup_join(nodes, copied, ["fingerprint"], key_rows="n")
-    return originals, copies.where("node != root").select("node", "root")
+    return originals, copies.where("node != root").select("node", "root").distinct()
 
 
 def _candidates(sketches: DataFrame, texts: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
