@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ _QUOTATION_WORDS = 20
 _TERM_PRECISION = 0.9
 _TERM_RATE = 0.002
 
-# The chance that a word is a spelling of a term, for each edit between them.
+# The chance that a word is a spelling of a term, for each edit between them, if no count says more.
 _CHANCE_PER_EDIT = 0.6
 
 
@@ -55,27 +57,26 @@ def log_odds_of_term(toxic, clean, toxic_rate: float, prior: float = _TERM_RATE)
     return for_it - against_it + math.log(prior / (1 - prior))
 
 
-def allowed_edits(term: str) -> int:
-    return 0 if len(term) < 4 else 1 if len(term) < 8 else 2
+def fuzzy_trie(terms: Iterable[str]) -> FuzzyTrie:
+    """Allows one edit from four letters on, and two from eight."""
+    return FuzzyTrie({term: min(len(term) // 4, 2) for term in terms})
 
 
 class Lexicon:
     """Weighs words from 0 to 1. ``counts`` has the toxic and the clean texts of some words.
 
     A word is a term if it is one of ``seed_terms`` or its counts make that more likely than not. A
-    word near a term starts from that term's weight, and its own counts then confirm or clear it.
+    word near a term starts from that term's weight, lessened if the term has many innocent
+    neighbours. Its own counts then confirm or clear it.
     """
 
     def __init__(
         self, counts: Mapping[str, tuple[int, int]], toxic_rate: float, seed_terms: Sequence[str]
     ):
-        self._counts = counts
         self._toxic_rate = toxic_rate
         self._seed_terms = seed_terms
-        learned = {word: self._weight(word, _TERM_RATE) for word in counts}
-        self.terms = {word: weight for word, weight in learned.items() if weight >= 0.5}
-        self.terms.update(dict.fromkeys(seed_terms, 1.0))
-        self._trie = FuzzyTrie({term: allowed_edits(term) for term in self.terms})
+        self._choose_terms(counts)
+        self._spelling_chances = self._rate_neighbours()
 
     def without_one_text(self, is_toxic: bool) -> Lexicon:
         """The lexicon as a training text would meet it if it had not been counted itself."""
@@ -83,7 +84,9 @@ class Lexicon:
             word: (max(toxic - 1, 0), clean) if is_toxic else (toxic, max(clean - 1, 0))
             for word, (toxic, clean) in self._counts.items()
         }
-        return Lexicon(counts, self._toxic_rate, self._seed_terms)
+        lexicon = copy.copy(self)
+        lexicon._choose_terms(counts)
+        return lexicon
 
     def evidence(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Each text's ``words``, and the summed weight of its hits of each kind in ``EVIDENCE``.
@@ -97,7 +100,7 @@ class Lexicon:
         for at, word in enumerate(tokens.vocabulary.to_numpy(zero_copy_only=False)):
             if matches := self._trie.matches(word):
                 is_term[at] = word in self.terms
-                prior = max(self.terms[term] * _CHANCE_PER_EDIT**edits for term, edits in matches)
+                prior = max(self._spelling_prior(*match) for match in matches)
                 weights[at] = self.terms[word] if is_term[at] else self._weight(word, prior)
         hits = np.flatnonzero((weights > 0)[tokens.ids])
         bounds = offsets(tokens.counts)
@@ -109,6 +112,27 @@ class Lexicon:
         sums = {name: np.bincount(text, weight * kind, len(texts)) for name, kind in kinds.items()}
         return {"words": tokens.counts, **{name: 1.0 * each for name, each in sums.items()}}
 
+    def _choose_terms(self, counts: Mapping[str, tuple[int, int]]) -> None:
+        self._counts = counts
+        learned = {word: self._weight(word, _TERM_RATE) for word in counts}
+        self.terms = {word: weight for word, weight in learned.items() if weight >= 0.5}
+        self.terms.update(dict.fromkeys(self._seed_terms, 1.0))
+        self._trie = fuzzy_trie(self.terms)
+
+    def _rate_neighbours(self) -> dict[str, float]:
+        """The share of each term's counted neighbours that are toxic beyond the usual rate."""
+        trie, leanings = fuzzy_trie(self.terms), defaultdict(lambda: [_CHANCE_PER_EDIT])
+        for word, (toxic, clean) in self._counts.items():
+            leaning = (toxic / (toxic + clean) - self._toxic_rate) / (1 - self._toxic_rate)
+            for term, edits in trie.matches(word):
+                if edits:
+                    leanings[term].append(leaning)
+        return {term: max(math.fsum(each) / len(each), 1e-3) for term, each in leanings.items()}
+
+    def _spelling_prior(self, term: str, edits: int) -> float:
+        chance = self._spelling_chances.get(term, _CHANCE_PER_EDIT)
+        return self.terms[term] * chance**edits
+
     def _weight(self, word: str, prior: float) -> float:
         log_odds = log_odds_of_term(*self._counts.get(word, (0, 0)), self._toxic_rate, prior)
         return (1 + math.tanh(log_odds / 2)) / 2

@@ -18,15 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import changes, lexical_order, owners
-from aftertaste.llm.fuzzy_trie import FuzzyTrie
 from aftertaste.llm.tokens import string_hashes, text_function, text_slices
-from aftertaste.llm.toxic_terms import (
-    EVIDENCE,
-    Lexicon,
-    allowed_edits,
-    log_odds_of_term,
-    split_words,
-)
+from aftertaste.llm.toxic_terms import EVIDENCE, Lexicon, fuzzy_trie, log_odds_of_term, split_words
 from aftertaste.workspace import temporary_tables
 
 # The weights before any label is seen: a constant, each kind of evidence, and the density of hits.
@@ -143,7 +136,7 @@ def _suspect_words(
     log_odds = log_odds_of_term(F.col("toxic"), clean, toxic_rate)
     terms = counts.where(log_odds >= 0).orderBy(log_odds.desc(), "word").limit(max_terms).collect()
     listed = [*seed_terms, *(term.word for term in terms)]
-    trie = FuzzyTrie({term: allowed_edits(term) for term in listed})
+    trie = fuzzy_trie(listed)
 
     def resembles(words: pa.Array) -> dict[str, np.ndarray]:
         words = words.to_numpy(zero_copy_only=False)
