@@ -2,13 +2,15 @@
 
 The model is a folder of compact Elias-Fano tries of bounded size, and their number grows with the
 corpus. A trigram belongs to the shard that its last two words hash to, which spreads frequent words
-over all shards. A block of texts sends each of its different trigrams once, in one compressed
-parcel per shard, to be counted or to be scored. No process ever holds the whole model.
+over all shards. The trigrams of a frequent pair of words are spread by their first word as well.
+
+A block of texts sends each of its different trigrams once, in one compressed parcel per shard, to
+be counted or to be scored. No process ever holds the whole model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.folders import Folder
 from aftertaste.llm.arrays import changes, lexical_order, pack, run_sums, scramble, unpack
-from aftertaste.llm.trigram_trie import Smoothing, TrigramTrie, write_trie
+from aftertaste.llm.trigram_trie import FrequentPairs, Smoothing, TrigramTrie, write_trie
 from aftertaste.llm.vocabulary import Vocabulary, split_into_blocks
 from aftertaste.workspace import materialize, scratch_folder, session_settings, temporary_tables
 
@@ -30,6 +32,11 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 _SCORE_STEPS = 256
 _SCORE_FLOOR = 128
 
+# A pair of words is spread over the shards if it would fill this share of one. Every task gets the
+# list of these pairs, so it holds only the most frequent. Any other stays whole in its shard.
+_FREQUENT_SHARE = 0.1
+_MAX_FREQUENT_PAIRS = 2**20
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -118,7 +125,7 @@ def fit_language_model(
         shards = _Shards(
             Folder(spark, scratch_folder(spark)).uri,
             vocabulary.unigrams.tokens // settings.shard_tokens + 1,
-            Smoothing(vocabulary.unigrams, settings.smoothing),
+            Smoothing(vocabulary.unigrams, _frequent_pairs(corpus, settings), settings.smoothing),
         )
         # An empty parcel for each shard has its file written even if no trigram belongs to it.
         nothing = F.lit(pack(*np.zeros((4, 0), int))).alias("trigrams")
@@ -129,6 +136,48 @@ def fit_language_model(
     return LanguageModel(vocabulary, shards, corpus, settings)
 
 
+def _frequent_pairs(corpus: DataFrame, settings: ModelSettings) -> FrequentPairs:
+    """Find the frequent pairs from the blocks in which they stand out, then count them in all."""
+    least = _FREQUENT_SHARE * settings.shard_tokens
+    least_in_block = least / 2 / max(corpus.count(), 1)
+    found = _pair_counts(corpus, lambda _, counts: counts > max(least_in_block, 1))
+    found = found.where(F.col("uses") >= least / 2).orderBy(F.desc("uses"), "key")
+    keys = np.sort(found.limit(_MAX_FREQUENT_PAIRS).toArrow()["key"].to_numpy())
+    listed = FrequentPairs(keys, np.ones(len(keys), np.int64))
+    if not len(keys):
+        return listed
+    counts = _pair_counts(corpus, lambda pairs, _: listed.count(pairs) > 0).toArrow()
+    return FrequentPairs(keys, counts.sort_by("key")["uses"].to_numpy())
+
+
+def _pair_counts(corpus: DataFrame, wanted: Callable[..., np.ndarray]) -> DataFrame:
+    """Sum the training uses of the pairs that ``wanted(keys, counts)`` picks from each block."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in _block_tokens(batches, for_training=True):
+            keys = np.sort(FrequentPairs.key(np.roll(tokens, 1), tokens))
+            firsts = np.flatnonzero(changes(keys))
+            keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
+            picked = wanted(keys, counts)
+            yield pa.record_batch({"key": keys[picked], "uses": counts[picked]})
+
+    pairs = corpus.mapInArrow(count, "key long, uses long")
+    return pairs.groupBy("key").agg(F.sum("uses").alias("uses"))
+
+
+def _block_tokens(
+    batches: Iterator[pa.RecordBatch], for_training: bool
+) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
+    """The id and the tokens of each block that has any."""
+    for block in (row for batch in batches for row in batch.to_struct_array()):
+        tokens = unpack(block["tokens"].as_py())[0]
+        if for_training:
+            trains = block["trains"].values.to_numpy(zero_copy_only=False)
+            tokens = tokens[np.repeat(trains, block["lengths"].values.to_numpy())]
+        if len(tokens):
+            yield block["block"], tokens
+
+
 class _Trigrams:
     """The different trigrams of a run of texts, in order of shard, word and the words before it.
 
@@ -139,7 +188,10 @@ class _Trigrams:
         end = shards.smoothing.unigrams.end_id
         previous = np.roll(tokens, 1)
         earlier = np.where(previous == end, previous, np.roll(tokens, 2))
-        shard = scramble((tokens.astype(np.uint64) << 32) + previous) % shards.count
+        keys = FrequentPairs.key(previous, tokens)
+        spread = np.flatnonzero(shards.smoothing.frequent.count(keys))
+        keys[spread] ^= scramble(earlier[spread]).view(np.int64)
+        shard = (scramble(keys) % shards.count).astype(np.uint32)
         self._order = lexical_order(shard, tokens, previous, earlier)
         columns = [column[self._order] for column in (tokens, previous, earlier)]
         firsts = np.flatnonzero(changes(*columns))
@@ -162,19 +214,12 @@ def _parcels(blocks: DataFrame, shards: _Shards, for_training: bool) -> DataFram
 def _deal(
     shards: _Shards, for_training: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_struct_array()):
-        tokens = unpack(block["tokens"].as_py())[0]
-        if for_training:
-            trains = block["trains"].values.to_numpy(zero_copy_only=False)
-            tokens = tokens[np.repeat(trains, block["lengths"].values.to_numpy())]
-        if not len(tokens):
-            continue
+    for block, tokens in _block_tokens(batches, for_training):
         trigrams = _Trigrams(tokens, shards)
         columns = [*trigrams.columns, trigrams.uses] if for_training else trigrams.columns
         starts = np.flatnonzero(changes(trigrams.shard))
         parcels = [pack(*part) for part in zip(*(np.split(each, starts[1:]) for each in columns))]
-        sender = pa.repeat(block["block"], len(starts))
-        addresses = {"block": sender, "shard": trigrams.shard[starts]}
+        addresses = {"block": pa.repeat(block, len(starts)), "shard": trigrams.shard[starts]}
         yield pa.record_batch({**addresses, "trigrams": parcels})
 
 

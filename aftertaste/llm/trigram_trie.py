@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from aftertaste.llm.arrays import changes, lexical_order
+from aftertaste.llm.arrays import changes, lexical_order, scramble
 from aftertaste.llm.elias_fano import TrieLevel
 
 _CODES = 256
@@ -56,16 +56,41 @@ class Unigrams:
         return (counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
 
+@dataclass(frozen=True)
+class FrequentPairs:
+    """The sorted ``keys`` and whole ``counts`` of the bigrams that are spread over all shards."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def key(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return (scramble(previous) + word.astype(np.uint64)).view(np.int64)
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """0 for any other bigram."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        places = np.searchsorted(self.keys[:-1], keys)
+        return self.counts[places] * (self.keys[places] == keys)
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """A context's prior is ``strength`` times the different words expected after it."""
 
     unigrams: Unigrams
+    frequent: FrequentPairs
     strength: float
 
-    def bigram_probability(self, uses, previous_count: np.ndarray, count: np.ndarray) -> np.ndarray:
-        prior = self._prior(previous_count)
-        return (uses + prior * self.unigrams.probability(count)) / (previous_count + prior)
+    def bigrams(self, previous: np.ndarray, word: np.ndarray, uses=0) -> tuple[np.ndarray, ...]:
+        """The probability of bigrams with ``uses`` in a shard, and their factor as a context."""
+        uses = np.maximum(uses, self.frequent.count(self.frequent.key(previous, word)))
+        previous_count, count = self.unigrams.count(previous), self.unigrams.count(word)
+        prior, own_prior = self._prior(previous_count), self.pair_prior(previous_count, count)
+        probability = (uses + prior * self.unigrams.probability(count)) / (previous_count + prior)
+        backoff = np.where(word == self.unigrams.end_id, 1, own_prior / (uses + own_prior))
+        return probability, backoff
 
     def pair_prior(self, first_count: np.ndarray, second_count: np.ndarray) -> np.ndarray:
         return self._prior(first_count * second_count / max(self.unigrams.tokens, 1))
@@ -91,13 +116,10 @@ def write_trie(uri: str, smoothing: Smoothing, trigrams: np.ndarray) -> None:
         above, parents = parents[firsts], np.cumsum(is_new, dtype=np.int32) - 1
 
     unigrams, (_, pairs, triples) = smoothing.unigrams, nodes
-    count, previous_count = unigrams.count(word[pairs]), unigrams.count(previous[pairs])
     pair_uses = np.add.reduceat(uses, pairs, dtype=float)
-    probability = smoothing.bigram_probability(pair_uses, previous_count, count)
-    prior = smoothing.pair_prior(previous_count, count)
-    backoff = np.where(word[pairs] == unigrams.end_id, 1, prior / (pair_uses + prior))
-    context_prior = smoothing.pair_prior(unigrams.count(earlier[triples]), previous_count[above])
-    boost = np.add.reduceat(uses, triples, dtype=float) / context_prior
+    probability, backoff = smoothing.bigrams(previous[pairs], word[pairs], pair_uses)
+    context_counts = unigrams.count(earlier[triples]), unigrams.count(previous[pairs])[above]
+    boost = np.add.reduceat(uses, triples, dtype=float) / smoothing.pair_prior(*context_counts)
     boost[previous[triples] == unigrams.end_id] = 0
     weights = {"bigram": probability, "backoff": backoff, "trigram": probability[above] + boost}
     for name, values in weights.items():
@@ -138,11 +160,12 @@ class TrigramTrie:
         pairs = self._levels[1].find(singles[single], previous)
         triples = self._levels[2].find(pairs[pair], earlier)
 
-        bigram, unseen = self._weights("bigram", pairs), pairs < 0
-        counts = map(self._smoothing.unigrams.count, (previous[unseen], word[single[unseen]]))
-        bigram[unseen] = np.log10(self._smoothing.bigram_probability(0, *counts))
+        bigram, backoff = self._weights("bigram", pairs), self._weights("backoff", pairs)
+        absent = np.flatnonzero(pairs < 0)
+        computed = self._smoothing.bigrams(previous[absent], word[single[absent]])
+        bigram[absent], backoff[absent] = np.log10(computed)
         longest = np.where(triples < 0, bigram[pair], self._weights("trigram", triples))
-        return longest + self._weights("backoff", pairs)[pair]
+        return longest + backoff[pair]
 
     def _weights(self, name: str, nodes: np.ndarray) -> np.ndarray:
         """The stored weight of each node, and 0 for -1."""

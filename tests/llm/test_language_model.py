@@ -52,7 +52,7 @@ def plain(rows):
 
 @pytest.fixture(scope="module")
 def model(spark, rows):
-    settings = ModelSettings(shard_tokens=2000, block_bytes=4000)
+    settings = ModelSettings(shard_tokens=500, block_bytes=4000)
     return fit_language_model(documents(spark, rows), F.col("doc_id") % 4 != 0, settings)
 
 
@@ -70,7 +70,7 @@ def assert_scored_like(plain, found, rows):
 
 def test_scores_equal_the_plain_model_up_to_quantisation(model, plain, rows):
     found = model.score().collect()
-    assert model.shards.count > 10
+    assert model.shards.count > 10 and len(model.shards.smoothing.frequent.keys) > 10
     assert_scored_like(plain, found, rows)
     held_out = [row for row in found if not row.trained and row.n_tokens == 38]
     assert sum(row.score for row in held_out) > 0.8 * sum(row.base_score for row in held_out)
