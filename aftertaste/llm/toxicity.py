@@ -22,9 +22,9 @@ from aftertaste.llm.tokens import string_hashes, text_function, text_slices
 from aftertaste.llm.toxic_terms import EVIDENCE, Lexicon, fuzzy_trie, log_odds_of_term, split_words
 from aftertaste.workspace import temporary_tables
 
-# The weights before any label is seen: a constant, each kind of evidence, and the density of hits.
-# They stay in force for a kind of hit that the labelled texts do not show.
-_PRIOR_WEIGHTS = np.array([-4.0, 3.0, 3.0, 3.0, 0.5, 1.5])
+# The weights before any label is seen: a constant, the unquoted hits and their density, and what
+# misspelled, aimed and quoted hits add. They stay in force for what the labelled texts do not show.
+_PRIOR_WEIGHTS = np.array([-4.0, 3.0, 1.5, 0.0, 3.0, 0.5])
 
 _EVIDENCE_FIELDS = ", ".join(f"{name} double" for name in EVIDENCE)
 
@@ -161,9 +161,9 @@ def _held_out_evidence(
 
 
 def _features(evidence: dict[str, np.ndarray]) -> np.ndarray:
-    hits_per_200_words = 200 * (evidence["exact"] + evidence["misspelled"])
-    hits_per_200_words /= evidence["words"] + 20
-    amounts = np.log1p([*(evidence[name] for name in EVIDENCE), hits_per_200_words])
+    exact, misspelled, aimed, quoted = (evidence[name] for name in EVIDENCE)
+    hits_per_200_words = 200 * (exact + misspelled) / (evidence["words"] + 20)
+    amounts = np.log1p([exact + misspelled, hits_per_200_words, misspelled, aimed, quoted])
     return np.vstack([np.ones(amounts.shape[1]), amounts]).T
 
 
