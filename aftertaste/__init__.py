@@ -8,4 +8,5 @@
 ``streaming``    jobs that keep published results current as rows arrive
 ``sinks``        keyed tables, JSON documents and search indexes
 ``plans``        ready-made jobs over a folder of tables
+``llm``          optional: preparing a text corpus for the training of language models
 """
