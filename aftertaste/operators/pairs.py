@@ -1,13 +1,10 @@
-"""Things that occur together: pairs within one row, and the groups that such pairs link up."""
+"""Things that occur together: the pairs within one row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.operators.joins import lookup_join
-from aftertaste.workspace import materialize
-
 # One task pairs at most this many elements of an array with those that follow them.
 _BLOCK = 64
 
@@ -25,41 +22,3 @@ def pairs_within_row(rows: DataFrame, items: str, first: str, second: str) -> Da
     heads = dealt.select("*", F.posexplode(F.slice(items, 1, _BLOCK)).alias("_index", first))
     later_items = F.slice(items, F.col("_index") + 2, F.size(items))
     return heads.withColumn(second, F.explode(later_items)).drop(items, "_start", "_index")
-
-
-def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
-    """Give each linked ``node`` the ``root``, the least node, of its component. Roots have no row.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). They never add to the number of links, and shorten a chain
-    geometrically rather than one link at a time.
-    """
-    oriented = links.where(F.col(first) != F.col(second)).select(
-        F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
-    )
-    edges = materialize(oriented.distinct())
-    while not _is_settled(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point the greater neighbours of each node at the least node that it is linked to."""
-    least = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    hops = lookup_join(edges.withColumnRenamed("root", "via"), least, ["via"], "left")
-    return hops.select("node", F.coalesce("least", "via").alias("root")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its lesser neighbours at the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    linked = lookup_join(edges, least, ["node"])
-    return linked.select(moved.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node points at one root, and no root points on to another."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
-    roles = F.count_if(F.col("is_root") == 0) + F.max("is_root")
-    return ends.groupBy("end").agg(roles.alias("roles")).where(F.col("roles") > 1).isEmpty()

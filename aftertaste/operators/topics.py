@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.functions.listings import topics
+from aftertaste.operators.components import connected_components
 from aftertaste.operators.joins import lookup_join
 from aftertaste.operators.keys import sum_per_key
 from aftertaste.operators.ordering import number_rows
-from aftertaste.operators.pairs import connected_components, pairs_within_row
+from aftertaste.operators.pairs import pairs_within_row
 from aftertaste.operators.restaurants import with_review_totals
-from aftertaste.workspace import materialize
+from aftertaste.workspace import materialize, temporary_tables
 
 _TOTALS = ("business_count", "review_count", "star_count", "star_sum")
 
@@ -48,7 +49,9 @@ def group_into_families(
     sets = materialize(_topic_sets(businesses, reviews))
     members = sets.withColumn("topic", F.explode("topics"))
     sizes = materialize(members.groupBy("topic").agg(F.sum("business_count").alias("listings")))
-    roots = connected_components(_links(sets, sizes, min_overlap), "topic_a", "topic_b")
+    links = _links(sets, sizes, min_overlap).selectExpr("topic_a AS a", "topic_b AS b")
+    with temporary_tables(links.sparkSession) as store:
+        roots = materialize(connected_components(links, store))
     rooted = sizes.join(roots.withColumnRenamed("node", "topic"), "topic", "left")
     families = materialize(rooted.select("topic", F.coalesce("root", "topic").alias("family")))
 

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The names of the fields go to the driver. More than this means that values are used as names.
+# Each field becomes a column. More than this means that values are used as names.
 MAX_FIELDS = 10_000
 
 # Types of VARIANT values that a column cannot have, and the types that stand in for them.

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftertaste.operators import joins
+from aftertaste.operators.components import connected_components
 from aftertaste.operators.keys import latest_per_key
 from aftertaste.operators.ordering import number_rows, running_means
-from aftertaste.operators.pairs import connected_components, pairs_within_row
+from aftertaste.operators.pairs import pairs_within_row
 from aftertaste.operators.sizing import partitions_for, spread
+from aftertaste.workspace import materialize
 from tests.support import assert_rows, physical_plan, session_settings
 
 
@@ -141,5 +143,5 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     links = [*zip(chain, chain[1:]), *[(299, leaf) for leaf in range(200, 299)]]
     links += [(300, 301), (301, 302), (302, 300), (301, 300), (400, 400)]
     expected = [(node, 0) for node in range(1, 150)] + [(node, 200) for node in range(201, 300)]
-    found = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")
+    found = connected_components(spark.createDataFrame(links, "a int, b int"), materialize)
     assert_rows(found, [*expected, (301, 300), (302, 300)])
