@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import run_sums
-from aftertaste.llm.components import chained, connected_components, relabelled
 from aftertaste.llm.minhash import MinHash
 from aftertaste.llm.rows import by_ids
+from aftertaste.operators.components import chained, connected_components, relabelled
 from aftertaste.operators.joins import lookup_join
 from aftertaste.workspace import Store, materialize, temporary_tables
 
