@@ -28,6 +28,11 @@ from aftertaste.workspace import materialize, temporary_tables
 # Cutoffs are multiples of one over this, which bounds a stratum's histogram.
 _STEPS = 500
 
+# Several rules tend to catch the same bad documents while each loses good ones of its own. A rule
+# therefore counts a good example as lost from this share of its cutoff on, and weighs it so high.
+_MARGIN = 0.8
+_COST_OF_LOSS = 10
+
 
 @dataclass(frozen=True)
 class QualityPolicy:
@@ -134,7 +139,8 @@ def _safe_cutoffs(histogram: pa.Table, risk: float, chance: float) -> list[int]:
     for rule in range(len(SIGNALS)):
         share = len(range(rule, allowance, len(SIGNALS)))
         lost, caught = (counts[rule].sum() - counts[rule].cumsum() for counts in (good, bad))
-        gain = np.where(lost < share, caught - lost, 0)
+        endangered = lost[(_MARGIN * np.arange(_STEPS + 1)).astype(int)]
+        gain = np.where(lost < share, caught - _COST_OF_LOSS * endangered, 0)
         best = np.flatnonzero(gain == gain.max())
         cutoffs.append(int(best[len(best) // 2]) if gain.max() > 0 else _STEPS)
     return cutoffs

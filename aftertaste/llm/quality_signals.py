@@ -24,6 +24,9 @@ from aftertaste.llm.tokens import Tokens, text_function
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
+# The mean word length at which the signal for long words reaches 1.
+_LONG_WORD = 50
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Each signal runs from 0 to 1, and more is worse. Those listed first get a cutoff first.
@@ -66,7 +69,7 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "stutter": (run_sums(~changes(tokens.ids, owners(words)), words), words),
         "digits": (_characters(tokens, string.digits), chars),
         "short_words": (words, chars),
-        "long_words": (chars - words, chars),
+        "long_words": (np.minimum(chars, _LONG_WORD * words), _LONG_WORD * words),
     }
     counts = dict(zip(COUNTS, (words, chars, symbols, duplicate_lines, repeated)))
     signals = {name: shares[name][0] / np.maximum(shares[name][1], 1) for name in SIGNALS}
