@@ -29,8 +29,8 @@ from aftertaste.workspace import materialize, scratch_folder, session_settings,
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Scores travel as positive integers: in steps of one over this, from minus the floor.
-_SCORE_STEPS = 256
-_SCORE_FLOOR = 128
+_SCORE_STEPS = 1024
+_SCORE_FLOOR = 48
 
 # A pair of words is spread over the shards if it would fill this share of one. Every task gets the
 # list of these pairs, so it holds only the most frequent. Any other stays whole in its shard.
@@ -249,6 +249,6 @@ def _score_block(shards: _Shards, block: pa.Table, answers: pa.Table) -> pa.Tabl
         "n_known": run_sums(counts > 0, lengths),
         "train_tokens": np.full(len(lengths), unigrams.tokens),
         "base_score": run_sums(np.log10(unigrams.probability(counts)), lengths),
-        "score": steps / _SCORE_STEPS - _SCORE_FLOOR * lengths,
+        "score": np.minimum(steps / _SCORE_STEPS - _SCORE_FLOOR * lengths, 0),
     }
     return pa.table(scores)

@@ -22,7 +22,11 @@ from pyarrow import fs
 from aftertaste.llm.arrays import changes, lexical_order, scramble
 from aftertaste.llm.elias_fano import TrieLevel
 
-_CODES = 256
+# A weight is stored as one byte. The last code marks the few n-grams whose weight is kept in full,
+# because they are so frequent that a text which repeats one could add up its error.
+_EXACT = 255
+_EXACT_FROM_USES = 16
+_EXACT_WEIGHT = np.dtype([("node", "<i8"), ("weight", "<f4")])
 
 # The different words after a context grow with about this power of its count (Heaps' law).
 _DIVERSITY_POWER = 0.75
@@ -119,11 +123,12 @@ def write_trie(uri: str, smoothing: Smoothing, trigrams: np.ndarray) -> None:
     pair_uses = np.add.reduceat(uses, pairs, dtype=float)
     probability, backoff = smoothing.bigrams(previous[pairs], word[pairs], pair_uses)
     context_counts = unigrams.count(earlier[triples]), unigrams.count(previous[pairs])[above]
-    boost = np.add.reduceat(uses, triples, dtype=float) / smoothing.pair_prior(*context_counts)
+    triple_uses = np.add.reduceat(uses, triples, dtype=float)
+    boost = triple_uses / smoothing.pair_prior(*context_counts)
     boost[previous[triples] == unigrams.end_id] = 0
-    weights = {"bigram": probability, "backoff": backoff, "trigram": probability[above] + boost}
-    for name, values in weights.items():
-        parts[f"{name}_codes"], parts[f"{name}_values"] = _quantised(np.log10(values))
+    parts |= _quantised("bigram", np.log10(probability), pair_uses)
+    parts |= _quantised("backoff", np.log10(backoff), pair_uses)
+    parts |= _quantised("trigram", np.log10(probability[above] + boost), triple_uses)
 
     table = pa.table({name: [content] for name, content in parts.items()})
     files, path = fs.FileSystem.from_uri(uri)
@@ -169,15 +174,22 @@ class TrigramTrie:
 
     def _weights(self, name: str, nodes: np.ndarray) -> np.ndarray:
         """The stored weight of each node, and 0 for -1."""
-        codes = np.frombuffer(self._parts[f"{name}_codes"], np.uint8)
-        weights, exists = np.zeros(len(nodes)), nodes >= 0
-        weights[exists] = np.frombuffer(self._parts[f"{name}_values"])[codes[nodes[exists]]]
+        stored = {part: self._parts[f"{name}_{part}"] for part in ("codes", "means", "exact")}
+        codes, exists = np.frombuffer(stored["codes"], np.uint8), np.flatnonzero(nodes >= 0)
+        weights, found = np.zeros(len(nodes)), codes[nodes[exists]]
+        weights[exists] = np.frombuffer(stored["means"])[found]
+        exact, asking = np.frombuffer(stored["exact"], _EXACT_WEIGHT), exists[found == _EXACT]
+        weights[asking] = exact["weight"][np.searchsorted(exact["node"], nodes[asking])]
         return weights
 
 
-def _quantised(values: np.ndarray) -> tuple[bytes, bytes]:
-    """A byte for each value, and the mean of the values behind each byte, so errors cancel out."""
-    least, most = values.min(initial=0), values.max(initial=0)
-    codes = np.rint((values - least) * ((_CODES - 1) / (most - least or 1))).astype(np.uint8)
-    means = np.bincount(codes, values, _CODES) / np.maximum(np.bincount(codes, None, _CODES), 1)
-    return codes.tobytes(), means.tobytes()
+def _quantised(name: str, weights: np.ndarray, uses: np.ndarray) -> dict[str, bytes]:
+    """A code for each weight, and the mean of the weights behind each code, so errors cancel."""
+    least, most = weights.min(initial=0), weights.max(initial=0)
+    codes = np.rint((weights - least) * ((_EXACT - 1) / (most - least or 1))).astype(np.uint8)
+    frequent = np.flatnonzero(uses >= _EXACT_FROM_USES)
+    codes[frequent] = _EXACT
+    sums, counts = (np.bincount(codes, each, _EXACT + 1) for each in (weights, None))
+    exact = np.rec.fromarrays([frequent, weights[frequent]], _EXACT_WEIGHT)
+    parts = {"codes": codes, "means": sums / np.maximum(counts, 1), "exact": exact}
+    return {f"{name}_{part}": content.tobytes() for part, content in parts.items()}

@@ -66,6 +66,7 @@ def assert_scored_like(plain, found, rows):
         score = sum(math.log10(plain.probability(*step)) for step in steps)
         assert row.base_score == pytest.approx(base, rel=1e-9)
         assert row.score == pytest.approx(score, abs=0.03 + 0.004 * len(steps))
+        assert len(steps) < 1000 or row.score == pytest.approx(score, abs=0.0005 * len(steps))
 
 
 def test_scores_equal_the_plain_model_up_to_quantisation(model, plain, rows):
