@@ -63,7 +63,8 @@ def test_the_bound_on_false_rejection_holds_for_all_rules_together():
     for _ in range(300):
         # Bad examples everywhere tempt every rule to its tightest cutoff.
         good = random_numbers.multinomial(600, np.full(500, 1 / 500), len(SIGNALS)).ravel()
-        histogram = pa.table({"rule": rules, "step": steps, "good": good, "bad": good * 0 + 99})
+        bad = np.full(len(good), 10_000)
+        histogram = pa.table({"rule": rules, "step": steps, "good": good, "bad": bad})
         passing = np.minimum((np.array(_safe_cutoffs(histogram, 0.2, 0.05)) + 1) / 500, 1)
         losses.append(1 - passing.prod())
         too_high += losses[-1] > 0.2
