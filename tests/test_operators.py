@@ -14,8 +14,8 @@ from aftertaste.operators.keys import latest_per_key
 from aftertaste.operators.ordering import number_rows, running_means
 from aftertaste.operators.pairs import pairs_within_row
 from aftertaste.operators.sizing import partitions_for, spread
-from aftertaste.workspace import materialize
-from tests.support import assert_rows, physical_plan, session_settings
+from aftertaste.workspace import materialize, session_settings
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.fixture
