@@ -53,6 +53,9 @@ class LanguageIdentifier:
     def identify(self, text: Column | str) -> Column:
         """A struct with the ``lang`` of a whole text and a ``score`` from 0 to 1 for it.
 
+        The score is the confidence that the language leads, times the share of the words' evidence
+        that speaks for it. A text that is half in another language therefore scores about a half.
+
         A text that is null or has no letter is 'und' with score 0, as is every text if nothing was
         learned. Ties, such as for a text in an unseen script, go to the first language by name.
         """
@@ -63,13 +66,18 @@ class LanguageIdentifier:
         names = pa.array([UNDETERMINED, *self.languages])
         if not self.languages:
             return {"lang": names.take(np.zeros(len(texts), int)), "score": np.zeros(len(texts))}
-        gains = np.array([tokens.total(each) for each in self._word_gains(tokens.vocabulary)])
+        word_gains = self._word_gains(tokens.vocabulary)
+        # What a word gives to every language is evidence for none.
+        word_gains -= word_gains.min(axis=0)
+        gains = np.array([tokens.total(each) for each in word_gains])
+        best, evidence = gains.max(axis=0), tokens.total(word_gains.max(axis=0))
+        share = np.divide(best, evidence, out=np.ones(len(texts)), where=evidence > best)
         # The words of a text are not independent, so confidence grows with the root of their count.
-        behind = (gains - gains.max(axis=0)) / np.sqrt(np.maximum(tokens.counts, 1))
+        behind = (gains - best) / np.sqrt(np.maximum(tokens.counts, 1))
         has_letter = tokens.counts > 0
         return {
             "lang": names.take(has_letter * (1 + gains.argmax(axis=0))),
-            "score": has_letter / np.exp(behind).sum(axis=0),
+            "score": has_letter * share / np.exp(behind).sum(axis=0),
         }
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:

@@ -24,21 +24,26 @@ def features(word, length):
     return grams if length else [word]
 
 
+def word_gains(counts, word):
+    for length in (0, 4, 3, 2, 1):
+        tables = {lang: counts[lang, length] for lang in SYLLABLES}
+        if known := [f for f in features(word, length) if any(f in t for t in tables.values())]:
+            return {
+                lang: sum(math.log(t[f] / t.total() / 2e-7) for f in known if f in t) / len(known)
+                for lang, t in tables.items()
+            }
+    return dict.fromkeys(SYLLABLES, 0.0)
+
+
 def identify(counts, text):
-    totals = dict.fromkeys(SYLLABLES, 0.0)
-    for word in letter_words(text):
-        for length in (0, 4, 3, 2, 1):
-            tables = {lang: counts[lang, length] for lang in totals}
-            known = [f for f in features(word, length) if any(f in t for t in tables.values())]
-            for lang, table in tables.items():
-                gains = [math.log(table[f] / table.total() / 2e-7) for f in known if f in table]
-                totals[lang] += sum(gains) / max(len(known), 1)
-            if known:
-                break
-    if not letter_words(text):
+    words = [word_gains(counts, word) for word in letter_words(text)]
+    if not words:
         return "und", 0.0
-    best, root = max(totals, key=totals.get), math.sqrt(len(letter_words(text)))
-    return best, 1 / sum(math.exp((total - totals[best]) / root) for total in totals.values())
+    totals = {lang: sum(gains[lang] - min(gains.values()) for gains in words) for lang in SYLLABLES}
+    evidence = sum(max(gains.values()) - min(gains.values()) for gains in words)
+    best, root = max(totals, key=totals.get), math.sqrt(len(words))
+    share = totals[best] / evidence if evidence else 1
+    return best, share / sum(math.exp((total - totals[best]) / root) for total in totals.values())
 
 
 def test_words_come_first_and_shorter_grams_last(spark):
@@ -58,6 +63,20 @@ def test_words_come_first_and_shorter_grams_last(spark):
         assert (lang, score) == (expected_lang, pytest.approx(expected_score, abs=1e-4))
 
 
+def test_a_text_in_two_languages_scores_the_share_of_the_larger_part(spark):
+    dice = random.Random(6)
+    rows = [(0, prose(dice, 2000, SYLLABLES[lang]), lang) for lang in ("aa", "bb")]
+    identifier = fit_languages(documents(spark, rows))
+    texts = [
+        f"{prose(dice, 1000 - foreign, SYLLABLES['aa'])} {prose(dice, foreign, SYLLABLES['bb'])}"
+        for foreign in (0, 200, 400)
+    ]
+    found = documents(spark, enumerate(texts)).select(identifier.identify("text")).collect()
+    assert [tuple(each) for (each,) in found] == [
+        ("aa", pytest.approx(share, abs=0.04)) for share in (1.0, 0.8, 0.6)
+    ]
+
+
 def test_held_out_languages_of_the_sample_are_predicted(spark, sample_dir):
     truth = read_table(spark, sample_dir, "documents").select("doc_id", "lang")
     found = document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id").toPandas()
