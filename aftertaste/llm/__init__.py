@@ -10,7 +10,8 @@
 ``neighbours``       approximate nearest neighbours of embeddings
 ``mixing``           sampling and repeating sources to reach target weights
 ``packing``          packing documents into sequences of a fixed length
-``jobs``             all of these as jobs over a folder of tables
+``sequences``        subword tokens, and the packed sequences that hold them
+``jobs``             the operators as jobs over a folder of tables
 
 Nothing outside this subpackage depends on it.
 """
