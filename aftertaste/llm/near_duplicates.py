@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import run_sums
 from aftertaste.llm.minhash import MinHash
-from aftertaste.llm.rows import by_ids
+from aftertaste.llm.rows import by_ids, each_document_once
 from aftertaste.operators.components import chained, connected_components, relabelled
 from aftertaste.operators.joins import lookup_join
 from aftertaste.workspace import Store, materialize, temporary_tables
@@ -64,9 +64,17 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    duplicates = find_near_duplicates(documents, scheme).where("NOT kept").select("doc_id")
-    return by_ids(documents, materialize(duplicates), "left_anti")
+    """The document with the smallest id of each group, with all its columns.
+
+    A document that occurs several times with the same id and text stays once. Rows without an id
+    all stay.
+    """
+    ids = find_near_duplicates(documents, scheme).dropna(subset="doc_id").groupBy("doc_id", "kept")
+    ids = materialize(ids.agg(F.count("*").alias("n")).where("NOT kept OR n > 1"))
+    unique, repeated = by_ids(documents, ids, "left_anti"), ids.where("kept")
+    if repeated.isEmpty():
+        return unique
+    return unique.union(each_document_once(by_ids(documents, materialize(repeated), "left_semi")))
 
 
 def _merge_equal_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -29,3 +29,10 @@ def by_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     if fits_broadcast(ids, vocabulary_limit(ids.sparkSession)):
         ids = F.broadcast(ids)
     return wrapped(documents, doc_id=F.col("doc_id")).join(ids, "doc_id", how).select("document.*")
+
+
+def each_document_once(documents: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` and ``text``. Its own values decide which, not the order of rows."""
+    rows = wrapped(documents, doc_id=F.col("doc_id"), fingerprint=F.sha2("text", 256))
+    chosen = F.min_by("document", F.xxhash64(F.col("document").cast("string"))).alias("document")
+    return rows.groupBy("doc_id", "fingerprint").agg(chosen).select("document.*")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from aftertaste.llm.minhash import MinHash
-from aftertaste.llm.near_duplicates import find_near_duplicates
+from aftertaste.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, edited, lower_words, prose
 from tests.support import assert_rows
 
@@ -47,6 +47,17 @@ def test_groups_are_those_of_all_pairs(spark):
     assert_rows(found, all_pairs(rows, 85))
 
 
+def test_one_row_of_each_group_stays_even_if_whole_rows_repeat(spark):
+    dice = random.Random(5)
+    first, second, third, fourth = (prose(dice, 200) for _ in range(4))
+    staying = [(1, first), (3, second), (3, third), (4, None), (5, fourth), *[(None, first)] * 2]
+    going = [*[(1, first, "en")] * 50, *[(2, edited(dice, first, 1))] * 2, (3, second), (4, None)]
+    corpus = documents(spark, staying + going)
+    kept = drop_near_duplicates(corpus)
+    assert kept.columns == corpus.columns
+    assert_rows(kept.select("doc_id", "text"), staying)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_are_corrected_for_chance_collisions(spark, bits):
     dice, scheme = random.Random(3), MinHash(bits=bits)
