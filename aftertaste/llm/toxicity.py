@@ -72,7 +72,7 @@ def fit_toxicity(
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with temporary_tables(documents.sparkSession) as store:
-        labels = store(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
+        labels = store(sample_labels(store(labels), max_labels))
         toxic_rate = labels.select((F.count_if("toxic") + 1) / (F.count("*") + 2)).head()[0]
         training = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
         counts = _suspect_words(store(_word_counts(training)), toxic_rate, seed_terms, max_terms)
@@ -90,6 +90,16 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
     return documents.where(model.assess("text")["score"] < threshold)
 
 
+def sample_labels(labels: DataFrame, most: int) -> DataFrame:
+    """All ``labels`` (one row per doc_id) if there are at most ``most``, else nearly that many.
+
+    A hash of the id thins them where they lie. The task that enforces the bound therefore meets
+    about ``most`` rows in all, and not that many from every partition.
+    """
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
+    return labels.where(draw < most).orderBy(draw, "doc_id").limit(most)
+
+
 def _word_counts(training: DataFrame) -> DataFrame:
     """For each word, the toxic and the clean texts that it occurs in.
 

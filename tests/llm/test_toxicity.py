@@ -5,7 +5,7 @@ import random
 import pytest
 
 from aftertaste.llm.jobs import read_table, toxicity_scores
-from aftertaste.llm.toxicity import drop_toxic, fit_toxicity
+from aftertaste.llm.toxicity import drop_toxic, fit_toxicity, sample_labels
 from tests.llm.support import LABELS, ODD_TEXTS, documents, frame, prose
 from tests.support import physical_plan
 
@@ -71,6 +71,16 @@ def test_seed_terms_work_without_labels(spark):
     assert toxic >= 0.7 > clean
 
 
+def test_the_label_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
+    def sampled(labelled, partitions):
+        labels = spark.range(labelled, numPartitions=partitions).toDF("doc_id")
+        return {row.doc_id for row in sample_labels(labels, 1000).collect()}
+
+    assert sampled(1000, 3) == set(range(1000)) and sampled(0, 1) == set()
+    chosen = sampled(50_000, 1)
+    assert 900 < len(chosen) <= 1000 and chosen == sampled(50_000, 7)
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
     held_out = toxicity_scores(spark, sample_dir).where("held_out")
