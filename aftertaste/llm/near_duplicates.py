@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from aftertaste.llm.arrays import run_sums
 from aftertaste.llm.minhash import MinHash
 from aftertaste.llm.rows import by_ids, each_document_once
+from aftertaste.llm.tokens import small_batches
 from aftertaste.operators.components import chained, connected_components, relabelled
 from aftertaste.operators.joins import lookup_join
 from aftertaste.workspace import Store, materialize, temporary_tables
@@ -47,7 +48,7 @@ def find_near_duplicates(
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = texts.select("doc_id", scheme.sketch("text").alias("sketch"))
-    with temporary_tables(documents.sparkSession) as store:
+    with small_batches(documents.sparkSession), temporary_tables(documents.sparkSession) as store:
         sketches = store(sketches.select("doc_id", "sketch.*"))
         originals, copies = _merge_equal_sets(sketches, store)
         candidates = _candidates(originals, texts, scheme, store)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from aftertaste.llm.binomial import rare_counts
 from aftertaste.llm.quality_signals import COUNTS, SIGNALS, measure
 from aftertaste.llm.rows import group_key, wrapped
+from aftertaste.llm.tokens import small_batches
 from aftertaste.operators.joins import lookup_join
 from aftertaste.workspace import materialize, temporary_tables
 
@@ -60,7 +61,8 @@ def judge_quality(
     conflicting labels the good one counts, and equal texts are one example. A signal that ties with
     its cutoff passes. Repeated rows each get a row.
     """
-    measured = materialize(documents.select("doc_id", *_measures(policy)))
+    with small_batches(documents.sparkSession):
+        measured = materialize(documents.select("doc_id", *_measures(policy)))
     judged = _judged(measured, _cutoffs(measured, labels, policy), policy)
     counts = [f"signals.{name}" for name in COUNTS]
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
@@ -116,7 +118,7 @@ def _cutoffs(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) -> D
     histograms = signals.groupBy("stratum", "rule", "step").agg(
         F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad")
     )
-    with temporary_tables(measured.sparkSession) as store:
+    with small_batches(measured.sparkSession), temporary_tables(measured.sparkSession) as store:
         histograms = store(histograms)
         strata = histograms.select("stratum").distinct().count()
         risk, chance = policy.max_false_rejection, (1 - policy.confidence) / max(strata, 1)

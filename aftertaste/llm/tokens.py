@@ -6,16 +6,18 @@ A word is a run of anything but ASCII white space. A null text has no words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import changes, offsets, ranges, run_sums
+from aftertaste.workspace import session_settings
 
 # The text that a task works on at a time, which bounds its memory. No text is ever cut.
 SLICE_BYTES = 2 * 1024**2
@@ -74,6 +76,15 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark hands a task about two slices at a time.
+
+    Its default batch is up to 64 MB, and both the JVM and Python hold several copies of it.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+    return session_settings(spark, limit)
+
+
 def text_function(
     compute: Callable[[pa.Array], dict[str, np.ndarray | pa.Array]], fields: str
 ) -> Callable[[Column | str], Column]:

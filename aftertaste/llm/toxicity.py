@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import changes, lexical_order, owners
-from aftertaste.llm.tokens import string_hashes, text_function, text_slices
+from aftertaste.llm.tokens import small_batches, string_hashes, text_function, text_slices
 from aftertaste.llm.toxic_terms import EVIDENCE, Lexicon, fuzzy_trie, log_odds_of_term, split_words
 from aftertaste.workspace import temporary_tables
 
@@ -71,7 +71,7 @@ def fit_toxicity(
     seed_terms = [term.lower() for term in seed_terms]
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    with temporary_tables(documents.sparkSession) as store:
+    with small_batches(documents.sparkSession), temporary_tables(documents.sparkSession) as store:
         labels = store(sample_labels(store(labels), max_labels))
         toxic_rate = labels.select((F.count_if("toxic") + 1) / (F.count("*") + 2)).head()[0]
         training = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
