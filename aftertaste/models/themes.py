@@ -3,21 +3,24 @@
 Every word is shared out among the themes. In each step, a word's shares move towards the themes of
 the other words in its reviews. The model is a table with a row per word, so neither the vocabulary
 nor the reviews are cut. Shares are whole numbers, whose sums do not depend on the partitioning.
+
+The reviews are dealt into blocks once and stay there. A step sends each block the shares of its
+distinct words and gets one row of sums back for each, so no step moves a review.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftertaste.functions.text import all_words
-from aftertaste.operators.joins import repeated_lookup
 from aftertaste.operators.keys import each_review_once
 from aftertaste.operators.lexicon import drop_words, lower_cased, match_vocabulary
 from aftertaste.operators.ordering import top_per_group
-from aftertaste.workspace import Store, materialize, temporary_tables
+from aftertaste.operators.sizing import tasks_for
+from aftertaste.workspace import Store, cached, materialize, temporary_tables
 
 # A word names a thing if enough of its uses follow a determiner: "the soup", "our waiter".
 DETERMINERS = ("the", "our", "their")
@@ -38,6 +41,9 @@ _NEUTRAL_REVIEWS = 3
 # Each step goes as far as this many plain ones would.
 _STEP_POWER = 5
 
+# Larger blocks exchange fewer shares in all, but each is sorted by one task.
+_USES_PER_BLOCK = 5_000_000
+
 
 def discover_themes(
     reviews: DataFrame,
@@ -56,16 +62,18 @@ def discover_themes(
     """
     with temporary_tables(reviews.sparkSession) as store:
         once = each_review_once(reviews.where(F.col("text").isNotNull()), "text")
-        documents = store(once.select("review_id", all_words("text").alias("words")))
-        nearly_even = [f"1e4 + pmod(xxhash64(word, {seed}, {at}), 1000)" for at in range(themes)]
-        model = store(_shared_out(_things(documents, stop_words), nearly_even))
-        named = documents.select("review_id", F.explode(F.array_distinct("words")).alias("word"))
-        named = store(match_vocabulary(named, model.select("word")))
-        with repeated_lookup(named, ["word"], like=model) as joined_with:
-            model = _fitted(model, joined_with, themes, tolerance, store)
-            mixes = _mixes(joined_with, model, themes)
+        number = F.monotonically_increasing_id()
+        documents = store(once.select(number.alias("review"), all_words("text").alias("words")))
+        things = store(_things(documents, stop_words).withColumn("word_id", number))
+        uses = things.select(F.zeroifnull(F.sum("reviews"))).head()[0]
+        blocks = tasks_for(reviews.sparkSession, uses, _USES_PER_BLOCK)
+        with cached(_in_blocks(documents, things, blocks)) as named:
+            model = store(_first_model(things, named, themes, seed))
+            model = _fitted(model, named, blocks, themes, tolerance, store)
+            mixes = _mixes(named, model, blocks, themes).select("block", "review", "mix")
             main_theme = F.array_position("mix", F.array_max("mix")).cast("int").alias("theme_id")
-            counts = store(mixes.groupBy(main_theme).agg(F.count("*").alias("review_count")))
+            about = mixes.select("block", "review", main_theme).distinct()
+            counts = store(about.groupBy("theme_id").agg(F.count("*").alias("review_count")))
         others = F.count("*") - counts.select(F.zeroifnull(F.sum("review_count"))).scalar()
         others = documents.select(F.lit(NO_THEME).alias("theme_id"), others.alias("review_count"))
         counts = counts.unionByName(others.where("review_count > 0"))
@@ -85,7 +93,25 @@ def _things(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     reach = documents.select(F.explode(F.array_distinct("words")).alias("word"))
     reach = reach.groupBy("word").agg(F.count("*").alias("reviews"))
     things = reach.join(counts.where(F.col("namings") >= enough), "word", "left_semi")
-    return drop_words(things, lower_cased(stop_words)).withColumn("agreement", F.lit(0))
+    return drop_words(things, lower_cased(stop_words))
+
+
+def _in_blocks(documents: DataFrame, things: DataFrame, blocks: int) -> DataFrame:
+    """One row per review and thing that it names. A block is one partition, in order of review."""
+    named = documents.select("review", F.explode(F.array_distinct("words")).alias("word"))
+    named = match_vocabulary(named, things.select("word", "word_id"))
+    block = F.pmod(F.hash("review"), F.lit(blocks)).alias("block")
+    dealt = named.select(block, "review", "word_id").repartitionById(blocks, "block")
+    return dealt.sortWithinPartitions("block", "review")
+
+
+def _first_model(things: DataFrame, named: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Every thing with nearly even shares, and with the ``blocks`` that need them."""
+    routes = named.select("block", "word_id").distinct()
+    routes = routes.groupBy("word_id").agg(F.collect_list("block").alias("blocks"))
+    nearly_even = [f"1e4 + pmod(xxhash64(word, {seed}, {at}), 1000)" for at in range(themes)]
+    routed = things.join(routes, "word_id").withColumn("agreement", F.lit(0))
+    return _shared_out(routed, nearly_even)
 
 
 def _shared_out(words: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -94,12 +120,15 @@ def _shared_out(words: DataFrame, weights: Sequence[str]) -> DataFrame:
     total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
     shares = F.transform("weights", lambda weight: F.ceil(weight / F.col("total") * _WHOLE))
     weighted = weighted.withColumn("total", total)
-    return weighted.select("word", "reviews", "agreement", shares.alias("shares"))
+    return weighted.select(
+        "word", "word_id", "blocks", "reviews", "agreement", shares.alias("shares")
+    )
 
 
 def _fitted(
     model: DataFrame,
-    joined_with: Callable[[DataFrame], DataFrame],
+    named: DataFrame,
+    blocks: int,
     themes: int,
     tolerance: float,
     store: Store,
@@ -107,13 +136,13 @@ def _fitted(
     sizes, agreements = _totals(model, themes)[0], []
     # A theme's first words find each other slowly, so the gain of a step is set against all so far.
     while sizes and (len(agreements) < 3 or agreements[-1] > (1 + tolerance) * agreements[-2]):
-        model = store(_step(_mixes(joined_with, model, themes), sizes))
+        model = store(_step(model, _mixes(named, model, blocks, themes), sizes))
         sizes, agreement = _totals(model, themes)
         agreements.append(abs(agreement))
     return model
 
 
-def _step(mixes: DataFrame, sizes: Sequence[float]) -> DataFrame:
+def _step(model: DataFrame, mixes: DataFrame, sizes: Sequence[float]) -> DataFrame:
     """Weigh each share by its lift: how much more of the theme the word's company has than all."""
     lifts, agreements, weights = [], [], []
     floor = _EVEN_SHARE * _WHOLE / len(sizes)
@@ -123,10 +152,8 @@ def _step(mixes: DataFrame, sizes: Sequence[float]) -> DataFrame:
         lifts.append(f"({company} + {_NEUTRAL_REVIEWS}) / (count(*) + {_NEUTRAL_REVIEWS})")
         agreements.append(f"shares[{at}] * (lifts[{at}] - 1)")
         weights.append(f"(shares[{at}] + {floor}D) * pow(lifts[{at}], {_STEP_POWER})")
-    uses = mixes.select("mix", "size", F.inline("uses"))
-    words = uses.groupBy("word", "shares").agg(
-        F.count("*").alias("reviews"), F.expr(f"array({', '.join(lifts)})").alias("lifts")
-    )
+    lifted = mixes.groupBy("word_id").agg(F.expr(f"array({', '.join(lifts)})").alias("lifts"))
+    words = lifted.join(model.hint("merge"), "word_id")
     agreement = F.expr(f"ceil(reviews * ({' + '.join(agreements)}))")
     return _shared_out(words.withColumn("agreement", agreement), weights)
 
@@ -140,14 +167,15 @@ def _totals(model: DataFrame, themes: int) -> tuple[list[float], int]:
     return [float(size / sum(sizes)) for size in sizes], int(agreement)
 
 
-def _mixes(
-    joined_with: Callable[[DataFrame], DataFrame], model: DataFrame, themes: int
-) -> DataFrame:
-    """For each review, its words with their shares as ``uses``, and the sum of those as ``mix``."""
-    mix = F.expr(f"array({', '.join(f'sum(shares[{at}])' for at in range(themes))})")
-    uses = F.collect_list(F.struct("word", "shares"))
-    reviews = joined_with(model.select("word", "shares")).groupBy("review_id")
-    return reviews.agg(mix.alias("mix"), F.count("*").alias("size"), uses.alias("uses"))
+def _mixes(named: DataFrame, model: DataFrame, blocks: int, themes: int) -> DataFrame:
+    """Each use with its word's ``shares``, and with their sum over its review as ``mix``."""
+    sent = model.select(F.explode("blocks").alias("block"), "word_id", "shares")
+    # A hash join keeps the order of the block, so the window neither shuffles nor sorts.
+    sent = sent.repartitionById(blocks, "block").hint("shuffle_hash")
+    review = Window.partitionBy("block", "review")
+    mix = F.array(*[F.sum(F.col("shares")[at]).over(review) for at in range(themes)])
+    uses = named.join(sent, ["block", "word_id"])
+    return uses.withColumns({"mix": mix, "size": F.count("*").over(review)})
 
 
 def _leading_words(model: DataFrame, themes: int, count: int) -> DataFrame:

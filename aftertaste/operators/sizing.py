@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The broadcast limit for word lists and model weights. They do not grow with the reviews, and the
@@ -45,6 +47,12 @@ def partitions_for(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, min(wanted, allowed))
 
 
+def tasks_for(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """Enough tasks to give each at most ``work_per_task`` on average, as many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, ceil(work / work_per_task / cores))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly text work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -4,11 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aftertaste.session import build_session
 from aftertaste.workspace import session_settings
 from tests.odd_tables import odd_rows
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,16 @@ def large_data_plans(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that the test's job writes on its way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -39,19 +39,6 @@ TEXT_REDUCING = [
 TEXT_WORK_IN_FILTER = re.compile(r"Filter [^\n]*((regexp_replace|lower)\(text|UDF\(|parseJson)")
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plan of every table that the test's job writes on its way."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *args, **kwargs):
-        plans.append(physical_plan(writer._df))
-        write(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return plans
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_odd_rows(spark, odd_dir, written_plans, name):
     result = JOBS[name](spark, odd_dir)

@@ -4,6 +4,7 @@ All texts built here are made up for the tests.
 """
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -143,6 +144,18 @@ def test_a_theme_of_words_rarer_than_twenty_thousand_others_is_found(spark, stop
     assert found == {"common": 2505, "rare": 1000}
 
 
+def test_no_step_of_a_theme_fit_moves_the_reviews(spark, stop_words, written_plans, monkeypatch):
+    texts = ["the soup, the rice"] * 9 + ["the lot, the ramp"] * 6 + ["the rice, the lot"]
+    reviews = reviews_of(spark, {"b": texts})
+    themes = discover_themes(reviews, stop_words, themes=2, words_per_theme=2).collect()
+    steps = [plan for plan in written_plans if "lifts#" in plan]
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", "".join(steps))
+    assert len(steps) >= 3 and set(re.findall(r"(\w+)#", " ".join(shuffles))) == {"word_id"}
+    monkeypatch.setattr("aftertaste.models.themes._USES_PER_BLOCK", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(discover_themes(reviews, stop_words, themes=2, words_per_theme=2), themes)
+
+
 def test_themes_of_the_sample_keep_food_and_service_apart(spark, sample_dir):
     themes = words.review_theme_discovery(spark, sample_dir).collect()
     written = "SELECT count(DISTINCT review_id) FROM reviews WHERE text IS NOT NULL"
