@@ -12,9 +12,8 @@ from aftertaste.functions.ratings import in_training_half
 from aftertaste.functions.text import all_words
 from aftertaste.models.features import HASH_BUCKETS
 from aftertaste.operators.joins import lookup_join
-from aftertaste.operators.keys import each_review_once
-from aftertaste.operators.restaurants import of_businesses
-from aftertaste.operators.sizing import FIXED_TABLE_BYTES
+from aftertaste.operators.sizing import FIXED_TABLE_BYTES, small_tasks
+from aftertaste.operators.term_counts import count_per_business
 from aftertaste.workspace import materialize
 
 
@@ -32,13 +31,14 @@ def suggest_cuisines(
     A restaurant is the TF-IDF vector of the words in its reviews, and gets the cuisine whose mean
     vector is nearest by cosine. Words are hashed, which bounds every vector and the model.
     """
-    counts = materialize(_word_counts(businesses.where(has_tag(tag)), reviews, rules))
+    counts = _word_counts(businesses.where(has_tag(tag)), reviews, rules)
     trains = F.col("trains")
     training = counts.where(trains)
     restaurants = F.count_distinct("business_id").alias("restaurants")
     sizes = materialize(training.groupBy("known_category").agg(restaurants))
     labels = list(dict.fromkeys(label for _, label in rules))
-    model = materialize(_centroids(training, sizes, labels))
+    with small_tasks(reviews.sparkSession):
+        model = materialize(_centroids(training, sizes, labels))
 
     candidates = [
         F.struct(
@@ -63,18 +63,15 @@ def suggest_cuisines(
 
 def _word_counts(restaurants: DataFrame, reviews: DataFrame, rules: Rules) -> DataFrame:
     """Per restaurant and word bucket, the reviews that use it. Null stands for "no words"."""
-    written = reviews.where(F.col("text").isNotNull()).select("review_id", "business_id", "text")
-    joined = of_businesses(written, restaurants, cuisine(rules).alias("known_category"))
-    once = each_review_once(joined, "business_id", "known_category", "text")
-    trains = F.col("known_category").isNotNull() & in_training_half("business_id")
+    known = cuisine(rules)
+    trains = known.isNotNull() & in_training_half("business_id")
     buckets = F.transform(all_words("text"), lambda word: F.pmod(F.hash(word), HASH_BUCKETS))
-    uses = once.withColumn("trains", trains).select(
-        "business_id",
-        "known_category",
-        "trains",
-        F.explode_outer(F.array_distinct(buckets)).alias("bucket"),
-    )
-    return uses.groupBy(*uses.columns).agg(F.count("*").alias("reviews"))
+
+    def with_buckets(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.explode_outer(F.array_distinct(buckets)))
+
+    labels = known.alias("known_category"), trains.alias("trains")
+    return count_per_business(restaurants, reviews, with_buckets, "reviews", *labels)
 
 
 def _centroids(training: DataFrame, sizes: DataFrame, labels: Sequence[str]) -> DataFrame:

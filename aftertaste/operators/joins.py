@@ -62,6 +62,18 @@ def sharded_join(
     return joined.drop("_shard")
 
 
+def with_shard(
+    rows: DataFrame, on: Sequence[str], sizes: DataFrame, shard_size: int, divide_by: str
+) -> DataFrame:
+    """Add a ``_shard`` that cuts each key whose ``size`` in ``sizes`` is above ``shard_size``.
+
+    It is null for the keys that stay whole.
+    """
+    hot = _hot_keys(sizes.withColumnRenamed("size", "_rows"), on, shard_size)
+    shard = F.when(F.col("_shards") > 1, F.pmod(F.xxhash64(divide_by), F.col("_shards")))
+    return _with_shard_count(rows, hot, on).withColumn("_shard", shard).drop("_shards")
+
+
 def reduce_and_join(
     rows: DataFrame,
     table: DataFrame,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aftertaste.workspace import session_settings
+
 # The broadcast limit for word lists and model weights. They do not grow with the reviews, and the
 # alternative to broadcasting them is to shuffle every word of every review.
 FIXED_TABLE_BYTES = 64 * 1024**2
@@ -15,6 +18,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 _PARTITION_BYTES = 128 * 1024**2
 
+_SMALL_TASK_BYTES = 16 * 1024**2
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size statistic, taken from the files without running a job; huge if unknown."""
@@ -53,6 +58,15 @@ def tasks_for(spark: SparkSession, work: int, work_per_task: int) -> int:
     return cores * max(1, ceil(work / work_per_task / cores))
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark cuts files and shuffles into small pieces.
+
+    It sizes them by compressed bytes, and word counts take some twenty times as much to sort.
+    """
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    return session_settings(spark, dict.fromkeys(keys, str(_SMALL_TASK_BYTES)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly text work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
