@@ -15,6 +15,7 @@ from aftertaste.functions.ratings import POSITIVE, is_rated
 from aftertaste.operators.joins import lookup_join
 from aftertaste.operators.ordering import number_rows, top_per_group
 from aftertaste.operators.restaurants import of_businesses
+from aftertaste.operators.sizing import tasks_for
 from aftertaste.workspace import materialize
 
 # What a visit, and being listed at all, add to popularity, beside 1 for a visitor who liked it.
@@ -23,6 +24,8 @@ _VISIT_WEIGHT = 0.3
 # The restaurants that an area proposes, for each one that is asked for.
 _PROPOSALS_PER_PLACE = 2
 
+PROPOSALS_PER_TASK = 500_000
+
 
 def recommend(restaurants: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
     """For each reviewer of ``restaurants``, ``k`` that they have not reviewed, or all if fewer."""
@@ -36,9 +39,16 @@ def recommend(restaurants: DataFrame, reviews: DataFrame, k: int = 10) -> DataFr
     popularity = F.zeroifnull("popularity") + _VISIT_WEIGHT
     listed = materialize(listed.withColumn("popularity", popularity))
 
+    # Spark would size the tasks by the visits, each of which turns into dozens of proposals.
+    per_visit = 2 * _PROPOSALS_PER_PLACE * k + k + 2
+    tasks = tasks_for(reviews.sparkSession, visits.count() * per_visit, PROPOSALS_PER_TASK)
+    most_visits = visits.groupBy("user_id").count().agg(F.zeroifnull(F.max("count"))).head()[0]
+    visits = visits.repartition(tasks, "user_id")
+
     seen = visits.select("user_id", "business_id", F.lit(None).cast("double").alias("chance"))
-    proposals = _local(listed, visits, k).unionByName(_anywhere(listed, visits, k))
-    scored = proposals.unionByName(seen).groupBy("user_id", "business_id").agg(
+    proposals = _local(listed, visits, k).unionByName(_anywhere(listed, visits, most_visits, k))
+    candidates = proposals.unionByName(seen).repartition(tasks, "user_id")
+    scored = candidates.groupBy("user_id", "business_id").agg(
         F.sum(F.col("chance").cast("decimal(28, 18)")).alias("chance"),
         F.bool_or(F.isnull("chance")).alias("is_seen"),
     )
@@ -65,9 +75,10 @@ def _local(listed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     return proposed.select("user_id", "business_id", chance)
 
 
-def _anywhere(listed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+def _anywhere(listed: DataFrame, visits: DataFrame, most_visits: int, k: int) -> DataFrame:
     """The overall favourites with the weight of one visit, enough to leave ``k`` unseen ones."""
     ranked = number_rows(listed.drop("areas"), [F.desc("popularity"), "business_id"], "place")
+    ranked = materialize(ranked.where(F.col("place") <= most_visits + k))
     places = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place")
     wanted = visits.groupBy("user_id").count().select("user_id", places)
     total = listed.select(F.round(F.sum("popularity"), 1)).scalar()

@@ -6,7 +6,8 @@ All reviews built here are made up for the tests.
 import re
 
 from aftertaste.models.cuisine import suggest_cuisines
-from tests.support import assert_rows, table
+from aftertaste.models.recommendations import recommend
+from tests.support import assert_rows, physical_plan, table
 
 TEXT_BYTES_PER_TASK = "aftertaste.operators.term_counts.TEXT_BYTES_PER_TASK"
 
@@ -45,3 +46,12 @@ def test_cuisines_are_learned_in_tasks_of_bounded_text(spark, written_plans, mon
     monkeypatch.setattr(TEXT_BYTES_PER_TASK, TEXT_BYTES // 12)
     assert_rows(suggest_cuisines(*inputs(spark)), expected)
     assert tasks_by("business_id", written_plans) >= 12
+
+
+def test_proposals_are_scored_in_tasks_of_bounded_size(spark, monkeypatch):
+    expected = recommend(*inputs(spark), k=3).collect()
+    assert len(expected) == 60 * 3
+    monkeypatch.setattr("aftertaste.models.recommendations.PROPOSALS_PER_TASK", len(REVIEWS))
+    found = recommend(*inputs(spark), k=3)
+    assert tasks_by("user_id", [physical_plan(found)]) >= 12
+    assert_rows(found, expected)
