@@ -20,7 +20,8 @@ from aftertaste.operators.lexicon import (
     match_words,
 )
 from aftertaste.operators.ordering import top_per_group
-from aftertaste.operators.restaurants import of_businesses
+from aftertaste.operators.sizing import small_tasks
+from aftertaste.operators.term_counts import count_per_business
 from aftertaste.workspace import materialize
 
 TOP_WORDS = 20
@@ -170,14 +171,17 @@ def distinctive_words(
     businesses: DataFrame, reviews: DataFrame, stop_words: DataFrame, k: int = 5
 ) -> DataFrame:
     """Each business's ``k`` words of highest TF-IDF, taking all its reviews as one document."""
-    written = reviews.where(F.col("text").isNotNull()).select("review_id", "business_id", "text")
-    once = each_review_once(of_businesses(written, businesses), "business_id", "text")
-    tokens = once.select("business_id", F.explode(text.all_words("text")).alias("word"))
-    counts = materialize(
-        drop_words(tokens, lower_cased(stop_words))
-        .groupBy("business_id", "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
+
+    def with_words(rows: DataFrame) -> DataFrame:
+        tokens = rows.withColumn("word", F.explode(text.all_words("text")))
+        return drop_words(tokens, lower_cased(stop_words))
+
+    counts = count_per_business(businesses, reviews, with_words, "occurrences")
+    with small_tasks(reviews.sparkSession):
+        return materialize(_top_by_tf_idf(counts, k))
+
+
+def _top_by_tf_idf(counts: DataFrame, k: int) -> DataFrame:
     documents = counts.agg(F.count_distinct("business_id")).scalar()
     reach = counts.groupBy("word").agg(F.count("*").alias("businesses"))
     idf = F.log((documents + 1) / (F.col("businesses") + 1))

@@ -4,9 +4,11 @@ All reviews built here are made up for the tests.
 """
 
 import re
+from math import log
 
 from aftertaste.models.cuisine import suggest_cuisines
 from aftertaste.models.recommendations import recommend
+from aftertaste.operators.words import distinctive_words
 from tests.support import assert_rows, physical_plan, table
 
 TEXT_BYTES_PER_TASK = "aftertaste.operators.term_counts.TEXT_BYTES_PER_TASK"
@@ -55,3 +57,16 @@ def test_proposals_are_scored_in_tasks_of_bounded_size(spark, monkeypatch):
     found = recommend(*inputs(spark), k=3)
     assert tasks_by("user_id", [physical_plan(found)]) >= 12
     assert_rows(found, expected)
+
+
+def test_keywords_are_counted_in_tasks_of_bounded_text(spark, written_plans, monkeypatch):
+    stop_words = table(spark, "stop_words", ["The", "and"])
+    monkeypatch.setattr(TEXT_BYTES_PER_TASK, TEXT_BYTES // 12)
+    expected = [
+        (f"{name}{n}", word, uses * visits, uses * visits * log(11 / (reach + 1)), rank)
+        for name, dish in DISHES.items()
+        for n, visits in enumerate([60, 1, 1, 1, 1])
+        for word, uses, reach, rank in [(f"dish{n}", 1, 2, 1), (dish, 2, 5, 2)]
+    ]
+    assert_rows(distinctive_words(*inputs(spark), stop_words), expected)
+    assert tasks_by("business_id", written_plans) >= 12
