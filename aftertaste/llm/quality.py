@@ -76,7 +76,8 @@ def drop_low_quality(
     The texts are measured a second time as they are filtered, so that they are never shuffled.
     """
     cutoffs = _cutoffs(documents.select("doc_id", *_measures(policy)), labels, policy)
-    measured = wrapped(documents, stratum=group_key(policy.stratum), signals=measure("text"))
+    signals = measure("text", once=True)
+    measured = wrapped(documents, stratum=group_key(policy.stratum), signals=signals)
     return _judged(measured, cutoffs, policy).where("kept").select("document.*")
 
 
@@ -84,7 +85,7 @@ def _measures(policy: QualityPolicy) -> list[Column]:
     return [
         group_key(policy.stratum).alias("stratum"),
         F.xxhash64("text").alias("fingerprint"),
-        measure("text").alias("signals"),
+        measure("text", once=True).alias("signals"),
     ]
 
 

@@ -43,15 +43,16 @@ SIGNALS = (
 )
 
 
-def measure(text: Column | str) -> Column:
+def measure(text: Column | str, once: bool = False) -> Column:
     """A struct of the ``COUNTS`` and ``SIGNALS`` of a whole text. All are 0 without words.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` those in ``SYMBOLS``.
     ``n_dup_lines`` counts the lines with a word that equal an earlier line. ``n_repeat_words``
     counts the words in any run of ``REPEAT_WINDOW`` words that the text has twice or more.
+    With ``once``, later filters on the selected column do not measure the text again.
     """
     fields = [*(f"{name} long" for name in COUNTS), *(f"{name} float" for name in SIGNALS)]
-    return text_function(_measure, ", ".join(fields))(text)
+    return text_function(_measure, ", ".join(fields), once)(text)
 
 
 def _measure(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -86,12 +86,18 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def text_function(
-    compute: Callable[[pa.Array], dict[str, np.ndarray | pa.Array]], fields: str
+    compute: Callable[[pa.Array], dict[str, np.ndarray | pa.Array]], fields: str, once: bool = False
 ) -> Callable[[Column | str], Column]:
-    """A column function from texts to a struct with ``fields``, which ``compute`` fills."""
+    """A column function from texts to a struct with ``fields``, which ``compute`` fills.
+
+    Spark copies a selected column into the filters that it pushes below it. A copy reads all texts
+    again, in a further Python worker that the executor then keeps. ``once`` prevents that, but such
+    a column must be selected before it is used in an aggregate or a join condition.
+    """
 
     def on_texts(texts: pa.Array) -> pa.Array:
         parts = [compute(texts[rows]) for rows in text_slices(texts)]
         return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
-    return F.arrow_udf(on_texts, fields)
+    function = F.arrow_udf(on_texts, fields)
+    return function.asNondeterministic() if once else function

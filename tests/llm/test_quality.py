@@ -5,11 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from aftertaste.llm.quality import _safe_cutoffs, judge_quality
+from aftertaste.llm.quality import _safe_cutoffs, drop_low_quality, judge_quality
 from aftertaste.llm.quality_signals import SIGNALS
+from aftertaste.workspace import session_settings
 from tests.llm.support import LABELS, ODD_TEXTS, documents, frame, prose, words
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def base_counts(text):
@@ -57,6 +59,22 @@ def test_cutoffs_follow_the_labels_of_each_stratum(spark):
     assert not any(kept for _, kept in wrong) and len(wrong) <= 8
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_filtering_needs_one_python_worker_per_task(spark, written_plans, broadcast_limit):
+    dice = random.Random(10)
+    good = [prose(dice, 40) for _ in range(200)]
+    junk = [prose(dice, 40).replace(" ", "$$$ ") for _ in range(20)]
+    rows = [*enumerate([*good, *junk, None, "", "short"]), (0, good[0]), (None, good[1])]
+    labels = frame(spark, LABELS, [(at, int(text in good)) for at, text in rows])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = drop_low_quality(documents(spark, rows), labels)
+        workers = [plan.count("ArrowEvalPython") for plan in [*written_plans, physical_plan(kept)]]
+        expected = documents(spark, [row for row in rows if row[1] in good])
+        assert_rows(kept, [tuple(row) for row in expected.collect()])
+    # One pass over the texts sets the cutoffs, and one applies them.
+    assert [count for count in workers if count] == [1, 1]
+
+
 def test_the_bound_on_false_rejection_holds_for_all_rules_together():
     random_numbers, too_high, losses = np.random.default_rng(9), 0, []
     rules, steps = np.indices((len(SIGNALS), 500)).reshape(2, -1)
